@@ -25,6 +25,12 @@ def parse_duration(text: str) -> Micros:
     return int(match[1]) * _UNITS[match[2]]
 
 
+def format_duration(length: Micros) -> str:
+    """The shortest text that :func:`parse_duration` reads as ``length``, a whole number of milliseconds."""
+    unit = next(unit for unit, size in reversed(_UNITS.items()) if length % size == 0)
+    return f"{length // _UNITS[unit]}{unit}"
+
+
 @dataclass(frozen=True)
 class Ladder:
     """Window lengths that are computed together, shortest first, each named by its duration."""
@@ -39,6 +45,9 @@ class Ladder:
             raise ValueError(f"{text!r} names a window length twice")
         return ladder
 
+    def __str__(self) -> str:
+        return ",".join(self.names)
+
     @property
     def lengths(self) -> dict[str, Micros]:
         return {name: parse_duration(name) for name in self.names}

@@ -36,6 +36,10 @@ def zscore(price: Column, mean: Column, deviation: Column) -> Column:
     return F.when(deviation == 0, 0.0).otherwise((price - mean) / deviation)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def reaches(score: Column, threshold: float) -> Column:
     """Whether a score, rounded to four decimals, is at least ``threshold`` away from zero."""
     return F.abs(score) >= threshold - SCORE_ROUNDING

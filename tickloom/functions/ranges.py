@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import numpy as np
 
-# Squares of prices beyond this size, or below its inverse, leave the range of a double.
-_SQUARABLE = 1e120
+# Squares of numbers with a greater binary exponent, up or down, may leave the range of a double.
+_SQUARABLE_EXPONENT = 400
 
 
 def _bit_length(numbers: np.ndarray) -> np.ndarray:
@@ -31,7 +31,7 @@ class RangeMoments:
     def __init__(self, count: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> None:
         """``m2`` is each row's sum of squared distances to its own ``mean``."""
         self._ticks_before = np.concatenate(([0], np.cumsum(count)))
-        is_extreme = np.any((mean > _SQUARABLE) | (mean < 1 / _SQUARABLE))
+        is_extreme = np.any(np.abs(np.frexp(mean)[1]) > _SQUARABLE_EXPONENT)
         # A spare last row gives empty ranges a place to point at.
         weight, self._m2 = np.append(count, 1.0), np.append(m2, 0.0)
         self._mean = np.append(mean, 1.0).astype(np.longdouble if is_extreme else np.float64)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ def collapse_copies(ticks: DataFrame) -> DataFrame:
     )
 
 
+def latest_date(ticks: DataFrame) -> date:
+    """The UTC date of the newest tick, or today's if there is none."""
+    return ticks.select(utc_date(F.coalesce(F.max("event_time"), F.current_timestamp()))).first()[0]
+
+
 def most_recent(ticks: DataFrame, length: Micros = HORIZON) -> DataFrame:
     """The ticks that are at most ``length`` older than the newest tick of any symbol."""
     newest = ticks.select(F.max("event_time")).scalar()

@@ -15,13 +15,13 @@ from tickloom.sources.tables import read_archive, read_ticks
 from tickloom.sources.topics import PollLog, Topic
 
 
-def extract(spark: SparkSession, source: PollLog, sink: Topic, grid: Micros = GRID) -> None:
+def extract_polls(spark: SparkSession, source: PollLog, sink: Topic, grid: Micros = GRID) -> None:
     """Publish one tick message per good poll of a log, however often the poll was logged."""
     ticks = messages.decode_responses(source.read(spark), grid).distinct()
     sink.publish(messages.encode_ticks(ticks, "poll_id"))
 
 
-def validate(spark: SparkSession, source: Topic, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
+def validate_ticks(spark: SparkSession, source: Topic, table: str, quarantine: str) -> tuple[DataFrame, DataFrame]:
     """Split a tick topic into a typed table and a quarantine of untouched messages with their verdicts."""
     is_ok = F.col("verdict") == "ok"
     judged = messages.judge_ticks(source.read(spark)).withColumn("payload", F.when(~is_ok, F.col("payload")))
@@ -31,18 +31,18 @@ def validate(spark: SparkSession, source: Topic, table: str, quarantine: str) ->
         return write_table(accepted, table), write_table(rejected, quarantine)
 
 
-def republish(spark: SparkSession, archive: str, sink: Topic, grid: Micros = GRID) -> None:
+def republish_archive(spark: SparkSession, archive: str, sink: Topic, grid: Micros = GRID) -> None:
     """Publish archived ticks as messages again, with their times floored to the grid."""
     ticks = read_archive(spark, archive).where(F.isnotnull("symbol") & is_finite("price"))
     sink.publish(messages.encode_ticks(ticks.withColumn("event_time", floor_time("event_time", grid)), "tick_id"))
 
 
-def merge(spark: SparkSession, archive: str, source: Topic, output: str) -> DataFrame:
+def merge_archive(spark: SparkSession, archive: str, source: Topic, output: str) -> DataFrame:
     """Write an archive, raw or merged before, together with the topic's ticks that it doesn't hold yet."""
     return write_table(merge_ticks(spark.read.parquet(archive), messages.decode_ticks(source.read(spark))), output)
 
 
-def compact(spark: SparkSession, archive: str, output: str, quarantine: str) -> DataFrame:
+def compact_archive(spark: SparkSession, archive: str, output: str, quarantine: str) -> DataFrame:
     """Rewrite an archive without copies, by date and sorted by symbol and time; set invalid rows aside."""
     write_table(read_archive(spark, archive).where(~is_valid_tick()), quarantine)
     ordered = collapse_copies(read_ticks(spark, archive)).orderBy("event_date", *TICK_IDENTITY)

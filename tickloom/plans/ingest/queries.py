@@ -15,7 +15,7 @@ from tickloom.sources.topics import FolderTopic
 def extract_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """The tick messages that the logged answers of the price service give."""
     topic = FolderTopic(f"{scratch_folder(spark)}/ticks")
-    jobs.extract(spark, Tables(spark, folder).polls, topic)
+    jobs.extract_polls(spark, Tables(spark, folder).polls, topic)
     written = messages.tick_fields(topic.read(spark))
     return written.select(F.col("message_id").alias("poll_id"), "symbol", "price", "event_time")
 
@@ -23,7 +23,7 @@ def extract_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def tick_message_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every tick message, with the typed tick where it is good."""
     scratch = scratch_folder(spark)
-    accepted, rejected = jobs.validate(spark, Tables(spark, folder).tick_topic, f"{scratch}/ticks", f"{scratch}/quarantine")
+    accepted, rejected = jobs.validate_ticks(spark, Tables(spark, folder).tick_topic, f"{scratch}/ticks", f"{scratch}/quarantine")
     good = accepted.select("message_id", F.lit("ok").alias("verdict"), "symbol", "price", "event_time")
     return good.unionByName(rejected.select("message_id", "verdict"), allowMissingColumns=True)
 
@@ -38,7 +38,7 @@ def moving_message_flatten(spark: SparkSession, folder: str) -> DataFrame:
 def tick_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The archive as keyed JSON messages that the live jobs can be fed with."""
     topic = FolderTopic(f"{scratch_folder(spark)}/ticks")
-    jobs.republish(spark, Tables(spark, folder).archive, topic)
+    jobs.republish_archive(spark, Tables(spark, folder).archive, topic)
     payload = F.col("payload").cast("string")
     return topic.read(spark).select(
         F.col("message_id").alias("tick_id"),
@@ -51,13 +51,13 @@ def tick_archive_replay(spark: SparkSession, folder: str) -> DataFrame:
 def tick_archive_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The archive with the ticks added that only the topic holds."""
     tables = Tables(spark, folder)
-    return jobs.merge(spark, tables.archive, tables.tick_topic, f"{scratch_folder(spark)}/merged")
+    return jobs.merge_archive(spark, tables.archive, tables.tick_topic, f"{scratch_folder(spark)}/merged")
 
 
 def tick_archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The valid ticks of the archive, with each set of copies as one row."""
     scratch = scratch_folder(spark)
-    return jobs.compact(spark, Tables(spark, folder).archive, f"{scratch}/ticks", f"{scratch}/quarantine")
+    return jobs.compact_archive(spark, Tables(spark, folder).archive, f"{scratch}/ticks", f"{scratch}/quarantine")
 
 
 def recent_tick_buffer(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.durations import DAY, GRID, LADDER, TICK_ALLOWANCE, Ladder, Micros
 from tickloom.functions.prices import is_valid_tick
 from tickloom.functions.times import instant, start_of_date, utc_date
+from tickloom.operators.archive import latest_date
 from tickloom.operators.scores import late_corrections, score_rows, score_ticks
 from tickloom.sources.storage import write_table
 from tickloom.sources.tables import read_archive, read_ticks
@@ -35,7 +36,7 @@ def score_day(
     Only that date and the longest window before it are read.
     """
     ticks = read_ticks(spark, archive)
-    run_date = run_date or ticks.select(utc_date(F.max("event_time"))).first()[0] or date.today()
+    run_date = run_date or latest_date(ticks)
     midnight, time = start_of_date(run_date), F.col("event_time")
     needed = ticks.where((time >= instant(midnight - ladder.longest)) & (time < instant(midnight + DAY + grid)))
     scores = score_ticks(needed, ladder, grid, only=utc_date(time) == F.lit(run_date)).drop("price")

@@ -21,11 +21,12 @@ class ScoreStore(ABC):
 
 
 def open_store(address: str, credentials: str | None = None) -> ScoreStore:
-    """Open ``mongodb://host/database`` with optional ``user:password``, or else a folder."""
+    """Open ``mongodb://host/database`` with optional ``user:password``, or else a folder.
+
+    A folder takes its credentials from Spark's file system settings.
+    """
     if urlsplit(address).scheme in ("mongodb", "mongodb+srv"):
         return DocumentStore(address, credentials)
-    if credentials:
-        raise ValueError("a folder takes its credentials from Spark's file system settings")
     return FolderStore(address)
 
 

@@ -10,7 +10,7 @@ import hashlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
-from enum import Enum
+from enum import StrEnum
 from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
@@ -26,7 +26,7 @@ MESSAGE_SCHEMA = "message_id bigint, partition_no int, message_key string, paylo
 _OFFSET_BITS = 48
 
 
-class Start(Enum):
+class Start(StrEnum):
     """Where a stream begins when it has no checkpoint."""
 
     EARLIEST = "earliest"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from tickloom.sources.topics import Feed, Start, Topic
 _END_OF_TIME = 3_000_000 * DAY
 
 
-class Until(Enum):
+class Until(StrEnum):
     """When a job ends."""
 
     STOPPED = "stopped"
