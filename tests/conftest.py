@@ -6,6 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward import write_awkward_tables
+from tests.tables import archive_rows, write_rows
+from tickloom.operators.skew import MAX_GROUP_ROWS_SETTING
+from tickloom.session import settings
+from tickloom.sources.tables import read_ticks
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -28,3 +34,26 @@ def spark():
 def data_dir():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def small_groups(spark):
+    """Treat any group of over 25 rows as too large for a task, so that small tables count as skewed."""
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: "25"}):
+        yield
+
+
+@pytest.fixture
+def make_ticks(spark, tmp_path_factory):
+    """Turns ``(symbol, seconds, price)`` tuples into a DataFrame of valid ticks."""
+
+    def make(ticks):
+        path = tmp_path_factory.mktemp("ticks") / "ticks.parquet"
+        return read_ticks(spark, write_rows(path, "price_ticks", archive_rows(ticks)))
+
+    return make

@@ -7,11 +7,11 @@ field of the wrong JSON type counts as missing without harming the fields around
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -19,67 +19,67 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# A line that ``from_json`` may have made from a list, an object, a boolean or a number.
+_MAY_BE_COERCED = r"(?m)^(?:[\[{]|(?:true|false|[-+.\deE]++)$)"
 
-def with_json_fields(rows: DataFrame, source: str, fields: StructType) -> DataFrame:
+
+def with_json_fields(
+    rows: DataFrame, source: str, fields: StructType, **readers: Callable[[Column], Column]
+) -> DataFrame:
     """Add the given fields of the JSON object in column ``source``, and ``is_object``.
 
-    Fields may be strings, doubles, variants, and arrays and structs of these. Ordinary texts cost
-    one typed parse. Only those that it rejects are parsed again as variants, which is slower but
-    tells a wrong field from a broken text.
+    Fields may be strings, doubles, variants, and lists of structs of these. ``readers`` convert
+    the fields that they are named after.
+
+    Ordinary texts cost one typed parse. Only those that leave a doubt are parsed again as
+    variants, which is slower but shows each value's JSON type.
     """
     text = F.col(source).cast("string")
     # Inside a list, anything that trails the object is a syntax error or a second element.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"values":['), text, F.lit("]}")))
-    typed_layout = StructType().add("values", ArrayType(_layout(fields, DoubleType()))).add("rejected", "string")
-    loose_layout = ArrayType(_layout(fields, VariantType()))
-
-    is_rejected = F.isnotnull("_typed.rejected")
-    loose = F.try_variant_get(F.try_parse_json("_typed.rejected"), "$.values", loose_layout.simpleString())
-    record = F.when(is_rejected, _record(F.col("_loose"), fields, json_number)).otherwise(
-        _record(F.col("_typed.values"), fields, lambda number: number)
-    )
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"objects":['), text, F.lit("]}")))
+    typed = F.from_json(wrapped, StructType().add("objects", ArrayType(fields)).add("rejected", "string"), _PARSER_OPTIONS)
+
+    strings = F.concat_ws("\n", *map(F.expr, _string_paths("get(_typed.objects, 0)", fields)))
+    is_in_doubt = F.isnotnull("_typed.rejected") | strings.rlike(_MAY_BE_COERCED)
+    variants = F.try_variant_get(F.try_parse_json(wrapped), "$.objects", "variant")
+    objects = F.expr(f"if(_is_in_doubt, {_checked('_variants', ArrayType(fields))}, _typed.objects)")
+
+    values = (readers.get(name, lambda value: value)(F.col(f"_object.{name}")).alias(name) for name in fields.names)
     return (
-        rows.withColumn("_typed", F.from_json(wrapped, typed_layout, _PARSER_OPTIONS))
-        .withColumn("_loose", F.when(is_rejected, loose))
+        rows.withColumn("_typed", typed)
+        .withColumn("_is_in_doubt", is_in_doubt)
+        .withColumn("_variants", F.when(F.col("_is_in_doubt"), variants))
+        .withColumn("_objects", objects)
+        .withColumn("_object", F.expr("if(size(_objects) = 1, get(_objects, 0), null)"))
         # Behind a generator, later filters test the parsed fields instead of each parsing again.
-        .select(*rows.columns, F.inline(F.array(record)))
+        .select(*rows.columns, F.inline(F.array(F.struct(*values, F.isnotnull("_object").alias("is_object")))))
     )
 
 
-def json_string(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null. Only strings cast to binary."""
-    return value.try_cast("binary").cast("string")
-
-
-def json_number(value: Column) -> Column:
-    """The value of a variant that is a JSON number, else null."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
-
-
 def json_object(**fields: Column) -> Column:
     """One JSON object with the given fields; those that are null are left out."""
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "true"})
 
 
-def _layout(kind: DataType, number: DataType) -> DataType:
-    """``kind`` as it is parsed: strings stay variants so that their JSON type can be checked."""
+def _string_paths(path: str, kind: DataType) -> Iterator[str]:
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _layout(field.dataType, number)) for field in kind])
-    if isinstance(kind, ArrayType):
-        return ArrayType(_layout(kind.elementType, number))
-    return number if isinstance(kind, DoubleType) else VariantType()
-
-
-def _record(values: Column, fields: StructType, to_number: Callable[[Column], Column]) -> Column:
-    only = F.when(F.size(values) == 1, F.get(values, 0))
-    return _checked(only, fields, to_number).withField("is_object", only.isNotNull())
+        for field in kind:
+            yield from _string_paths(f"{path}.{field.name}", field.dataType)
+    elif isinstance(kind, ArrayType):
+        yield from _string_paths(path, kind.elementType)
+    elif isinstance(kind, StringType):
+        yield path
 
 
-def _checked(value: Column, kind: DataType, to_number: Callable[[Column], Column]) -> Column:
+def _checked(variant: str, kind: DataType) -> str:
+    """SQL that converts a variant to ``kind``, with null for every part of another JSON type."""
     if isinstance(kind, StructType):
-        return F.struct(*(_checked(value[f.name], f.dataType, to_number).alias(f.name) for f in kind))
+        parts = (f"'{f.name}', " + _checked(f"try_variant_get({variant}, '$.{f.name}')", f.dataType) for f in kind)
+        return f"if(schema_of_variant({variant}) LIKE 'OBJECT%', named_struct({', '.join(parts)}), null)"
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda entry: _checked(entry, kind.elementType, to_number))
+        return f"transform(try_cast({variant} AS array<variant>), part -> {_checked('part', kind.elementType)})"
     if isinstance(kind, DoubleType):
-        return to_number(value)
-    return json_string(value) if isinstance(kind, StringType) else value
+        return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), null, try_cast({variant} AS double))"
+    if isinstance(kind, StringType):
+        return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), null)"
+    return variant

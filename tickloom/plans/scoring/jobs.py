@@ -20,7 +20,8 @@ def backfill_scores(
     spark: SparkSession, archive: str, output: str, ladder: Ladder = LADDER, grid: Micros = GRID
 ) -> DataFrame:
     """Replace a table, one folder per window, with the scores of all archived ticks."""
-    return write_table(score_rows(read_ticks(spark, archive), ladder, grid), output, ["window_name"])
+    scores = score_rows(read_ticks(spark, archive), ladder, grid)
+    return write_table(scores, output, ["window_name"], open_files=len(ladder.names))
 
 
 def score_day(

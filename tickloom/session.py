@@ -7,7 +7,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster or spark-submit has not chosen otherwise.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,10 +19,15 @@ _DEFAULTS = {
 def open_session(app_name: str) -> SparkSession:
     """Return the session for a command-line job. Master and sizing come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for key, value in _DEFAULTS.items():
+    prefer(spark, _DEFAULTS)
+    return spark
+
+
+def prefer(spark: SparkSession, values: Mapping[str, str]) -> None:
+    """Apply SQL settings for good, except those that the cluster or the caller has chosen."""
+    for key, value in values.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from tickloom.durations import GRID, MILLISECOND, STATS_ALLOWANCE, TICK_ALLOWANCE, Ladder, Micros
-from tickloom.functions.payloads import json_number, json_object, json_string, with_json_fields
+from tickloom.functions.payloads import json_object, with_json_fields
 from tickloom.functions.prices import is_finite, is_valid_price, is_valid_tick
 from tickloom.functions.reshape import entry_per
 from tickloom.functions.times import (
@@ -38,19 +38,23 @@ _SCORES = StructType().add("timestamp", "string").add("symbol", "string").add("z
 _DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 
+def _decimal(variant: Column) -> Column:
+    """The value of a JSON number, or of a string that spells one."""
+    text = variant.cast("string")
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
 def decode_responses(polls: DataFrame, grid: Micros = GRID) -> DataFrame:
     """The tick in each good answer of the price service, timed by its request floored to the grid.
 
     A good answer has status 200, a symbol, and a finite price given as a number or as decimal
     text. A poll that was logged twice gives two equal rows.
     """
-    answers = with_json_fields(polls.where(F.col("status_code") == 200), "response_body", _RESPONSE)
-    text = json_string(F.col("price"))
-    price = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double")).otherwise(json_number(F.col("price")))
+    answers = with_json_fields(polls.where(F.col("status_code") == 200), "response_body", _RESPONSE, price=_decimal)
     return answers.select(
         "poll_id",
         "symbol",
-        price.alias("price"),
+        "price",
         floor_time("polled_at", grid).alias("event_time"),
         F.col("polled_at").alias("received_at"),
     ).where(F.isnotnull("symbol") & is_finite("price"))
@@ -62,7 +66,7 @@ def tick_fields(messages: DataFrame) -> DataFrame:
 
 
 def _timed_ticks(messages: DataFrame) -> DataFrame:
-    return tick_fields(messages).withColumn("event_time", strict_time(F.col("event_time")))
+    return with_json_fields(messages, "payload", _TICK, event_time=strict_time)
 
 
 def judge_ticks(messages: DataFrame) -> DataFrame:
@@ -97,9 +101,9 @@ def decode_ticks_leniently(messages: DataFrame) -> DataFrame:
 
 def _decode_list_messages(messages: DataFrame, fields: StructType, entries: str) -> DataFrame:
     return (
-        with_json_fields(messages, "payload", fields)
+        with_json_fields(messages, "payload", fields, timestamp=strict_time)
         .where(F.isnotnull(entries))
-        .select("message_id", "received_at", "symbol", strict_time(F.col("timestamp")).alias("event_time"), entries)
+        .select("message_id", "received_at", "symbol", F.col("timestamp").alias("event_time"), entries)
     )
 
 
@@ -116,8 +120,8 @@ def decode_scores(messages: DataFrame) -> DataFrame:
 def decode_waits(messages: DataFrame, field: str) -> DataFrame:
     """Wait messages, whose seconds are in ``field``: ``higher_window`` or ``lower_window``."""
     fields = StructType().add("timestamp", "string").add("symbol", "string").add(field, "double")
-    return with_json_fields(messages, "payload", fields).select(
-        "message_id", "symbol", lenient_time(F.col("timestamp")).alias("event_time"), field
+    return with_json_fields(messages, "payload", fields, timestamp=lenient_time).select(
+        "message_id", "symbol", F.col("timestamp").alias("event_time"), field
     )
 
 

@@ -15,6 +15,7 @@ from tickloom.session import settings
 
 # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -27,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -80,12 +86,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, keep_other_partitions: bool = False
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    keep_other_partitions: bool = False,
+    open_files: int = 0,
 ) -> DataFrame:
-    """Replace the table at ``path``, or just the partitions that ``rows`` fall in, and read it back."""
+    """Replace the table at ``path``, or just the partitions that ``rows`` fall in, and read it back.
+
+    With ``open_files``, a task writes to that many partitions at once instead of sorting its rows
+    by partition. The files share the memory of one.
+    """
     spark = rows.sparkSession
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-    with settings(spark, PARQUET_SETTINGS):
+    write_settings = dict(PARQUET_SETTINGS)
+    if open_files:
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES // open_files)
+        # Spark falls back on sorting as soon as it has this many files open.
+        write_settings["spark.sql.maxConcurrentOutputFileWriters"] = str(open_files + 1)
+    with settings(spark, write_settings):
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 

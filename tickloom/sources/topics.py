@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.sources.storage import exists, make_folder, read_note, write_note, write_table
+from tickloom.sources.storage import exists, is_file, make_folder, read_note, write_note, write_table
 
 MESSAGE_SCHEMA = "message_id bigint, partition_no int, message_key string, payload binary, received_at timestamp_ltz"
 
@@ -83,13 +83,21 @@ class FolderFeed(Feed):
     id_column: ClassVar[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self._spread(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
-        return reader.parquet(self.path, recursiveFileLookup=True).where(self._after_start(spark, checkpoint, start))
+        records = reader.parquet(self.path, recursiveFileLookup=True)
+        return self._spread(records.where(self._after_start(spark, checkpoint, start)))
+
+    def _spread(self, records: DataFrame) -> DataFrame:
+        """A lone file may be one row group and so one task. Shuffling costs far less than parsing."""
+        spark = records.sparkSession
+        if not is_file(spark, self.path):
+            return records
+        return records.repartition(spark.sparkContext.defaultParallelism, self.id_column)
 
     def _after_start(self, spark: SparkSession, checkpoint: str, start: Start) -> Column:
         """Skip the backlog. Its end is noted at the first start, so that a restart misses nothing."""

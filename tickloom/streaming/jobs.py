@@ -121,11 +121,12 @@ def publish_next_moves(
     """Publish how long each tick waits for a higher and for a lower price, once its horizon is settled."""
 
     def publish(released: DataFrame, number: int) -> None:
-        with cached(released), cached(answer_released(released, horizon)) as waits:
-            if released.isEmpty():
+        with cached(released):
+            if not released.count():
                 return
-            for topic, field in ((higher, "higher_window"), (lower, "lower_window")):
-                topic.publish_batch(messages.encode_waits(waits, field, horizon + allowance), number)
+            with cached(answer_released(released, horizon)) as waits:
+                higher.publish_batch(messages.encode_waits(waits, "higher_window", horizon + allowance), number)
+                lower.publish_batch(messages.encode_waits(waits, "lower_window", horizon + allowance), number)
 
     ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance)).where(~is_late(allowance))
     return [Stage(run, hold_until_answerable(ticks, horizon).writeStream.foreachBatch(publish))]
