@@ -66,6 +66,11 @@ class Ladder:
         if uneven:
             raise ValueError(f"windows {uneven} are not multiples of the {grid} microsecond grid")
 
+    def in_slots(self, grid: Micros) -> list[int]:
+        """The window lengths as numbers of grid slots."""
+        self.require_multiples_of(grid)
+        return [length // grid for length in self.lengths.values()]
+
 
 # The standard feed: six windows on a 100 ms grid, and a 20 s look-ahead for the next move.
 LADDER = Ladder.parse("30s,1m,5m,15m,30m,1h")

@@ -81,12 +81,11 @@ class Timeline:
     def asked(self, column: str) -> np.ndarray:
         return self.asks[column].to_numpy(zero_copy_only=False)
 
-    def quotes_in(self, span: Span) -> tuple[np.ndarray, np.ndarray]:
-        """For each ask, the index range of the quotes in its span."""
-        return (
-            np.searchsorted(self.quote_positions, self.ask_positions + span.start),
-            np.searchsorted(self.quote_positions, self.ask_positions + span.stop),
-        )
+    def quotes_in(self, spans: Sequence[Span]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each span, the index range of every ask's quotes. Spans often share an edge."""
+        offsets = {offset for span in spans for offset in (span.start, span.stop)}
+        edges = {offset: np.searchsorted(self.quote_positions, self.ask_positions + offset) for offset in offsets}
+        return [(edges[span.start], edges[span.stop]) for span in spans]
 
 
 @dataclass(frozen=True)
@@ -122,8 +121,8 @@ class Moments(Measure):
 
     def evaluate(self, timeline: Timeline) -> Iterator[pa.Array]:
         moments = RangeMoments(timeline.quoted("_count"), timeline.quoted("_mean"), timeline.quoted("_m2"))
-        for span in self.spans:
-            yield from moment_arrays(*moments.over(*timeline.quotes_in(span)))
+        for start, stop in timeline.quotes_in(self.spans):
+            yield from moment_arrays(*moments.over(start, stop))
 
 
 def moment_arrays(count: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> list[pa.Array]:
@@ -145,8 +144,7 @@ class Tally(Measure):
 
     def evaluate(self, timeline: Timeline) -> Iterator[pa.Array]:
         before = np.concatenate(([0], np.cumsum(timeline.quoted("_tally"))))
-        for span in self.spans:
-            start, stop = timeline.quotes_in(span)
+        for start, stop in timeline.quotes_in(self.spans):
             yield pa.array(before[stop] - before[start])
 
 
@@ -159,7 +157,7 @@ class Extremes(Measure):
         return {"_low": _lowest(), "_high": _highest()}
 
     def evaluate(self, timeline: Timeline) -> Iterator[pa.Array]:
-        ranges = [timeline.quotes_in(span) for span in self.spans]
+        ranges = timeline.quotes_in(self.spans)
         longest = max((stop - start).max() for start, stop in ranges)
         negated_lows = RangeMaximum(-timeline.quoted("_low"), longest)
         highs = RangeMaximum(timeline.quoted("_high"), longest)
@@ -183,8 +181,7 @@ class LastPrice(Measure):
     def evaluate(self, timeline: Timeline) -> Iterator[pa.Array]:
         order = np.lexsort((timeline.quoted("_last_id"), timeline.quote_positions))
         price_before = np.append(np.nan, timeline.quoted("_last")[order])
-        for span in self.spans:
-            start, stop = timeline.quotes_in(span)
+        for start, stop in timeline.quotes_in(self.spans):
             yield pa.array(price_before[stop], mask=start == stop)
 
 
@@ -223,8 +220,7 @@ class Crossing(Measure):
             (timeline.quoted("_high"), price * self.barriers.upper),
             (-timeline.quoted("_low"), -price * self.barriers.lower),
         ]
-        for span in self.spans:
-            start, stop = timeline.quotes_in(span)
+        for start, stop in timeline.quotes_in(self.spans):
             for values, barrier in sides:
                 bound = np.nextafter(barrier, -np.inf) if self.barriers.touching_counts else barrier
                 hit = RangeMaximum(values, (stop - start).max()).first_above(start, bound)

@@ -2,13 +2,14 @@
 
 Ticks are first reduced to one *pane* per symbol and grid slot. From then on the work depends on
 the time covered and not on the number of ticks, and no tick is ever copied into each of the
-windows that hold it.
+windows that hold it. Statistics change only when a pane enters or leaves a window, so they are
+worked out once per *plateau*: a run of window ends between two such changes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from enum import Enum, auto
+from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
@@ -26,67 +27,79 @@ from tickloom.operators.ordering import hourly_stretches, steps_where
 from tickloom.operators.slices import measure_ticks
 
 _SLICE_IN_LONGEST_WINDOWS = 2
-_ENDS_PER_BATCH = 32_768
 
 # A weight of 0.5 ** age is zero in double precision once the age exceeds this many half-lives.
 _HALF_LIVES_TO_ZERO = 1_075
 _HALF_LIVES_PER_BLOCK = 10
 
 
-class Ends(Enum):
+class Ends(StrEnum):
     """Which multiples of the grid are used as window ends."""
 
-    AT_TICKS = auto()
-    SHORTEST_WINDOW_FILLED = auto()
-    ANY_WINDOW_FILLED = auto()
+    AT_TICKS = "at-ticks"
+    SHORTEST_FILLED = "shortest-filled"
+    ANY_FILLED = "any-filled"
 
+    def leads(self, lengths: list[int]) -> tuple[int, int]:
+        """The first and the last end that a pane calls for, in slots after its own."""
+        if self is Ends.AT_TICKS:
+            return 0, 0
+        return 1, lengths[0] if self is Ends.SHORTEST_FILLED else lengths[-1]
 
-def moment_columns(ladder: Ladder) -> dict[str, str]:
-    """Names and types of the moments of all windows."""
-    return {f"{result}_{name}": kind for name in ladder.names for result, kind in Moments.results.items()}
 
+def plateau_columns(ladder: Ladder) -> dict[str, str]:
+    """Names and types of a plateau: its first and last end in microseconds, and all windows' moments."""
+    moments = {f"{result}_{name}": kind for name in ladder.names for result, kind in Moments.results.items()}
+    return {"first_end": "bigint", "last_end": "bigint", **moments}
 
-def moments_at_ends(
-    slots: np.ndarray, panes: RangeMoments, first: np.ndarray, last: np.ndarray, lengths: list[int]
-) -> Iterator[tuple[np.ndarray, np.ndarray, list[pa.Array]]]:
-    """Evaluate windows, in batches, at each end that some pane's range ``[first, last]`` holds.
 
-    All arguments count grid slots and rise from pane to pane. Yields the pane that asked for each
-    end, the ends, and the arrays of :func:`moment_columns`.
+def find_plateaus(
+    slots: np.ndarray, first: np.ndarray, last: np.ndarray, lengths: list[int]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the ends ``[first, last]`` that the panes call for wherever a pane enters or leaves a window.
+
+    All arguments count grid slots and rise from pane to pane. Returns for each plateau the pane that
+    called for it, its first end and its last end.
     """
-    first = np.maximum(first, np.append(first[:1], last[:-1] + 1))
-    ends_so_far = np.cumsum(np.maximum(last - first + 1, 0))
-    for begin in range(0, ends_so_far[-1], _ENDS_PER_BATCH):
-        end_no = np.arange(begin, min(begin + _ENDS_PER_BATCH, ends_so_far[-1]))
-        owner = np.searchsorted(ends_so_far, end_no, side="right")
-        ends = last[owner] + 1 - (ends_so_far[owner] - end_no)
-        stop = np.searchsorted(slots, ends)
-        windows = (panes.over(np.searchsorted(slots, ends - length), stop) for length in lengths)
-        yield owner, ends, [array for moments in windows for array in moment_arrays(*moments)]
+    departures = [slots + 1 + length for length in lengths] if (last > first).any() else []
+    cuts = np.sort(np.concatenate([first, *departures]))
+    owner = np.searchsorted(first, cuts, side="right") - 1
+    until = np.minimum(np.append(cuts[1:] - 1, last[-1]), last[owner])
+    is_plateau = (owner >= 0) & (cuts <= until)
+    return owner[is_plateau], cuts[is_plateau], until[is_plateau]
+
+
+def moments_at(ends: np.ndarray, slots: np.ndarray, panes: RangeMoments, lengths: list[int]) -> list[pa.Array]:
+    """Count, mean and deviation of each window length at the given ends."""
+    stop = np.searchsorted(slots, ends)
+    windows = (panes.over(np.searchsorted(slots, ends - length), stop) for length in lengths)
+    return [array for moments in windows for array in moment_arrays(*moments)]
+
+
+def with_window_ends(plateaus: DataFrame, grid: Micros) -> DataFrame:
+    """Replace a plateau's bounds with the list ``window_ends``, in microseconds."""
+    ends = F.sequence("first_end", "last_end", F.lit(grid))
+    return plateaus.withColumn("window_ends", ends).drop("first_end", "last_end")
 
 
 def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -> DataFrame:
     """Per ``symbol`` and ``window_end``: ``count_<w>``, ``avg_<w>`` and ``std_<w>`` over ``[end - w, end)``."""
-    ladder.require_multiples_of(grid)
-    lengths = [length // grid for length in ladder.lengths.values()]
-    first_lead, last_lead = {
-        Ends.AT_TICKS: (0, 0),
-        Ends.SHORTEST_WINDOW_FILLED: (1, lengths[0]),
-        Ends.ANY_WINDOW_FILLED: (1, lengths[-1]),
-    }[ends]
+    lengths = ladder.in_slots(grid)
+    first_lead, last_lead = ends.leads(lengths)
     width = _SLICE_IN_LONGEST_WINDOWS * lengths[-1]
-    columns = {"symbol": "string", "window_end": "bigint", **moment_columns(ladder)}
+    columns = {"symbol": "string", **plateau_columns(ladder)}
 
     def evaluate(panes: pa.RecordBatch, group_no: np.ndarray) -> Iterator[pa.RecordBatch]:
         # The slices are laid end to end, far enough apart that no window joins two of them.
         origin = group_no * 2 * width
         to_slots = panes["slice"].to_numpy() * width - origin
         slots = panes["slot"].to_numpy() - to_slots
-        first, last = np.maximum(slots + first_lead, origin), np.minimum(slots + last_lead, origin + width - 1)
+        called_for = np.maximum(slots + first_lead, origin), np.minimum(slots + last_lead, origin + width - 1)
+        owner, first, last = find_plateaus(slots, *called_for, lengths)
+        bounds = [pa.array((end + to_slots[owner]) * grid) for end in (first, last)]
         moments = RangeMoments(*(panes[name].to_numpy() for name in ("count", "mean", "m2")))
-        for owner, end, arrays in moments_at_ends(slots, moments, first, last, lengths):
-            keys = [panes["symbol"].take(owner), pa.array((end + to_slots[owner]) * grid)]
-            yield pa.record_batch([*keys, *arrays], names=list(columns))
+        values = [panes["symbol"].take(owner), *bounds, *moments_at(first, slots, moments, lengths)]
+        yield pa.record_batch(values, names=list(columns))
 
     slot = F.col("slot")
     slices = F.sequence(floor_div(slot + first_lead, width), floor_div(slot + lengths[-1], width))
@@ -98,17 +111,15 @@ def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -
     # Few panes can make many ends, so the partitions must not be merged by the size of their input.
     partitions = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    moments = map_groups(panes, ["symbol", "slice"], "slot", evaluate, schema, partitions)
-    return moments.withColumn("window_end", F.timestamp_micros("window_end"))
-
-
-def without_counts(moments: DataFrame, ladder: Ladder) -> DataFrame:
-    return moments.drop(*(f"count_{name}" for name in ladder.names))
+    plateaus = with_window_ends(map_groups(panes, ["symbol", "slice"], "slot", evaluate, schema, partitions), grid)
+    return plateaus.withColumn("end", F.explode("window_ends")).select(
+        "symbol", F.timestamp_micros("end").alias("window_end"), *plateaus.drop("symbol", "window_ends").columns
+    )
 
 
 def moving_stats(ticks: DataFrame, ladder: Ladder = LADDER, grid: Micros = GRID) -> DataFrame:
     """Mean and deviation of every window, at each grid point whose shortest window holds a tick."""
-    return without_counts(window_moments(ticks, ladder, grid, Ends.SHORTEST_WINDOW_FILLED), ladder)
+    return window_moments(ticks, ladder, grid, Ends.SHORTEST_FILLED).drop(*(f"count_{name}" for name in ladder.names))
 
 
 def _moments_of(name: str) -> dict[str, Column]:
@@ -128,7 +139,7 @@ def sliding_stats(ticks: DataFrame, ladder: Ladder = LADDER, slide: Micros = 10
         bounds = {"window_end": F.col("window_end"), "window_start": shift("window_end", -ladder.lengths[name])}
         return bounds | _moments_of(name)
 
-    moments = window_moments(ticks, ladder, slide, Ends.ANY_WINDOW_FILLED)
+    moments = window_moments(ticks, ladder, slide, Ends.ANY_FILLED)
     return moments.select("symbol", row_per_window(ladder, fields)).where(F.col("tick_count") > 0)
 
 

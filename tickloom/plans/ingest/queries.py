@@ -16,14 +16,14 @@ def extract_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """The tick messages that the logged answers of the price service give."""
     topic = FolderTopic(f"{scratch_folder(spark)}/ticks")
     jobs.extract_polls(spark, Tables(spark, folder).polls, topic)
-    written = messages.tick_fields(topic.read(spark))
+    written = messages.read_back(topic.read(spark), messages.TICK)
     return written.select(F.col("message_id").alias("poll_id"), "symbol", "price", "event_time")
 
 
 def tick_message_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on every tick message, with the typed tick where it is good."""
-    scratch = scratch_folder(spark)
-    accepted, rejected = jobs.validate_ticks(spark, Tables(spark, folder).tick_topic, f"{scratch}/ticks", f"{scratch}/quarantine")
+    topic, scratch = Tables(spark, folder).tick_topic, scratch_folder(spark)
+    accepted, rejected = jobs.validate_ticks(spark, topic, f"{scratch}/ticks", f"{scratch}/quarantine")
     good = accepted.select("message_id", F.lit("ok").alias("verdict"), "symbol", "price", "event_time")
     return good.unionByName(rejected.select("message_id", "verdict"), allowMissingColumns=True)
 

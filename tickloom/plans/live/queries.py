@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.durations import LADDER
 from tickloom.sources import messages
@@ -25,6 +26,11 @@ def _replay_into_table(spark: SparkSession, job: Callable[..., list[Stage]], *re
     return spark.read.parquet(table)
 
 
+def _written_to(topic: FolderTopic, spark: SparkSession, fields: StructType) -> DataFrame:
+    written = messages.read_back(topic.read(spark), fields)
+    return written.withColumn("event_time", F.col("timestamp").cast("timestamp_ltz"))
+
+
 def stream_moving_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The moving statistics that are published from the tick topic, every 100 ms."""
     sink = FolderTopic(f"{scratch_folder(spark)}/stats")
@@ -34,14 +40,14 @@ def stream_moving_stats(spark: SparkSession, folder: str) -> DataFrame:
         for position, name in enumerate(LADDER.names)
         for moment in ("avg", "std")
     ]
-    return messages.decode_stats(sink.read(spark)).select("symbol", F.col("event_time").alias("window_end"), *moments)
+    return _written_to(sink, spark, messages.STATS).select("symbol", F.col("event_time").alias("window_end"), *moments)
 
 
 def stream_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores that are published from the tick topic and the statistics topic."""
     tables, sink = Tables(spark, folder), FolderTopic(f"{scratch_folder(spark)}/scores")
     replay(spark, partial(jobs.publish_scores, sink=sink), tables.tick_topic, tables.stats_topic)
-    entries = messages.flatten_entries(messages.decode_scores(sink.read(spark)), "zscores")
+    entries = messages.flatten_entries(_written_to(sink, spark, messages.SCORES), "zscores")
     return entries.select("event_time", "symbol", "window_name", "zscore_price")
 
 
@@ -57,8 +63,8 @@ def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark)
     topics = {name: FolderTopic(f"{scratch}/{name}") for name in ("ticks", "stats", "scores")}
     store = FolderStore(f"{scratch}/store")
-    # A short log line leads to about ten statistics messages, each several times as long.
-    replay(spark, partial(jobs.polls_to_store, store=store, **topics), Tables(spark, folder).polls, growth=16)
+    # Each short log line leads to a statistics message that is several times as long.
+    replay(spark, partial(jobs.polls_to_store, store=store, **topics), Tables(spark, folder).polls, growth=4)
     return store.read(spark)
 
 
@@ -67,8 +73,9 @@ def stream_next_move(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark)
     higher, lower = FolderTopic(f"{scratch}/higher"), FolderTopic(f"{scratch}/lower")
     replay(spark, partial(jobs.publish_next_moves, higher=higher, lower=lower), Tables(spark, folder).tick_topic)
-    lower_waits = messages.decode_waits(lower.read(spark), "lower_window").select("message_id", "lower_window")
-    return messages.decode_waits(higher.read(spark), "higher_window").join(lower_waits, "message_id")
+    lower_waits = _written_to(lower, spark, messages.LOWER_WAIT).select("message_id", "lower_window")
+    waits = _written_to(higher, spark, messages.HIGHER_WAIT).join(lower_waits, "message_id")
+    return waits.select("message_id", "symbol", "event_time", "higher_window", "lower_window")
 
 
 def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,12 +28,14 @@ from tickloom.functions.times import (
 
 # The fields of each kind of message on the wire.
 _RESPONSE = StructType().add("symbol", "string").add("price", VariantType())
-_TICK = StructType().add("symbol", "string").add("price", "double").add("event_time", "string")
-_ANY_TICK = StructType([*_TICK]).add("timestamp", "string")
+TICK = StructType().add("symbol", "string").add("price", "double").add("event_time", "string")
+_ANY_TICK = StructType([*TICK]).add("timestamp", "string")
 _STATS_ENTRY = StructType().add("window", "string").add("avg_price", "double").add("std_price", "double")
-_STATS = StructType().add("timestamp", "string").add("symbol", "string").add("windows", ArrayType(_STATS_ENTRY))
+STATS = StructType().add("timestamp", "string").add("symbol", "string").add("windows", ArrayType(_STATS_ENTRY))
 _SCORE_ENTRY = StructType().add("window", "string").add("zscore_price", "double")
-_SCORES = StructType().add("timestamp", "string").add("symbol", "string").add("zscores", ArrayType(_SCORE_ENTRY))
+SCORES = StructType().add("timestamp", "string").add("symbol", "string").add("zscores", ArrayType(_SCORE_ENTRY))
+HIGHER_WAIT = StructType().add("timestamp", "string").add("symbol", "string").add("higher_window", "double")
+LOWER_WAIT = StructType().add("timestamp", "string").add("symbol", "string").add("lower_window", "double")
 
 _DECIMAL_TEXT = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
@@ -60,13 +62,8 @@ def decode_responses(polls: DataFrame, grid: Micros = GRID) -> DataFrame:
     ).where(F.isnotnull("symbol") & is_finite("price"))
 
 
-def tick_fields(messages: DataFrame) -> DataFrame:
-    """Every tick message with its fields unchecked and its ``event_time`` as text."""
-    return with_json_fields(messages, "payload", _TICK)
-
-
 def _timed_ticks(messages: DataFrame) -> DataFrame:
-    return with_json_fields(messages, "payload", _TICK, event_time=strict_time)
+    return with_json_fields(messages, "payload", TICK, event_time=strict_time)
 
 
 def judge_ticks(messages: DataFrame) -> DataFrame:
@@ -109,20 +106,17 @@ def _decode_list_messages(messages: DataFrame, fields: StructType, entries: str)
 
 def decode_stats(messages: DataFrame) -> DataFrame:
     """Statistics messages that have a ``windows`` list. ``event_time`` is the windows' end."""
-    return _decode_list_messages(messages, _STATS, "windows")
+    return _decode_list_messages(messages, STATS, "windows")
 
 
 def decode_scores(messages: DataFrame) -> DataFrame:
     """Score messages that have a ``zscores`` list."""
-    return _decode_list_messages(messages, _SCORES, "zscores")
+    return _decode_list_messages(messages, SCORES, "zscores")
 
 
-def decode_waits(messages: DataFrame, field: str) -> DataFrame:
-    """Wait messages, whose seconds are in ``field``: ``higher_window`` or ``lower_window``."""
-    fields = StructType().add("timestamp", "string").add("symbol", "string").add(field, "double")
-    return with_json_fields(messages, "payload", fields, timestamp=lenient_time).select(
-        "message_id", "symbol", F.col("timestamp").alias("event_time"), field
-    )
+def read_back(messages: DataFrame, fields: StructType) -> DataFrame:
+    """The ``message_id`` and fields of messages that the encoders below wrote, which need no checks."""
+    return messages.select("message_id", F.inline(F.array(F.from_json(F.col("payload").cast("string"), fields))))
 
 
 def flatten_entries(decoded: DataFrame, entries: str) -> DataFrame:
@@ -152,22 +146,33 @@ def encode_ticks(ticks: DataFrame, id_column: str) -> DataFrame:
     return _envelope(ticks, F.col(id_column), F.col("received_at"), payload)
 
 
-def _encode_instants(rows: DataFrame, time: str, delay: Micros, **entries: Column) -> DataFrame:
-    payload = json_object(timestamp=utc_text(time, MESSAGE_TIME_FORMAT), symbol=F.col("symbol"), **entries)
-    return _envelope(rows, F.xxhash64("symbol", time), shift(time, delay), payload)
+def _instant_envelope(rows: DataFrame, delay: Micros, payload: Column) -> DataFrame:
+    return _envelope(rows, F.xxhash64("symbol", "event_time"), shift("event_time", delay), payload)
 
 
-def encode_stats(stats: DataFrame, ladder: Ladder) -> DataFrame:
-    """``{timestamp, symbol, windows}`` messages from rows with ``avg_<window>`` and ``std_<window>``."""
+def encode_stats(plateaus: DataFrame, ladder: Ladder) -> DataFrame:
+    """``{timestamp, symbol, windows}`` messages, one for each of a row's ``window_ends`` (microseconds).
+
+    Spelling out ``avg_<window>`` and ``std_<window>`` is most of the work, and is done once per row.
+    """
     windows = entry_per(
         "window", ladder.names, lambda name: {"avg_price": F.col(f"avg_{name}"), "std_price": F.col(f"std_{name}")}
     )
-    return _encode_instants(stats, "window_end", TICK_ALLOWANCE, windows=windows)
+    after_brace = F.substr(json_object(symbol=F.col("symbol"), windows=windows), F.lit(2))
+    instants = (
+        plateaus.withColumn("shared_text", after_brace)
+        .withColumn("end", F.explode("window_ends"))
+        .withColumn("event_time", F.timestamp_micros("end"))
+    )
+    payload = F.concat(F.lit('{"timestamp":"'), utc_text("event_time", MESSAGE_TIME_FORMAT), F.lit('",'), "shared_text")
+    return _instant_envelope(instants, TICK_ALLOWANCE, payload)
 
 
 def encode_scores(instants: DataFrame) -> DataFrame:
     """``{timestamp, symbol, zscores}`` messages from one row per symbol and instant."""
-    return _encode_instants(instants, "event_time", STATS_ALLOWANCE, zscores=F.col("zscores"))
+    time_text = utc_text("event_time", MESSAGE_TIME_FORMAT)
+    payload = json_object(timestamp=time_text, symbol=F.col("symbol"), zscores=F.col("zscores"))
+    return _instant_envelope(instants, STATS_ALLOWANCE, payload)
 
 
 def encode_waits(waits: DataFrame, field: str, delay: Micros) -> DataFrame:

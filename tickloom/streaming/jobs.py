@@ -19,6 +19,7 @@ from tickloom.durations import (
 )
 from tickloom.functions.prices import is_late
 from tickloom.functions.times import utc_date
+from tickloom.operators.moving import Ends
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
 from tickloom.sources.storage import cached, make_folder, update_table
@@ -26,7 +27,7 @@ from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
 from tickloom.streaming.moves import answer_released, hold_until_answerable
-from tickloom.streaming.moving import live_moving_stats
+from tickloom.streaming.moving import live_plateaus
 from tickloom.streaming.running import Run, Stage
 from tickloom.streaming.scores import live_scores, unmatched_ticks
 from tickloom.streaming.ticks import finished_bars, finished_sessions, latest_prices, without_repeats
@@ -69,11 +70,17 @@ def publish_ticks(
 
 
 def publish_moving_stats(
-    run: Run, source: Topic, sink: Topic, ladder: Ladder = LADDER, grid: Micros = GRID, allowance: Micros = TICK_ALLOWANCE
+    run: Run,
+    source: Topic,
+    sink: Topic,
+    ladder: Ladder = LADDER,
+    grid: Micros = GRID,
+    ends: Ends = Ends.SHORTEST_FILLED,
+    allowance: Micros = TICK_ALLOWANCE,
 ) -> list[Stage]:
-    """Publish each symbol's moving means and deviations at every grid point."""
-    stats = live_moving_stats(_timely_ticks(run, source, allowance), ladder, grid)
-    return [Stage(run, sink.sink(messages.encode_stats(stats, ladder)))]
+    """Publish each symbol's moving means and deviations, by default at every grid point."""
+    plateaus = live_plateaus(_timely_ticks(run, source, allowance), ladder, grid, ends)
+    return [Stage(run, sink.sink(messages.encode_stats(plateaus, ladder)))]
 
 
 def publish_scores(
@@ -105,11 +112,16 @@ def polls_to_store(
     store: ScoreStore,
     ladder: Ladder = LADDER,
     grid: Micros = GRID,
+    ends: Ends = Ends.AT_TICKS,
 ) -> list[Stage]:
-    """Run the whole chain: polls to ticks, to moving statistics, to scores, to the store."""
+    """Run the whole chain: polls to ticks, to moving statistics, to scores, to the store.
+
+    Scoring uses only the statistics of instants that have a tick, so by default no others are
+    published. Choose other ``ends`` if more readers follow that topic; the scores stay the same.
+    """
     return [
         *publish_ticks(run.part("ticks"), source, ticks, grid),
-        *publish_moving_stats(run.part("stats", start=Start.EARLIEST), ticks, stats, ladder, grid),
+        *publish_moving_stats(run.part("stats", start=Start.EARLIEST), ticks, stats, ladder, grid, ends),
         *publish_scores(run.part("scores", start=Start.EARLIEST), ticks, stats, scores),
         *load_scores(run.part("load", start=Start.EARLIEST), scores, store, ladder),
     ]

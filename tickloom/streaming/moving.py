@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,26 +11,32 @@ from pyspark.sql import functions as F
 from tickloom.durations import GRID, LADDER, Ladder, Micros
 from tickloom.functions.ranges import RangeMoments
 from tickloom.functions.times import period_number
-from tickloom.operators.moving import moment_columns, moments_at_ends, without_counts
+from tickloom.operators.moving import Ends, find_plateaus, moments_at, plateau_columns, with_window_ends
 from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
 
 
-def live_moving_stats(ticks: DataFrame, ladder: Ladder = LADDER, grid: Micros = GRID) -> DataFrame:
-    """:func:`~tickloom.operators.moving.moving_stats` of clocked ticks; each end appears once, when settled."""
-    ladder.require_multiples_of(grid)
+def live_plateaus(
+    ticks: DataFrame, ladder: Ladder = LADDER, grid: Micros = GRID, ends: Ends = Ends.SHORTEST_FILLED
+) -> DataFrame:
+    """The moments of clocked ticks, each row with the ``window_ends`` that share them.
+
+    Every end appears once, when it is settled. See :mod:`tickloom.operators.moving`.
+    """
     slot_end = (period_number("event_time", grid) + 1) * grid
-    moments = _MovingWindows(ladder, grid).apply(ticks.select("symbol", slot_end.alias("due"), "price", "received_at"))
-    return without_counts(moments, ladder).withColumn("window_end", F.timestamp_micros("window_end"))
+    due = ticks.select("symbol", slot_end.alias("due"), "price", "received_at")
+    return with_window_ends(_MovingWindows(ladder, grid, ends).apply(due), grid)
 
 
 class _MovingWindows(Fold):
     keys = ("symbol",)
     record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("variance", "<f8")])
 
-    def __init__(self, ladder: Ladder, grid: Micros) -> None:
-        self.output = {"window_end": "bigint", **moment_columns(ladder)}
-        self._ladder = ladder
+    def __init__(self, ladder: Ladder, grid: Micros, ends: Ends) -> None:
+        self.output = plateau_columns(ladder)
         self._grid = grid
+        self._longest = ladder.longest
+        self._lengths = ladder.in_slots(grid)
+        self._first_lead, self._last_lead = ends.leads(self._lengths)
 
     def condense(self, rows: pa.Table) -> pa.Table:
         functions = ("count", "mean", "variance", "min", "max")
@@ -49,11 +53,11 @@ class _MovingWindows(Fold):
         if not len(panes):
             return Step([], panes)
         newest = panes["due"][-1]
-        has_ends_to_come = newest + self._ladder.shortest > until
+        has_ends_to_come = newest + (self._last_lead - self._first_lead) * self._grid > until
         return Step(
-            self._ends_between(panes, since, until),
-            panes[panes["due"] > until - self._ladder.longest],
-            until + 1 if has_ends_to_come else newest + self._ladder.longest,
+            [self._plateaus_between(panes, since, until)],
+            panes[panes["due"] > until - self._longest],
+            until + 1 if has_ends_to_come else newest + self._longest,
         )
 
     def _one_per_slot(self, parts: np.ndarray) -> np.ndarray:
@@ -67,11 +71,15 @@ class _MovingWindows(Fold):
         panes["variance"] = np.add.reduceat(share * spread, starts)
         return panes
 
-    def _ends_between(self, panes: np.ndarray, since: int, until: int) -> Iterator[dict[str, np.ndarray]]:
-        lengths = [length // self._grid for length in self._ladder.lengths.values()]
+    def _plateaus_between(self, panes: np.ndarray, since: int, until: int) -> dict[str, np.ndarray]:
         slots = panes["due"] // self._grid - 1
-        first = np.maximum(slots, since // self._grid) + 1
-        last = np.minimum(slots + lengths[0], until // self._grid)
+        # An end is settled together with the last slot that could call for it.
+        _, first, last = find_plateaus(
+            slots,
+            np.maximum(slots, since // self._grid) + self._first_lead,
+            np.minimum(slots + self._last_lead, until // self._grid - 1 + self._first_lead),
+            self._lengths,
+        )
         moments = RangeMoments(panes["count"], panes["mean"], panes["variance"] * panes["count"])
-        for _, ends, arrays in moments_at_ends(slots, moments, first, last, lengths):
-            yield dict(zip(self.output, [ends * self._grid, *(array.to_numpy(zero_copy_only=False) for array in arrays)]))
+        values = (array.to_numpy(zero_copy_only=False) for array in moments_at(first, slots, moments, self._lengths))
+        return dict(zip(self.output, [first * self._grid, last * self._grid, *values]))
