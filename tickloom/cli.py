@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from tickloom.durations import Ladder, Micros, format_duration, parse_duration
 from tickloom.models.forecasts import FORECASTS, Forecast
+from tickloom.operators.moving import Ends
 from tickloom.plans.catalog import QUERIES, Query
 from tickloom.plans.health import jobs as health
 from tickloom.plans.ingest import jobs as ingest
@@ -101,6 +102,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     Topic: (open_topic, "PATH|kafka://..."),
     ScoreStore: (lambda address: open_store(address, os.environ.get(CREDENTIALS_VARIABLE)), "PATH|mongodb://..."),
     Start: (Start, "|".join(Start)),
+    Ends: (Ends, "|".join(Ends)),
     Until: (Until, "|".join(Until)),
     Forecast: (_one_of(FORECASTS), "|".join(FORECASTS)),
     Query: (_one_of(QUERIES), "QUERY"),

@@ -20,11 +20,13 @@ def live_plateaus(
 ) -> DataFrame:
     """The moments of clocked ticks, each row with the ``window_ends`` that share them.
 
-    Every end appears once, when it is settled. See :mod:`tickloom.operators.moving`.
+    Every end whose shortest window holds a tick appears once, when it is settled. See
+    :mod:`tickloom.operators.moving`.
     """
     slot_end = (period_number("event_time", grid) + 1) * grid
     due = ticks.select("symbol", slot_end.alias("due"), "price", "received_at")
-    return with_window_ends(_MovingWindows(ladder, grid, ends).apply(due), grid)
+    plateaus = _MovingWindows(ladder, grid, ends).apply(due)
+    return with_window_ends(plateaus.where(F.col(f"count_{ladder.names[0]}") > 0), grid)
 
 
 class _MovingWindows(Fold):
