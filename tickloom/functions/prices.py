@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def wait_seconds(micros: Column | str, horizon: Micros) -> Column:
     return floor_div(F.coalesce(micros, F.lit(horizon)) + MILLISECOND // 2, MILLISECOND) / 1000
 
 
+def tick_order(id_column: str = "tick_id") -> Column:
+    """One number that orders ticks by time and then id, for ``min_by`` and ``max_by``.
+
+    A struct would order them too, but makes Spark sort all rows where it could hash them.
+    """
+    return F.unix_micros("event_time") * F.lit(Decimal(2**64)) + F.col(id_column)
+
+
 def is_constant(values: Column | str) -> Column:
     """Aggregate: whether all values of the group are equal."""
     return F.min(values) == F.max(values)

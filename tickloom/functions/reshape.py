@@ -36,5 +36,6 @@ def entries_of(entries: Column | str, window: str) -> Column:
     return F.filter(entries, lambda entry: entry["window"] == window)
 
 
-def first_entry(entries: Column | str, window: str) -> Column:
-    return F.get(entries_of(entries, window), 0)
+def first_entry(entries: str, window: str) -> Column:
+    """The first entry of a message's list that carries exactly this window label, or null."""
+    return F.get(entries, (F.array_position(F.col(entries)["window"], window) - 1).cast("int"))

@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, HOUR, LADDER, SECOND, Ladder, Micros
-from tickloom.functions.prices import correlation, is_constant
+from tickloom.functions.prices import correlation, is_constant, tick_order
 from tickloom.functions.reshape import row_per_window
 from tickloom.functions.times import floor_time, micros_between
 from tickloom.operators.ordering import with_count_below
 
 
-def in_time_order(id_column: str = "tick_id") -> Column:
-    """A tick as a struct that sorts by time and then id; its ``min`` and ``max`` are first and last."""
-    return F.struct("event_time", id_column, "price")
+def bar_prices(id_column: str = "tick_id") -> list[Column]:
+    """Aggregates: the open, high, low and close price of ticks that are ordered by time and then id."""
+    return [
+        F.min_by("price", tick_order(id_column)).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", tick_order(id_column)).alias("close_price"),
+    ]
 
 
 def conflate(ticks: DataFrame, grid: Micros = GRID) -> DataFrame:
@@ -24,7 +29,7 @@ def conflate(ticks: DataFrame, grid: Micros = GRID) -> DataFrame:
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.avg("price").alias("avg_price"),
-        F.max(in_time_order())["price"].alias("last_price"),
+        F.max_by("price", tick_order()).alias("last_price"),
     )
 
 
@@ -32,21 +37,17 @@ def ladder_bars(ticks: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
     """Open, high, low and close bars of every length. Longer bars are rolled up from the shortest."""
     ladder.require_multiples_of(ladder.shortest)
     shortest = ticks.groupBy("symbol", floor_time("event_time", ladder.shortest).alias("start")).agg(
-        F.min(in_time_order()).alias("first"),
-        F.max(in_time_order()).alias("last"),
-        F.min("price").alias("low"),
-        F.max("price").alias("high"),
-        F.sum("price").alias("total"),
-        F.count("*").alias("ticks"),
+        *bar_prices(), F.sum("price").alias("total"), F.count("*").alias("ticks")
     )
+    bar_starts = row_per_window(ladder, lambda name: {"bar_start": floor_time("start", ladder.lengths[name])})
     return (
-        shortest.select("*", row_per_window(ladder, lambda name: {"bar_start": floor_time("start", ladder.lengths[name])}))
+        shortest.select("*", bar_starts)
         .groupBy("symbol", "window_name", "bar_start")
         .agg(
-            F.min("first")["price"].alias("open_price"),
-            F.max("high").alias("high_price"),
-            F.min("low").alias("low_price"),
-            F.max("last")["price"].alias("close_price"),
+            F.min_by("open_price", "start").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "start").alias("close_price"),
             (F.sum("total") / F.sum("ticks")).alias("avg_price"),
             F.sum("ticks").alias("tick_count"),
         )
@@ -58,7 +59,7 @@ def _close_steps(ticks: DataFrame) -> DataFrame:
     within_hour = Window.partitionBy("symbol", "hour_start").orderBy("second")
     return (
         ticks.groupBy("symbol", floor_time("event_time", SECOND).alias("second"))
-        .agg(F.max(in_time_order())["price"].alias("close"))
+        .agg(F.max_by("price", tick_order()).alias("close"))
         .withColumn("hour_start", floor_time("second", HOUR))
         .withColumns(
             {

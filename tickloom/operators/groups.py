@@ -6,14 +6,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.session import prefer
 
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
+_KEY_HASH = "_key_hash"
+
 # Batches of narrow rows are bounded well enough by their row limit. Under any other byte limit
 # Spark weighs the batch after every row, which takes four times as long as sending the rows.
 _UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
@@ -29,34 +31,39 @@ def map_groups(
 ) -> DataFrame:
     """Shuffle ``rows`` by ``keys`` and call ``function(batch, group_no)`` on runs of whole groups.
 
-    Each batch is sorted by ``keys`` and ``order``, and ``group_no`` numbers its groups from 0.
-    Unlike ``applyInArrow`` this costs one call per Arrow batch, not one per group, which matters
-    when most groups are tiny. A group is held in memory, so the caller must bound its size.
+    A batch holds one group after the other, each sorted by ``order``, and ``group_no`` numbers them
+    from 0. Unlike ``applyInArrow`` this costs one call per Arrow batch, not one per group, which
+    matters when most groups are tiny. A group is held in memory, so the caller must bound its size.
+
+    Spark sorts by a hash of the keys alone, which it can do by radix and without comparing rows.
+    Groups whose hashes collide are told apart in the batch.
     """
     keys = list(keys)
     prefer(rows.sparkSession, _UNWEIGHED_BATCHES)
 
     def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, keys):
-            yield from function(batch, np.cumsum(_opens_group(batch, keys)))
+        for batch in _whole_groups(batches):
+            yield from function(*arrange_groups(batch, keys, order))
 
     shuffled = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
-    return shuffled.sortWithinPartitions(*keys, order).mapInArrow(map_partition, schema)
+    hashed = shuffled.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    return hashed.sortWithinPartitions(_KEY_HASH).mapInArrow(map_partition, schema)
 
 
-def _opens_group(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
-    """Marks the rows whose keys differ from those of the row before. A null equals nothing."""
-    opens = np.zeros(batch.num_rows, dtype=bool)
-    for key in keys:
-        opens[1:] |= pc.not_equal(batch[key][1:], batch[key][:-1]).fill_null(True).to_numpy(zero_copy_only=False)
-    return opens
+def arrange_groups(batch: pa.RecordBatch, keys: Sequence[str], order: str) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The batch with each group's rows together and sorted by ``order``, and every row's group number."""
+    codes = np.stack([batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy() for key in keys])
+    ranking = np.lexsort((batch[order].to_numpy(), *codes))
+    opens_group = np.diff(codes.take(ranking, axis=1)).any(axis=0)
+    return batch.take(ranking), np.append(0, np.cumsum(opens_group))
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Move the cuts between batches to the nearest earlier cut between groups."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        cut = np.flatnonzero(_opens_group(batch, keys)).max(initial=0)
+        hashes = batch[_KEY_HASH].to_numpy()
+        cut = np.searchsorted(hashes, hashes[-1])
         if cut:
             yield pa.concat_batches([*held, batch[:cut]])
             held = []

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, LADDER, MINUTE, SECOND, TICK_ALLOWANCE, Micros
-from tickloom.functions.prices import is_late, is_valid_tick
+from tickloom.functions.prices import is_late, is_valid_tick, tick_order
 from tickloom.functions.reshape import row_per
 from tickloom.functions.times import floor_time, is_on_grid, micros_between, period_number, seconds_between
-from tickloom.operators.bars import in_time_order
 from tickloom.operators.measures import Span, Tally
 from tickloom.operators.ordering import bounded_stretches, hourly_stretches, runs_where, steps_where, with_max_before
 from tickloom.operators.slices import measure_ticks
@@ -63,16 +62,16 @@ def silences(ticks: DataFrame, longer_than: Micros = LADDER.shortest) -> DataFra
 
     No such gap fits inside a period of that length, so only each period's first and last tick matter.
     """
-    periods = (
-        ticks.groupBy("symbol", floor_time("event_time", longer_than).alias("period"))
-        .agg(F.min(in_time_order()).alias("first"), F.max(in_time_order()).alias("last"))
+    periods = ticks.groupBy("symbol", floor_time("event_time", longer_than).alias("period")).agg(
+        F.struct(F.min("event_time").alias("time"), F.min_by("price", tick_order()).alias("price")).alias("first"),
+        F.struct(F.max("event_time").alias("time"), F.max_by("price", tick_order()).alias("price")).alias("last"),
     )
-    is_gap = micros_between("previous.event_time", "first.event_time") > longer_than
+    is_gap = micros_between("previous.time", "first.time") > longer_than
     return steps_where(hourly_stretches(periods, "period"), ["symbol"], "period", F.col("last"), is_gap).select(
         "symbol",
-        F.col("previous.event_time").alias("gap_start"),
-        F.col("first.event_time").alias("gap_end"),
-        seconds_between("previous.event_time", "first.event_time").alias("gap_s"),
+        F.col("previous.time").alias("gap_start"),
+        F.col("first.time").alias("gap_end"),
+        seconds_between("previous.time", "first.time").alias("gap_s"),
         F.col("previous.price").alias("price_before"),
         F.col("first.price").alias("price_after"),
     )

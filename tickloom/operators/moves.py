@@ -13,6 +13,7 @@ from tickloom.operators.crossings import SIDES, first_crossings
 from tickloom.operators.measures import Barriers, Extremes, LastPrice, Span, Tally
 from tickloom.operators.ordering import hourly_stretches, with_max_before
 from tickloom.operators.slices import measure_ticks
+from tickloom.sources.storage import materialize
 
 FIVE_BASIS_POINTS = Barriers(upper=1.0005, lower=0.9995, touching_counts=True)
 
@@ -118,7 +119,7 @@ def eager_moves(ticks: DataFrame, horizon: Micros = HORIZON, interval: Micros =
     batched = ticks.select(
         "message_id", "symbol", "event_time", "price", floor_time("received_at", interval).alias("batch")
     )
-    seen = batched.unionByName(_buffered_quotes(batched, horizon), allowMissingColumns=True)
+    seen = batched.unionByName(materialize(_buffered_quotes(batched, horizon)), allowMissingColumns=True)
     crossings = first_crossings(
         seen, horizon, asks=F.isnotnull("message_id"), quotes=F.isnotnull("symbol"), series=["symbol", "batch"]
     )

@@ -26,7 +26,7 @@ from tickloom.operators.measures import Extremes, Moments, moment_arrays, traili
 from tickloom.operators.ordering import hourly_stretches, steps_where
 from tickloom.operators.slices import measure_ticks
 
-_SLICE_IN_LONGEST_WINDOWS = 2
+_SLICE_IN_LONGEST_WINDOWS = 4
 
 # A weight of 0.5 ** age is zero in double precision once the age exceeds this many half-lives.
 _HALF_LIVES_TO_ZERO = 1_075

@@ -10,10 +10,12 @@ from tickloom.operators.moving import moving_stats
 from tickloom.sources.storage import write_table
 from tickloom.sources.tables import read_ticks
 
+_DATES_WRITTEN_AT_ONCE = 4
+
 
 def backfill_stats(
     spark: SparkSession, archive: str, output: str, ladder: Ladder = LADDER, grid: Micros = GRID
 ) -> DataFrame:
     """Replace a table, divided by date, with the archive's moving statistics at every grid point."""
-    stats = moving_stats(read_ticks(spark, archive), ladder, grid)
-    return write_table(stats.withColumn("window_date", utc_date("window_end")), output, ["window_date"])
+    stats = moving_stats(read_ticks(spark, archive), ladder, grid).withColumn("window_date", utc_date("window_end"))
+    return write_table(stats, output, ["window_date"], open_files=_DATES_WRITTEN_AT_ONCE)

@@ -9,42 +9,54 @@ from pyspark.sql import functions as F
 
 from tickloom.durations import LADDER, MINUTE, Ladder, Micros
 from tickloom.functions.prices import is_finite
-from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
+from tickloom.streaming.folds import Fold, Step, aggregate
 
 
-def paced_alerts(entries: DataFrame, ladder: Ladder = LADDER, threshold: float = 3.0, pause: Micros = MINUTE) -> DataFrame:
+def paced_alerts(
+    entries: DataFrame, ladder: Ladder = LADDER, threshold: float = 3.0, pause: Micros = MINUTE
+) -> DataFrame:
     """Instants of clocked score entries whose peak reaches ``threshold``, at least ``pause`` apart.
 
     Each symbol and window has its own pause, and instants that it suppresses don't prolong it.
     """
-    peak = F.abs("zscore_price")
-    extremes = entries.where(F.col("window_name").isin(*ladder.names) & is_finite("zscore_price") & (peak >= threshold))
-    due = F.unix_micros("event_time").alias("due")
-    alerts = _Pacer(pause).apply(extremes.select("symbol", "window_name", due, peak.alias("peak"), "received_at"))
-    return alerts.withColumn("event_time", F.timestamp_micros("event_time"))
+    windows = F.lit(list(ladder.names))
+    extremes = entries.select(
+        "symbol",
+        F.array_position(windows, F.col("window_name")).alias("window_no"),
+        F.unix_micros("event_time").alias("due"),
+        F.abs("zscore_price").alias("peak"),
+        "received_at",
+    ).where((F.col("window_no") > 0) & is_finite("peak") & (F.col("peak") >= threshold))
+    alerts = _Pacer(pause).apply(extremes)
+    return alerts.select(
+        "symbol",
+        F.element_at(windows, F.col("window_no")).alias("window_name"),
+        F.timestamp_micros("due").alias("event_time"),
+        "peak",
+    )
 
 
 class _Pacer(Fold):
-    keys = ("symbol", "window_name")
-    record = np.dtype([("due", "<i8"), ("peak", "<f8")])
-    # The end of the running pause, if there is one.
-    memory = np.dtype("<i8")
-    output = {"event_time": "bigint", "peak": "double"}
+    record = np.dtype([("due", "<i8"), ("window_no", "<i8"), ("peak", "<f8")])
+    memory = np.dtype([("window_no", "<i8"), ("quiet_until", "<i8")])
+    output = {"due": "bigint", "window_no": "int", "peak": "double"}
 
     def __init__(self, pause: Micros) -> None:
         self._pause = pause
 
     def condense(self, rows: pa.Table) -> pa.Table:
-        return aggregate(rows, [*self.keys, "due"], peak=("peak", "max"))
+        return aggregate(rows, ["symbol", "due", "window_no"], peak=("peak", "max"))
 
     def advance(self, settled: np.ndarray, memory: np.ndarray, since: int, until: int) -> Step:
-        starts = first_of_each_time(settled)
-        times, peaks = settled["due"][starts], np.maximum.reduceat(settled["peak"], starts)
-        raised, quiet_until = [], memory.max(initial=since)
-        while (index := np.searchsorted(times, quiet_until)) < len(times):
-            raised.append(index)
-            quiet_until = times[index] + self._pause
-        output = [{"event_time": times[raised], "peak": peaks[raised]}] if raised else []
-        if quiet_until <= until:
-            return Step(output, memory[:0])
-        return Step(output, np.array([quiet_until], self.memory), quiet_until)
+        # Of several records for one instant, the greatest peak comes first and suppresses the others.
+        records = settled[np.lexsort((-settled["peak"], settled["due"]))]
+        quiet_until, raised = dict(memory.tolist()), []
+        for window_no in np.unique(records["window_no"]).tolist():
+            rows = np.flatnonzero(records["window_no"] == window_no)
+            times = records["due"][rows]
+            while (index := np.searchsorted(times, quiet_until.get(window_no, times[0]))) < len(times):
+                raised.append(rows[index])
+                quiet_until[window_no] = times[index] + self._pause
+        pauses = np.array([pause for pause in quiet_until.items() if pause[1] > until], self.memory)
+        alerts = {name: records[name][raised] for name in self.output}
+        return Step([alerts], pauses, max(pauses["quiet_until"], default=None))

@@ -63,7 +63,6 @@ def _chi_quantile(dimensions: int, probability: float) -> float:
 
 
 class _PatternModel(Fold):
-    keys = ("symbol",)
     output = {"event_time": "bigint", "instants_learned": "bigint", "distance": "double", "odd_window": "string"}
 
     def __init__(self, ladder: Ladder, half_life_instants: int) -> None:

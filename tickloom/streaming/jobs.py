@@ -54,6 +54,12 @@ def _table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def _publish_waits(waits: DataFrame, higher: Topic, lower: Topic, delay: Micros, batch_id: int) -> None:
+    with cached(waits):
+        higher.publish_batch(messages.encode_waits(waits, "higher_window", delay), batch_id)
+        lower.publish_batch(messages.encode_waits(waits, "lower_window", delay), batch_id)
+
+
 def publish_ticks(
     run: Run, source: PollLog, sink: Topic, grid: Micros = GRID, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
@@ -134,11 +140,8 @@ def publish_next_moves(
 
     def publish(released: DataFrame, number: int) -> None:
         with cached(released):
-            if not released.count():
-                return
-            with cached(answer_released(released, horizon)) as waits:
-                higher.publish_batch(messages.encode_waits(waits, "higher_window", horizon + allowance), number)
-                lower.publish_batch(messages.encode_waits(waits, "lower_window", horizon + allowance), number)
+            if (waits := answer_released(released, horizon)) is not None:
+                _publish_waits(waits, higher, lower, horizon + allowance, number)
 
     ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance)).where(~is_late(allowance))
     return [Stage(run, hold_until_answerable(ticks, horizon).writeStream.foreachBatch(publish))]

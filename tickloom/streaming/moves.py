@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import Micros
-from tickloom.functions.times import period_number
+from tickloom.functions.times import instant, period_number
 from tickloom.operators.crossings import extreme_prices
 from tickloom.operators.moves import next_moves
 from tickloom.streaming.running import settled_by
@@ -35,10 +35,15 @@ def hold_until_answerable(ticks: DataFrame, horizon: Micros) -> DataFrame:
             "message_id": F.when(groups_back == 0, F.col("message_id")),
         }
     )
-    keys = ["release_at", "message_id", "symbol", "event_time"]
-    return extreme_prices(settled_by(held, "release_at"), keys).drop("release_at")
-
-
-def answer_released(released: DataFrame, horizon: Micros) -> DataFrame:
-    """The waits of the ticks in one batch of :func:`hold_until_answerable`."""
-    return next_moves(released, horizon, asks=F.isnotnull("message_id"))
+    return extreme_prices(settled_by(held, "release_at"), ["release_at", "message_id", "symbol", "event_time"])
+
+
+def answer_released(released: DataFrame, horizon: Micros) -> DataFrame | None:
+    """The waits of the ticks in one batch of :func:`hold_until_answerable`, or ``None`` if it has none."""
+    is_tick = F.isnotnull("message_id")
+    last_release = released.where(is_tick).agg(F.unix_micros(F.max("release_at"))).first()[0]
+    if last_release is None:
+        return None
+    # Up to the end of the last group, the released ticks themselves show every price.
+    follows_all_groups = F.col("event_time") >= instant(last_release - horizon)
+    return next_moves(released.where(is_tick | follows_all_groups).drop("release_at"), horizon, asks=is_tick)

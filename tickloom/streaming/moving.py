@@ -30,7 +30,6 @@ def live_plateaus(
 
 
 class _MovingWindows(Fold):
-    keys = ("symbol",)
     record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("variance", "<f8")])
 
     def __init__(self, ladder: Ladder, grid: Micros, ends: Ends) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import Micros
-from tickloom.operators.bars import in_time_order
+from tickloom.functions.prices import tick_order
+from tickloom.operators.bars import bar_prices
 from tickloom.streaming.running import settled_by
 
 
@@ -20,14 +21,7 @@ def finished_bars(ticks: DataFrame, length: Micros) -> DataFrame:
     return (
         settled_by(ticks, "event_time")
         .groupBy("symbol", F.window("event_time", f"{length} microseconds").alias("bar_start"))
-        .agg(
-            F.min(in_time_order("message_id"))["price"].alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max(in_time_order("message_id"))["price"].alias("close_price"),
-            F.avg("price").alias("avg_price"),
-            F.count("*").alias("tick_count"),
-        )
+        .agg(*bar_prices("message_id"), F.avg("price").alias("avg_price"), F.count("*").alias("tick_count"))
         .withColumn("bar_start", F.col("bar_start.start"))
     )
 
@@ -50,8 +44,8 @@ def finished_sessions(ticks: DataFrame, max_gap: Micros) -> DataFrame:
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
     """Each symbol's tick with the latest event time, and how many ticks the symbol has had."""
-    return (
-        ticks.groupBy("symbol")
-        .agg(F.max(in_time_order("message_id")).alias("latest"), F.count("*").alias("tick_count"))
-        .select("symbol", "latest.event_time", "latest.price", "latest.message_id", "tick_count")
+    return ticks.groupBy("symbol").agg(
+        F.max("event_time").alias("event_time"),
+        *(F.max_by(name, tick_order("message_id")).alias(name) for name in ("price", "message_id")),
+        F.count("*").alias("tick_count"),
     )
