@@ -32,6 +32,8 @@ from tickloom.streaming.running import Run, Until, execute
 # Holds ``user:password`` for the score store, which an option would show in the process list.
 CREDENTIALS_VARIABLE = "TICKLOOM_STORE_CREDENTIALS"
 
+_PUBLISHED_ENDS = {ends.value: ends for ends in (Ends.SHORTEST_FILLED, Ends.AT_TICKS)}
+
 
 def run_query(spark: SparkSession, name: Query, tables: str, output: str) -> None:
     """Run a named query on a folder of tables and write its result as Parquet."""
@@ -45,6 +47,7 @@ LIVE_JOBS = [
     live.load_scores,
     live.polls_to_store,
     live.publish_next_moves,
+    live.publish_moves_at_once,
     live.land_ticks,
     live.land_distinct_ticks,
     live.track_latest_prices,
@@ -65,6 +68,7 @@ BATCH_JOBS = [
     scoring.backfill_scores,
     scoring.score_day,
     scoring.repair_scores,
+    scoring.rescore_topics,
     moves.backfill_moves,
     moves.publish_eager_moves,
     store.set_up_store,
@@ -102,7 +106,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     Topic: (open_topic, "PATH|kafka://..."),
     ScoreStore: (lambda address: open_store(address, os.environ.get(CREDENTIALS_VARIABLE)), "PATH|mongodb://..."),
     Start: (Start, "|".join(Start)),
-    Ends: (Ends, "|".join(Ends)),
+    Ends: (_one_of(_PUBLISHED_ENDS), "|".join(_PUBLISHED_ENDS)),
     Until: (Until, "|".join(Until)),
     Forecast: (_one_of(FORECASTS), "|".join(FORECASTS)),
     Query: (_one_of(QUERIES), "QUERY"),

@@ -77,6 +77,9 @@ LADDER = Ladder.parse("30s,1m,5m,15m,30m,1h")
 GRID = 100 * MILLISECOND
 HORIZON = 20 * SECOND
 
+# How often a live job looks for new messages.
+BATCH_INTERVAL = 5 * SECOND
+
 # For series with minutes between their points, whose times keep their microseconds.
 SPARSE_LADDER = Ladder.parse("30m,1h,6h")
 NO_GRID = 1

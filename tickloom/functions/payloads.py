@@ -35,9 +35,10 @@ def with_json_fields(
     variants, which is slower but shows each value's JSON type.
     """
     text = F.col(source).cast("string")
-    # Inside a list, anything that trails the object is a syntax error or a second element.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"objects":['), text, F.lit("]}")))
-    typed = F.from_json(wrapped, StructType().add("objects", ArrayType(fields)).add("rejected", "string"), _PARSER_OPTIONS)
+    # As the first of two list elements, anything that trails the object breaks the list or changes its length.
+    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"objects":['), text, F.lit(",null]}")))
+    wrapper = StructType().add("objects", ArrayType(fields)).add("rejected", "string")
+    typed = F.from_json(wrapped, wrapper, _PARSER_OPTIONS)
 
     strings = F.concat_ws("\n", *map(F.expr, _string_paths("get(_typed.objects, 0)", fields)))
     is_in_doubt = F.isnotnull("_typed.rejected") | strings.rlike(_MAY_BE_COERCED)
@@ -50,7 +51,7 @@ def with_json_fields(
         .withColumn("_is_in_doubt", is_in_doubt)
         .withColumn("_variants", F.when(F.col("_is_in_doubt"), variants))
         .withColumn("_objects", objects)
-        .withColumn("_object", F.expr("if(size(_objects) = 1, get(_objects, 0), null)"))
+        .withColumn("_object", F.expr("if(size(_objects) = 2, get(_objects, 0), null)"))
         # Behind a generator, later filters test the parsed fields instead of each parsing again.
         .select(*rows.columns, F.inline(F.array(F.struct(*values, F.isnotnull("_object").alias("is_object")))))
     )

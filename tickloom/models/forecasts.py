@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import HORIZON, SECOND, Ladder
-from tickloom.functions.prices import clamp, is_constant, steady_deviation, zscore
+from tickloom.functions.prices import clamp, is_constant, steady_deviation
 from tickloom.functions.times import floor_time, instant, shift, start_of_date
 from tickloom.models.saved import SavedModel
 from tickloom.operators.crossings import first_crossings
 from tickloom.operators.measures import Crossing, Moments, Span, trailing
 from tickloom.operators.moves import first_side
+from tickloom.operators.scores import score_against
 from tickloom.operators.slices import Slices, measure_ticks
 from tickloom.sources.storage import materialize
 
@@ -87,8 +88,9 @@ class _NextMoveForecast(Forecast):
         else:
             measured = together.measure()
         known_at = shift("event_time", self._first_wait()).alias("known_at")
-        labelled = measured.select("tick_id", "event_time", known_at, self.label().alias("label"), *self._feature_columns())
-        return labelled.where(F.isnotnull("label"))
+        return measured.select(
+            "tick_id", "event_time", known_at, self.label().alias("label"), *self._feature_columns()
+        ).where(F.isnotnull("label"))
 
     @staticmethod
     def _first_wait() -> Column:
@@ -104,8 +106,8 @@ class Direction(_NextMoveForecast):
         return F.when(first_side() == "up", 1).when(first_side() == "down", 0)
 
     def features(self) -> dict[str, Column]:
-        scores = {name: zscore(F.col("price"), F.col(f"avg_{name}"), F.col(f"std_{name}")) for name in self.history.names}
-        return {f"z_{name}": clamp(F.coalesce(score, F.lit(0.0)), -4.0, 4.0) for name, score in scores.items()}
+        scores = {f"z_{name}": F.coalesce(score_against(name), F.lit(0.0)) for name in self.history.names}
+        return {name: clamp(score, -4.0, 4.0) for name, score in scores.items()}
 
     def can_learn_from(self, examples: DataFrame) -> bool:
         return bool(examples.select(~is_constant("label")).first()[0])

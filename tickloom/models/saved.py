@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,29 +13,34 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.storage import read_note, write_note
 
+_NOTHING_LEARNED = "nothing learned"
+
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A folder that holds a fitted model of one ``kind``, or a note that nothing could be learned."""
+    """A folder of fitted models of one ``kind``, with a note ``current`` that names the one in use.
+
+    Every fit gets a new subfolder, so a fit that fails leaves the last model in use.
+    """
 
     path: str
     kind: type[Model]
     features: Sequence[str]
 
     def fit(self, estimator: Estimator, examples: DataFrame, *, is_learnable: bool) -> None:
-        spark = examples.sparkSession
-        if not is_learnable:
-            write_note(spark, f"{self.path}/status", "empty")
-            return
-        estimator.fit(self._with_vector(examples)).write().overwrite().save(f"{self.path}/model")
-        write_note(spark, f"{self.path}/status", "fitted")
+        version = f"fit-{uuid.uuid4().hex}" if is_learnable else _NOTHING_LEARNED
+        if is_learnable:
+            estimator.fit(self._with_vector(examples)).save(f"{self.path}/{version}")
+        write_note(examples.sparkSession, f"{self.path}/current", version)
 
     def transform(self, examples: DataFrame) -> DataFrame | None:
         """The examples with the model's output columns, or ``None`` if nothing was learned."""
-        status = read_note(examples.sparkSession, f"{self.path}/status")
-        if not status:
+        version = read_note(examples.sparkSession, f"{self.path}/current")
+        if not version:
             raise FileNotFoundError(f"no model has been saved in {self.path}")
-        return self.kind.load(f"{self.path}/model").transform(self._with_vector(examples)) if status == "fitted" else None
+        if version == _NOTHING_LEARNED:
+            return None
+        return self.kind.load(f"{self.path}/{version}").transform(self._with_vector(examples))
 
     def _with_vector(self, examples: DataFrame) -> DataFrame:
         return examples.withColumn("features", array_to_vector(F.array(*self.features)))

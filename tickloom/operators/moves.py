@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.durations import HORIZON, HOUR, MINUTE, SECOND, Micros
+from tickloom.durations import BATCH_INTERVAL, HORIZON, HOUR, MINUTE, SECOND, Micros
 from tickloom.functions.prices import wait_seconds
 from tickloom.functions.reshape import row_per
 from tickloom.functions.times import floor_time, period_number, shift
@@ -109,16 +109,19 @@ def forward_profile(ticks: DataFrame, horizon: Micros = HORIZON) -> DataFrame:
     )
 
 
-def eager_moves(ticks: DataFrame, horizon: Micros = HORIZON, interval: Micros = 5 * SECOND) -> DataFrame:
+def eager_moves(
+    ticks: DataFrame, horizon: Micros = HORIZON, interval: Micros = BATCH_INTERVAL, *, asks: Column | bool = True
+) -> DataFrame:
     """The waits as a consumer sees them that answers each batch of arrivals at once.
 
     ``ticks`` have ``message_id`` and ``received_at``, which puts them in batches of ``interval``. A
     tick sees its own batch and a buffer: the ticks of earlier batches that are at most ``horizon``
     older than the newest of those. All batches are answered in one pass, each as a series of its own.
+    Ticks for which ``asks`` is false are seen but not answered.
     """
-    batched = ticks.select(
-        "message_id", "symbol", "event_time", "price", floor_time("received_at", interval).alias("batch")
-    )
+    asking_id = F.when(F.lit(asks), F.col("message_id")).alias("message_id")
+    batch = floor_time("received_at", interval).alias("batch")
+    batched = ticks.select(asking_id, "symbol", "event_time", "price", batch)
     seen = batched.unionByName(materialize(_buffered_quotes(batched, horizon)), allowMissingColumns=True)
     crossings = first_crossings(
         seen, horizon, asks=F.isnotnull("message_id"), quotes=F.isnotnull("symbol"), series=["symbol", "batch"]
@@ -145,6 +148,7 @@ def _buffered_quotes(batched: DataFrame, horizon: Micros) -> DataFrame:
     return (
         quotes.withColumn("block", block)
         .join(searched, ["symbol", "block"])
-        .where((F.col("first_seen") < F.col("batch")) & (time >= F.col("buffer_start")) & (time > F.col("search_start")))
+        .where(F.col("first_seen") < F.col("batch"))
+        .where((time >= F.col("buffer_start")) & (time > F.col("search_start")))
         .select("symbol", "event_time", "price", "batch")
     )

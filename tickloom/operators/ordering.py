@@ -6,18 +6,21 @@ one or two rows that a stretch's neighbours need to see.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.durations import HOUR, MINUTE, Micros
-from tickloom.functions.times import micros_between, period_number
-from tickloom.operators.skew import Crowds
+from tickloom.functions.times import floor_div, micros_between, period_number
+from tickloom.operators.skew import Crowds, max_group_rows
 from tickloom.sources.storage import materialize
 
 STRETCH = "_stretch"
 
+# Stretches are hashed to tasks, which evens out only if each task gets several.
+_PIECES_PER_TASK = 8
 # Values are banded by magnitude, this many bands to each doubling.
 _BANDS_PER_DOUBLING = 32
 
@@ -30,13 +33,14 @@ def hourly_stretches(rows: DataFrame, time: str) -> DataFrame:
 def bounded_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``STRETCH`` to raw rows, which may pile up anywhere. ``order`` starts with a timestamp.
 
-    Stretches are minutes if those fit a task. Otherwise they are even ranges of the full order,
-    which split even a single instant; their bounds come from sampling, so they are stored.
+    Stretches are minutes if those fit a task. Otherwise they are equal pieces of the sorted table,
+    which split even a single instant. Another sort might cut elsewhere, so they are stored.
     """
     minutes = rows.withColumn(STRETCH, period_number(order[0], MINUTE))
     if not Crowds.find(minutes, [*keys, STRETCH]):
         return minutes
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(STRETCH, F.spark_partition_id()))
+    piece = floor_div(F.monotonically_increasing_id(), math.ceil(max_group_rows(rows.sparkSession) / _PIECES_PER_TASK))
+    return materialize(rows.orderBy(*keys, *order).withColumn(STRETCH, piece))
 
 
 def with_max_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:

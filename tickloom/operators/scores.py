@@ -22,7 +22,8 @@ def _floored(ticks: DataFrame, grid: Micros) -> DataFrame:
     return ticks.withColumn("event_time", floor_time("event_time", grid))
 
 
-def _score_against(span: str) -> Column:
+def score_against(span: str) -> Column:
+    """The score of a row's price against the :class:`Moments` of one of its spans."""
     return zscore(F.col("price"), F.col(f"avg_{span}"), F.col(f"std_{span}"))
 
 
@@ -44,7 +45,7 @@ def score_ticks(
     return (
         measure_ticks(_floored(ticks, grid), [Moments(trailing(ladder)), *also], asks=only)
         .where(F.col(f"count_{ladder.names[0]}") > 0)
-        .withColumns({f"z_{name}": _score_against(name) for name in ladder.names})
+        .withColumns({f"z_{name}": score_against(name) for name in ladder.names})
         .drop(*(f"{result}_{name}" for name in ladder.names for result in Moments.results))
     )
 
@@ -96,11 +97,11 @@ def waits_by_score_band(
     ticks: DataFrame, ladder: Ladder = LADDER, grid: Micros = GRID, horizon: Micros = HORIZON, outer_band: int = 3
 ) -> DataFrame:
     """Mean waits for the next moves per symbol, window and whole number of deviations."""
-    score = F.col("score")
+    score, scores = F.col("score"), row_per_window(ladder, lambda name: {"score": F.col(f"z_{name}")})
     band = (F.signum(score) * F.least(F.abs(score) + SCORE_ROUNDING, F.lit(outer_band))).cast("int")
     return (
         score_ticks(ticks.drop("tick_id"), ladder, grid, also=[Crossing([Span.after("wait", horizon)])])
-        .select("symbol", "higher_wait", "lower_wait", row_per_window(ladder, lambda name: {"score": F.col(f"z_{name}")}))
+        .select("symbol", "higher_wait", "lower_wait", scores)
         .where(score.isNotNull())
         .groupBy("symbol", "window_name", band.alias("band"))
         .agg(F.count("*").alias("tick_count"), *mean_waits(horizon))
@@ -119,7 +120,7 @@ def signal_returns(
         Moments([Span.before("past", window)]),
         LastPrice([Span.after(f"{seconds}s", seconds * SECOND) for seconds in horizons_s]),
     ]
-    score, exit_price = _score_against("past"), F.col("exit_price")
+    score, exit_price = score_against("past"), F.col("exit_price")
     return (
         measure_ticks(_floored(ticks, grid), measures)
         .where(reaches(score, threshold))

@@ -64,11 +64,12 @@ class Crowds:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``, which sends each row to one part of its group.
 
-        It doesn't depend on the order of rows, so a retried task salts them the same way. The
-        partition number is mixed in to spread rows that are equal in every column.
+        Rows are dealt out in turn, which also spreads those that are equal in every column. Each
+        task sorts its rows first, so that a retried task deals them the same way.
         """
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), PARTS)
-        return self.tag(rows).select(*rows.columns, salt.alias(SALT))
+        in_fixed_order = self.tag(rows).sortWithinPartitions(F.xxhash64(*rows.columns))
+        salt = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), PARTS)
+        return in_fixed_order.select(*rows.columns, salt.alias(SALT))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every ``SALT`` of its group."""

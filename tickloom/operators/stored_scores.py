@@ -84,11 +84,11 @@ def newest_updates(messages: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
 
 def audit_collections(scores: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
     """Per symbol, date and window: instants that only other windows hold, and rows held twice."""
-    names = ladder.names
+    in_window = {name: F.col("window_name") == name for name in ladder.names}
     distinct_rows = _on_ladder(_placed(scores), ladder).groupBy(*SCORE_GROUP, "zscore_price").count()
     instants = distinct_rows.groupBy(INSTANT).agg(
-        *(F.sum(F.when(F.col("window_name") == name, F.col("count")).otherwise(0)).alias(f"rows_{name}") for name in names),
-        *(F.count_if(F.col("window_name") == name).alias(f"distinct_{name}") for name in names),
+        *(F.sum(F.when(is_in, F.col("count")).otherwise(0)).alias(f"rows_{name}") for name, is_in in in_window.items()),
+        *(F.count_if(is_in).alias(f"distinct_{name}") for name, is_in in in_window.items()),
     )
 
     def totals(name: str) -> dict[str, Column]:

@@ -68,16 +68,25 @@ def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark)
 
 
-def stream_next_move(spark: SparkSession, folder: str) -> DataFrame:
-    """The waits for a higher and a lower price that are published from the tick topic."""
+def _replay_into_waits(spark: SparkSession, job: Callable[..., list[Stage]], ticks: FolderTopic) -> DataFrame:
     scratch = scratch_folder(spark)
     higher, lower = FolderTopic(f"{scratch}/higher"), FolderTopic(f"{scratch}/lower")
-    replay(spark, partial(jobs.publish_next_moves, higher=higher, lower=lower), Tables(spark, folder).tick_topic)
+    replay(spark, partial(job, higher=higher, lower=lower), ticks)
     lower_waits = _written_to(lower, spark, messages.LOWER_WAIT).select("message_id", "lower_window")
     waits = _written_to(higher, spark, messages.HIGHER_WAIT).join(lower_waits, "message_id")
     return waits.select("message_id", "symbol", "event_time", "higher_window", "lower_window")
 
 
+def stream_next_move(spark: SparkSession, folder: str) -> DataFrame:
+    """The waits for a higher and a lower price that are published from the tick topic."""
+    return _replay_into_waits(spark, jobs.publish_next_moves, Tables(spark, folder).tick_topic)
+
+
+def stream_next_move_eager(spark: SparkSession, folder: str) -> DataFrame:
+    """The waits that are published at once, from each 5-second batch of arrivals and a 20-second buffer."""
+    return _replay_into_waits(spark, jobs.publish_moves_at_once, Tables(spark, folder).tick_topic)
+
+
 def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The timely ticks of the topic without the repeats that retries cause."""
     job = partial(jobs.land_distinct_ticks, late_table=f"{scratch_folder(spark)}/late")

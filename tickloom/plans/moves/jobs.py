@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.durations import HORIZON, SECOND, Micros
+from tickloom.durations import BATCH_INTERVAL, HORIZON, Micros
 from tickloom.operators.archive import most_recent
 from tickloom.operators.moves import eager_moves, next_moves
 from tickloom.sources import messages
@@ -28,7 +28,7 @@ def publish_eager_moves(
     lower: Topic,
     buffer: str,
     horizon: Micros = HORIZON,
-    interval: Micros = 5 * SECOND,
+    interval: Micros = BATCH_INTERVAL,
 ) -> DataFrame:
     """Publish the waits that each tick shows in its own batch of arrivals, and store the final buffer."""
     ticks = materialize(messages.decode_ticks_leniently(source.read(spark)))

@@ -11,9 +11,12 @@ from tickloom.durations import DAY, GRID, LADDER, TICK_ALLOWANCE, Ladder, Micros
 from tickloom.functions.prices import is_valid_tick
 from tickloom.functions.times import instant, start_of_date, utc_date
 from tickloom.operators.archive import latest_date
+from tickloom.operators.published import score_at_instant
 from tickloom.operators.scores import late_corrections, score_rows, score_ticks
+from tickloom.sources.messages import decode_stats, decode_ticks
 from tickloom.sources.storage import write_table
 from tickloom.sources.tables import read_archive, read_ticks
+from tickloom.sources.topics import Topic
 
 
 def backfill_scores(
@@ -56,3 +59,12 @@ def repair_scores(
     """Write the scores that must be added or corrected once the archive's late ticks are admitted."""
     ticks = read_archive(spark, archive).where(is_valid_tick())
     return write_table(late_corrections(ticks, ladder, grid, allowance), output)
+
+
+def rescore_topics(spark: SparkSession, ticks: Topic, stats: Topic, output: str, ladder: Ladder = LADDER) -> DataFrame:
+    """Replace a table, one folder per window, with the scores of a tick topic against a statistics topic.
+
+    This catches up after an outage: no message counts as late, and no streaming state is needed.
+    """
+    scores = score_at_instant(decode_ticks(ticks.read(spark)), decode_stats(stats.read(spark)), ladder)
+    return write_table(scores, output, ["window_name"], open_files=len(ladder.names))

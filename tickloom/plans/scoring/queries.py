@@ -33,6 +33,12 @@ def events_zscores(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumnRenamed("zscore_price", "zscore")
 
 
+def zscore_topic_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tick message against the statistics last published for its exact instant, however late either came."""
+    tables = Tables(spark, folder)
+    return jobs.rescore_topics(spark, tables.tick_topic, tables.stats_topic, f"{scratch_folder(spark)}/scores")
+
+
 def zscore_asof_published(spark: SparkSession, folder: str) -> DataFrame:
     """Each tick message against the latest published statistics of the 10 seconds up to it."""
     tables = Tables(spark, folder)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
+JOB_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,7 +19,7 @@ _DEFAULTS = {
 def open_session(app_name: str) -> SparkSession:
     """Return the session for a command-line job. Master and sizing come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    prefer(spark, _DEFAULTS)
+    prefer(spark, JOB_DEFAULTS)
     return spark
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,8 @@ from tickloom.session import settings
 # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _ROW_GROUP_BYTES = 128 * 2**20
+# What Spark puts in a table's folder: markers, data files and partitions.
+_TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -96,9 +99,11 @@ def write_table(
     """Replace the table at ``path``, or just the partitions that ``rows`` fall in, and read it back.
 
     With ``open_files``, a task writes to that many partitions at once instead of sorting its rows
-    by partition. The files share the memory of one.
+    by partition. The files share the memory of one. A path that holds anything but a table written
+    by Spark is refused, so that a mistyped output costs no one their files.
     """
     spark = rows.sparkSession
+    _require_replaceable(spark, path)
     writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     write_settings = dict(PARQUET_SETTINGS)
     if open_files:
@@ -110,6 +115,15 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    if foreign := next((name for name in names if not _TABLE_ENTRY.match(name)), None):
+        raise FileExistsError(f"{path} is not a table that can be replaced: it holds {foreign}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor can't undo it."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")

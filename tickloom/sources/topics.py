@@ -97,7 +97,7 @@ class FolderFeed(Feed):
         spark = records.sparkSession
         if not is_file(spark, self.path):
             return records
-        return records.repartition(spark.sparkContext.defaultParallelism, self.id_column)
+        return records.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
 
     def _after_start(self, spark: SparkSession, checkpoint: str, start: Start) -> Column:
         """Skip the backlog. Its end is noted at the first start, so that a restart misses nothing."""

@@ -86,7 +86,8 @@ class _PatternModel(Fold):
             return Step([], memory)
         model = memory.copy() if len(memory) else np.zeros(1, self.memory)
         steps = (slice(begin, begin + _INSTANTS_PER_STEP) for begin in range(0, len(times), _INSTANTS_PER_STEP))
-        return Step([{"event_time": times[rows], **self._judge_and_learn(model[0], vectors[rows])} for rows in steps], model)
+        verdicts = [{"event_time": times[rows], **self._judge_and_learn(model[0], vectors[rows])} for rows in steps]
+        return Step(verdicts, model)
 
     def _judge_and_learn(self, model: np.void, vectors: np.ndarray) -> dict[str, np.ndarray]:
         extended = np.column_stack([np.ones(len(vectors)), vectors])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickloom.durations import (
+    BATCH_INTERVAL,
     GRID,
     HORIZON,
     LADDER,
@@ -26,7 +27,7 @@ from tickloom.sources.storage import cached, make_folder, update_table
 from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
-from tickloom.streaming.moves import answer_released, hold_until_answerable
+from tickloom.streaming.moves import answer_at_once, answer_released, hold_until_answerable, hold_until_batch_ends
 from tickloom.streaming.moving import live_plateaus
 from tickloom.streaming.running import Run, Stage
 from tickloom.streaming.scores import live_scores, unmatched_ticks
@@ -147,6 +148,28 @@ def publish_next_moves(
     return [Stage(run, hold_until_answerable(ticks, horizon).writeStream.foreachBatch(publish))]
 
 
+def publish_moves_at_once(
+    run: Run,
+    source: Topic,
+    higher: Topic,
+    lower: Topic,
+    horizon: Micros = HORIZON,
+    batch_length: Micros = BATCH_INTERVAL,
+) -> list[Stage]:
+    """Publish each tick's waits as soon as its batch of arrivals ends, from that batch and a buffer.
+
+    This answers within seconds, but a move that hasn't arrived yet counts as none and is never revised.
+    """
+
+    def publish(released: DataFrame, number: int) -> None:
+        with cached(released):
+            waits = answer_at_once(released, number, f"{run.checkpoint}/buffers", horizon, batch_length)
+            _publish_waits(waits, higher, lower, batch_length, number)
+
+    ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance=0))
+    return [Stage(run, hold_until_batch_ends(ticks, batch_length).writeStream.foreachBatch(publish))]
+
+
 def land_ticks(run: Run, source: Topic, table: str) -> list[Stage]:
     """Append every valid tick to a typed table, late and repeated ones too."""
     ticks = messages.decode_ticks(run.read(source)).select("message_id", "symbol", "price", "event_time")
@@ -158,10 +181,11 @@ def land_distinct_ticks(
 ) -> list[Stage]:
     """Append timely ticks without their repeats to a table divided by date, and set late ticks aside."""
     timely_run, late_run = run.part("timely"), run.part("late")
-    timely = without_repeats(_timely_ticks(timely_run, source, allowance)).withColumn("event_date", utc_date("event_time"))
+    timely = without_repeats(_timely_ticks(timely_run, source, allowance))
+    by_date = timely.withColumn("event_date", utc_date("event_time"))
     late = messages.decode_ticks(late_run.read(source)).where(is_late(allowance))
     return [
-        Stage(timely_run, _table_sink(timely, table).partitionBy("event_date")),
+        Stage(timely_run, _table_sink(by_date, table).partitionBy("event_date")),
         Stage(late_run, _table_sink(late, late_table)),
     ]
 

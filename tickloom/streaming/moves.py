@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import Micros
-from tickloom.functions.times import instant, period_number
+from tickloom.functions.times import floor_time, instant, period_number, shift
+from tickloom.operators.archive import most_recent
 from tickloom.operators.crossings import extreme_prices
-from tickloom.operators.moves import next_moves
+from tickloom.operators.moves import eager_moves, next_moves
+from tickloom.sources.storage import make_folder, write_table
 from tickloom.streaming.running import settled_by
 
 # More releases answer sooner, but each instant's prices are held once for every release that needs them.
@@ -47,3 +49,25 @@ def answer_released(released: DataFrame, horizon: Micros) -> DataFrame | None:
     # Up to the end of the last group, the released ticks themselves show every price.
     follows_all_groups = F.col("event_time") >= instant(last_release - horizon)
     return next_moves(released.where(is_tick | follows_all_groups).drop("release_at"), horizon, asks=is_tick)
+
+
+def hold_until_batch_ends(ticks: DataFrame, interval: Micros) -> DataFrame:
+    """Release clocked ticks in whole intervals of arrival, wherever Spark cuts its micro-batches."""
+    batch_end = shift(floor_time("received_at", interval), interval - 1)
+    held = settled_by(ticks.withColumn("batch_end", batch_end), "batch_end")
+    return held.groupBy(held.columns).count().drop("count").withColumnRenamed("batch_end", "received_at")
+
+
+def answer_at_once(released: DataFrame, batch_id: int, buffers: str, horizon: Micros, interval: Micros) -> DataFrame:
+    """The eager waits of one batch of :func:`hold_until_batch_ends`, which is added to the buffer.
+
+    Batches take turns at two buffers in the folder ``buffers``, so a repeated batch still finds
+    the buffer that it found the first time.
+    """
+    spark = released.sparkSession
+    found, left = (f"{buffers}/{number % 2}" for number in (batch_id - 1, batch_id))
+    make_folder(spark, found)
+    buffer = spark.read.schema(released.schema).parquet(found)
+    write_table(most_recent(buffer.unionByName(released), horizon), left)
+    seen = buffer.withColumn("is_new", F.lit(False)).unionByName(released.withColumn("is_new", F.lit(True)))
+    return eager_moves(seen, horizon, interval, asks=F.col("is_new"))

@@ -37,7 +37,7 @@ def replay(
     microseconds since 1970. By default they make waves of equal size, ``growth`` times smaller for
     a job whose state is that much larger than its input.
     """
-    cuts = _even_cuts(spark, recordings, growth) if cuts is None else cuts
+    cuts = even_cuts(spark, recordings, growth) if cuts is None else cuts
     folder = scratch_folder(spark)
     last_run = Run(spark, f"{folder}/checkpoint", Until.DRAINED, start=start)
     # Every state partition costs files in every batch, and more than one per core gains nothing.
@@ -59,7 +59,8 @@ def _arrivals(spark: SparkSession, recording: FolderFeed, begin: int | None, end
     return records if end is None else records.where(arrival < instant(end))
 
 
-def _even_cuts(spark: SparkSession, recordings: Sequence[FolderFeed], growth: int) -> list[int]:
+def even_cuts(spark: SparkSession, recordings: Sequence[FolderFeed], growth: int) -> list[int]:
+    """Arrival times that cut the recordings into as few equal waves as the wave size allows."""
     default = _DEFAULT_WAVE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     wave_bytes = int(spark.conf.get(WAVE_BYTES_SETTING, str(default)))
     waves = math.ceil(growth * sum(stored_bytes(spark, recording.path) for recording in recordings) / wave_bytes)

@@ -14,10 +14,9 @@ from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.durations import DAY, MILLISECOND, SECOND, Micros
+from tickloom.durations import BATCH_INTERVAL, DAY, MILLISECOND, Micros
 from tickloom.functions.times import instant
 from tickloom.session import settings
 from tickloom.sources.storage import PARQUET_SETTINGS, exists, make_folder, write_note
@@ -49,7 +48,7 @@ class Run:
     spark: SparkSession
     checkpoint: str
     until: Until = Until.STOPPED
-    interval: Micros = 5 * SECOND
+    interval: Micros = BATCH_INTERVAL
     start: Start = Start.EARLIEST
     batch_limit: int | None = None
     disorder: Micros = MILLISECOND

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tickloom.durations import Micros
 from tickloom.functions.prices import tick_order
+from tickloom.operators.archive import TICK_IDENTITY
 from tickloom.operators.bars import bar_prices
 from tickloom.streaming.running import settled_by
 
 
 def without_repeats(ticks: DataFrame) -> DataFrame:
-    """The first copy of each clocked tick. A tick is forgotten once its instant is settled."""
-    return settled_by(ticks, "event_time").select("symbol", "event_time", "price").dropDuplicates()
+    """One copy of each clocked tick, emitted and forgotten once its instant is settled.
+
+    Unlike ``dropDuplicates``, an aggregation merges a storm of retries before it is shuffled.
+    """
+    return settled_by(ticks, "event_time").groupBy(TICK_IDENTITY).count().drop("count")
 
 
 def finished_bars(ticks: DataFrame, length: Micros) -> DataFrame:
