@@ -85,10 +85,12 @@ def _recent(ticks):
 
 def _tick_messages(ticks):
     odd_times = ["2031-03-09T00:00:05", "2031-03-09T00:00:05.123456Z", "2031-03-09T09:00:06.000+09:00", "soon", 17]
+    time_fields = ("event_time", "timestamp")
+    odd_prices, odd_symbols = (0, -2.5, "100.1", True, None, 101), (None, None, 12)
     odd_fields = [
-        *({"symbol": "EDGES", "price": 100.5, name: time} for time in odd_times for name in ("event_time", "timestamp")),
-        *({"symbol": "EDGES", "price": price, "event_time": text_at(4)} for price in (0, -2.5, "100.1", True, None, 101)),
-        *({"symbol": symbol, "price": 1.5 + n, "event_time": text_at(4 + n)} for n, symbol in enumerate((None, None, 12))),
+        *({"symbol": "EDGES", "price": 100.5, name: time} for time in odd_times for name in time_fields),
+        *({"symbol": "EDGES", "price": price, "event_time": text_at(4)} for price in odd_prices),
+        *({"symbol": symbol, "price": 1.5 + n, "event_time": text_at(4 + n)} for n, symbol in enumerate(odd_symbols)),
         {"symbol": "EDGES", "price": 100.5, "event_time": "2031-02-30T00:00:00.000Z", "timestamp": text_at(5)},
     ]
     broken = [None, "", "ping", b"\xff\xfe{", '{"symbol": "EDGES", "price": 1', "[]", "{}"]
@@ -98,14 +100,15 @@ def _tick_messages(ticks):
 def _stats_messages(chance, ticks):
     def entry(window, price):
         values = {"window": window, "avg_price": price * chance.choice([1, 1.00005, 1.01]), "std_price": price / 50}
-        odd = [None, {"window": window}, values | {"std_price": 0}, values | {"window": "2h"}, values | {"avg_price": "1"}]
-        return chance.choice([values] * 12 + odd)
+        altered = [values | change for change in ({"std_price": 0}, {"window": "2h"}, {"avg_price": "1"})]
+        return chance.choice([values] * 12 + [None, {"window": window}, *altered])
 
     messages = [(0, "{"), (0, {"symbol": "EDGES", "windows": None}), (0, {"timestamp": "soon", "windows": [{}]})]
     for symbol, time, price, _ in chance.sample(_recent(ticks), 170):
         windows = [entry(window, price) for window in chance.choices(WINDOWS, k=chance.choice([0, 2, 6, 6]))]
         earlier = chance.choice([0, 0, 0, 0.1, 10, 10.001])
-        messages.append(stats_message(symbol, round(time - earlier, 3), windows, chance.choice([10.5, 10.5, 20, 20.001])))
+        delay = chance.choice([10.5, 10.5, 20, 20.001])
+        messages.append(stats_message(symbol, round(time - earlier, 3), windows, delay))
     return messages
 
 
@@ -114,7 +117,8 @@ def _score(chance):
 
 
 def _score_messages(chance):
-    messages = [(0, None), (0, {"zscores": [{"window": "1m", "zscore_price": 5}, None]}), (0, {"symbol": "A", "zscores": 3})]
+    incomplete = [None, {"zscores": [{"window": "1m", "zscore_price": 5}, None]}, {"symbol": "A", "zscores": 3}]
+    messages = [(0, payload) for payload in incomplete]
     for symbol in ("A", "a", ""):
         for time in _times(chance, -100, [0, 1, 29, 30, 59.999, 60], 40):
             scores = [(window, _score(chance)) for window in [*WINDOWS, *chance.choices([*WINDOWS, "1M", None], k=2)]]
@@ -135,9 +139,10 @@ def _stored_scores(chance):
 def _polls(chance, ticks):
     rows = []
     for number, (symbol, time, price, _) in enumerate(_recent(ticks)):
-        written = chance.choice([repr(price)] * 12 + [price, f" {price} ", f"+{price:.15e}", "1,5", "NaN", "1e999", "0", "1d"])
+        odd_prices = [price, f" {price} ", f"+{price:.15e}", "1,5", "NaN", "1e999", "0", "1d"]
+        answer = json.dumps({"symbol": symbol, "price": chance.choice([repr(price)] * 12 + odd_prices)})
         status = chance.choice([200] * 15 + [429, None])
-        body = chance.choice([json.dumps({"symbol": symbol, "price": written})] * 30 + ['{"price":"1"}', "<html>", None])
+        body = chance.choice([answer] * 30 + ['{"price":"1"}', "<html>", None])
         latency = status and chance.randint(5, 90)
         rows += [(number, symbol.upper(), at(time), status, latency, body)] * chance.choice([1] * 9 + [2])
     return rows
@@ -145,10 +150,15 @@ def _polls(chance, ticks):
 
 def _events(chance):
     steps = [0, 0.000001, 0.0005, 200, 1799.999999, 1800, 1800.000001, 3600, 3600.000001, 21_600]
-    times = {"sparse": _times(chance, -90_000, steps, 120), "busy": _times(chance, -400, [0.000003, 0.9, 45.000017], 300)}
+    times = {
+        "sparse": _times(chance, -90_000, steps, 120),
+        "busy": _times(chance, -400, [0.000003, 0.9, 45.000017], 300),
+    }
+    values = [0.0, NAN, None, *[1.1, 2.2, 3.3, 4.4] * 5]
     rows = [
-        (chance.randint(0, 200), at(time).replace(tzinfo=None), kind, chance.choice([0.0, NAN, None, *[1.1, 2.2, 3.3, 4.4] * 5]))
+        (chance.randint(0, 200), at(time).replace(tzinfo=None), kind, chance.choice(values))
         for kind in times
         for time in times[kind]
     ]
-    return [*rows, *rows[:10], *[(1, rows[-1][1], "busy", 2.2)] * 50, (1, None, "busy", 1.0), (1, rows[0][1], None, 1.0)]
+    copies = [*rows[:10], *[(1, rows[-1][1], "busy", 2.2)] * 50]
+    return [*rows, *copies, (1, None, "busy", 1.0), (1, rows[0][1], None, 1.0)]

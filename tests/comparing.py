@@ -1,11 +1,15 @@
 """Comparing a Spark result with what a DuckDB statement gives for the same tables."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+# Prices may be tiny, so these columns get no absolute tolerance.
+_PRICE_COLUMN = re.compile(r"(?!zscore_).*_price|(avg|std)_\d.*")
+
 
 def run_sql(statement, folder):
     with duckdb.connect() as database:
@@ -26,8 +30,8 @@ def assert_same_rows(actual, expected):
             assert left.to_pylist() == right.to_pylist(), name
             continue
         assert left.is_null().equals(right.is_null()), f"{name} is null in other rows"
-        is_price = name.endswith("_price") and name != "zscore_price" or name[:4] in ("avg_", "std_") and name[4].isdigit()
-        np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), 1e-7, 0 if is_price else 1e-7, err_msg=name)
+        slack = 0 if _PRICE_COLUMN.fullmatch(name) else 1e-7
+        np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), rtol=1e-7, atol=slack, err_msg=name)
 
 
 def _normalised(table):

@@ -37,7 +37,12 @@ _COLUMNS = {
     "tick_messages": _MESSAGES,
     "moving_messages": _MESSAGES,
     "zscore_messages": _MESSAGES,
-    "zscore_rows": {"event_time": _TIME, "symbol": pa.string(), "window_name": pa.string(), "zscore_price": pa.float64()},
+    "zscore_rows": {
+        "event_time": _TIME,
+        "symbol": pa.string(),
+        "window_name": pa.string(),
+        "zscore_price": pa.float64(),
+    },
     "events": {"event_id": pa.int64(), "ts": pa.timestamp("us"), "event_type": pa.string(), "value": pa.float64()},
 }
 
@@ -46,6 +51,10 @@ def at(seconds):
     return None if seconds is None else MIDNIGHT + timedelta(seconds=seconds)
 
 
+def micros_at(seconds):
+    return round(at(seconds).timestamp() * 1e6)
+
+
 def text_at(seconds):
     return at(seconds).isoformat(timespec="milliseconds")
 
