@@ -4,6 +4,7 @@ import pytest
 
 from tests.tables import archive_rows, at, message_rows, rows_of, tick_message, write_tables
 from tickloom.cli import BATCH_JOBS, LIVE_JOBS, main
+from tickloom.plans.catalog import QUERIES
 from tickloom.session import JOB_DEFAULTS, settings
 
 
@@ -43,3 +44,9 @@ def test_a_live_job_takes_its_settings_from_options(spark, folder):
 def test_a_query_is_run_by_name(spark, folder):
     main(f"run-query --name tick_grid_conflation --tables {folder} --output {folder}/out".split())
     assert spark.read.parquet(f"{folder}/out").count() == 2
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    main(["list-queries"])
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes == {name: query.__doc__ for name, query in QUERIES.items()}

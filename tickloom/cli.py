@@ -40,6 +40,13 @@ def run_query(spark: SparkSession, name: Query, tables: str, output: str) -> Non
     write_table(name(spark, tables), output)
 
 
+def list_queries() -> None:
+    """Print the named queries with their purposes."""
+    width = max(map(len, QUERIES))
+    for name, query in QUERIES.items():
+        print(f"{name:{width}}  {inspect.getdoc(query)}")
+
+
 LIVE_JOBS = [
     live.publish_ticks,
     live.publish_moving_stats,
@@ -152,11 +159,15 @@ def build_parser() -> argparse.ArgumentParser:
             kinds = get_type_hints(target, include_extras=True)
             for setting in _settings_of(target):
                 _add_option(command, setting, kinds[setting.name])
+    commands.add_parser("list-queries", help=inspect.getdoc(list_queries)).set_defaults(job=list_queries)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    if options.job is list_queries:
+        list_queries()
+        return
 
     def call(target: Callable, first: object) -> Any:
         return target(first, **{setting.name: getattr(options, setting.name) for setting in _settings_of(target)})
