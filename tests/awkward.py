@@ -20,6 +20,7 @@ from tests.tables import (
 
 NAN, INF = float("nan"), float("inf")
 BEFORE_1970 = -62 * 365 * 86_400
+IN_MILLENNIA = 7_000 * 365 * 86_400
 
 # Steps that put ticks on, just inside and just outside the edges of windows and horizons.
 EDGE_STEPS = [0, 0, 0.000001, 0.0005, 0.1, 0.1, 1, 1, 1, 1, 10, 19.999999, 20, 20.000001, 29.9, 30, 30.000001, 60]
@@ -94,7 +95,8 @@ def _tick_messages(ticks):
         {"symbol": "EDGES", "price": 100.5, "event_time": "2031-02-30T00:00:00.000Z", "timestamp": text_at(5)},
     ]
     broken = [None, "", "ping", b"\xff\xfe{", '{"symbol": "EDGES", "price": 1', "[]", "{}"]
-    return [tick_message(*tick) for tick in _recent(ticks)] + [(7, payload) for payload in odd_fields + broken]
+    misdated = [("EDGES", IN_MILLENNIA + second, 3.0 + second, -IN_MILLENNIA) for second in range(3)]
+    return [tick_message(*tick) for tick in _recent(ticks) + misdated] + [(7, odd) for odd in odd_fields + broken]
 
 
 def _stats_messages(chance, ticks):
@@ -119,6 +121,7 @@ def _score(chance):
 def _score_messages(chance):
     incomplete = [None, {"zscores": [{"window": "1m", "zscore_price": 5}, None]}, {"symbol": "A", "zscores": 3}]
     messages = [(0, payload) for payload in incomplete]
+    messages.append(score_message("A", IN_MILLENNIA, [("1m", 4.0)], -IN_MILLENNIA))
     for symbol in ("A", "a", ""):
         for time in _times(chance, -100, [0, 1, 29, 30, 59.999, 60], 40):
             scores = [(window, _score(chance)) for window in [*WINDOWS, *chance.choices([*WINDOWS, "1M", None], k=2)]]

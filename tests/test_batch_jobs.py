@@ -131,3 +131,11 @@ def test_a_path_that_holds_other_files_is_never_replaced(spark, archive, tmp_pat
         with pytest.raises(FileExistsError, match="archive.parquet"):
             moving.backfill_stats(spark, archive, output)
     assert read_archive(spark, archive).count() == len(TWO_DAYS)
+
+
+def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
+    earlier = storage.scratch_folder(spark)
+    with storage.short_lived_scratch(spark):
+        own = storage.scratch_folder(spark)
+    later = storage.scratch_folder(spark)
+    assert [storage.exists(spark, folder) for folder in (earlier, own, later)] == [True, False, True]

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
+from tests.tables import write_tables
 from tickloom.plans.catalog import QUERIES
 from tickloom.plans.statements import sql_statements
 
@@ -62,3 +63,8 @@ def test_on_sample_tables(spark, data_dir, name):
 @pytest.mark.parametrize("name", SPLITTING_QUERIES)
 def test_with_crowded_groups_split(spark, awkward_dir, small_groups, name):
     assert_matches_sql(spark, name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", [*CORE_QUERIES, "stream_tick_dedup", "zscore_daily_increment", "zscore_store_upsert"])
+def test_on_empty_tables(spark, tmp_path, name):
+    assert_matches_sql(spark, name, write_tables(tmp_path))

@@ -42,16 +42,16 @@ def with_json_fields(
 
     strings = F.concat_ws("\n", *map(F.expr, _string_paths("get(_typed.objects, 0)", fields)))
     is_in_doubt = F.isnotnull("_typed.rejected") | strings.rlike(_MAY_BE_COERCED)
-    variants = F.try_variant_get(F.try_parse_json(wrapped), "$.objects", "variant")
-    objects = F.expr(f"if(_is_in_doubt, {_checked('_variants', ArrayType(fields))}, _typed.objects)")
+    variants = F.try_variant_get(F.try_parse_json(wrapped), "$.objects", "array<variant>")
+    checked = F.expr(_checked("_variant", fields))
 
     values = (readers.get(name, lambda value: value)(F.col(f"_object.{name}")).alias(name) for name in fields.names)
     return (
         rows.withColumn("_typed", typed)
         .withColumn("_is_in_doubt", is_in_doubt)
         .withColumn("_variants", F.when(F.col("_is_in_doubt"), variants))
-        .withColumn("_objects", objects)
-        .withColumn("_object", F.expr("if(size(_objects) = 2, get(_objects, 0), null)"))
+        .withColumn("_variant", _unwrapped("_variants"))
+        .withColumn("_object", F.when(F.col("_is_in_doubt"), checked).otherwise(_unwrapped("_typed.objects")))
         # Behind a generator, later filters test the parsed fields instead of each parsing again.
         .select(*rows.columns, F.inline(F.array(F.struct(*values, F.isnotnull("_object").alias("is_object")))))
     )
@@ -62,6 +62,10 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "true"})
 
 
+def _unwrapped(objects: str) -> Column:
+    return F.when(F.size(objects) == 2, F.get(objects, 0))
+
+
 def _string_paths(path: str, kind: DataType) -> Iterator[str]:
     if isinstance(kind, StructType):
         for field in kind:

@@ -13,6 +13,11 @@ from tickloom.durations import Ladder
 Label = TypeVar("Label", str, int)
 
 
+def schema_of(columns: Mapping[str, str]) -> str:
+    """Column names and their SQL types as a schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
 def entry_per(key: str, labels: Iterable[Label], fields: Callable[[Label], Mapping[str, Column]]) -> Column:
     """An array with one struct per label, holding the label as ``key`` and ``fields(label)``."""
 

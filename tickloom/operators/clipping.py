@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.durations import MINUTE, Micros
 from tickloom.functions.prices import SCORE_ROUNDING, steady_deviation, steady_mean
 from tickloom.functions.ranges import RangeMoments
+from tickloom.functions.reshape import schema_of
 from tickloom.functions.times import floor_time
 from tickloom.operators.groups import map_groups
 from tickloom.operators.measures import moment_arrays
@@ -69,7 +70,7 @@ def _clip_in_tasks(prices: DataFrame, limit: float) -> DataFrame:
         kept, *stats = moment_arrays(count, mean, deviation)
         yield pa.record_batch([*keys, pa.array(sizes), kept, pa.array(passes), *stats], names=list(_COLUMNS))
 
-    return map_groups(prices, _WINDOW, "price", clip, ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items()))
+    return map_groups(prices, _WINDOW, "price", clip, schema_of(_COLUMNS))
 
 
 def _clip_by_passes(prices: DataFrame, limit: float) -> DataFrame:

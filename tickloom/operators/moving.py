@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from tickloom.durations import GRID, LADDER, MINUTE, SECOND, Ladder, Micros
 from tickloom.functions.prices import squared_deviations, steady_mean
 from tickloom.functions.ranges import RangeMoments
-from tickloom.functions.reshape import row_per_window
+from tickloom.functions.reshape import row_per_window, schema_of
 from tickloom.functions.times import floor_div, floor_time, period_number, shift
 from tickloom.operators.groups import map_groups
 from tickloom.operators.measures import Extremes, Moments, moment_arrays, trailing
 from tickloom.operators.ordering import hourly_stretches, steps_where
 from tickloom.operators.slices import measure_ticks
 
-_SLICE_IN_LONGEST_WINDOWS = 4
+# A symbol's window ends are cut into slices, each of which borrows one longest window from the slice before.
+SLICE_IN_LONGEST_WINDOWS = 4
 
 # A weight of 0.5 ** age is zero in double precision once the age exceeds this many half-lives.
 _HALF_LIVES_TO_ZERO = 1_075
@@ -62,7 +63,8 @@ def find_plateaus(
     called for it, its first end and its last end.
     """
     departures = [slots + 1 + length for length in lengths] if (last > first).any() else []
-    cuts = np.sort(np.concatenate([first, *departures]))
+    changes = np.concatenate([first, *departures])
+    cuts = np.sort(changes[(changes >= first[0]) & (changes <= last[-1])])
     owner = np.searchsorted(first, cuts, side="right") - 1
     until = np.minimum(np.append(cuts[1:] - 1, last[-1]), last[owner])
     is_plateau = (owner >= 0) & (cuts <= until)
@@ -86,7 +88,7 @@ def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -
     """Per ``symbol`` and ``window_end``: ``count_<w>``, ``avg_<w>`` and ``std_<w>`` over ``[end - w, end)``."""
     lengths = ladder.in_slots(grid)
     first_lead, last_lead = ends.leads(lengths)
-    width = _SLICE_IN_LONGEST_WINDOWS * lengths[-1]
+    width = SLICE_IN_LONGEST_WINDOWS * lengths[-1]
     columns = {"symbol": "string", **plateau_columns(ladder)}
 
     def evaluate(panes: pa.RecordBatch, group_no: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -110,7 +112,7 @@ def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -
     )
     # Few panes can make many ends, so the partitions must not be merged by the size of their input.
     partitions = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    schema = schema_of(columns)
     plateaus = with_window_ends(map_groups(panes, ["symbol", "slice"], "slot", evaluate, schema, partitions), grid)
     return plateaus.withColumn("end", F.explode("window_ends")).select(
         "symbol", F.timestamp_micros("end").alias("window_end"), *plateaus.drop("symbol", "window_ends").columns

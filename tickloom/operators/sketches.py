@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, HOUR, MINUTE, Ladder, Micros
 from tickloom.functions.prices import is_finite
 from tickloom.functions.reshape import row_per, row_per_window
-from tickloom.functions.times import floor_time, period_number, seconds_between
+from tickloom.functions.times import floor_div, floor_time, period_number, seconds_between
 
 MEDIAN_LADDER = Ladder.parse("5m,1h")
 
@@ -18,6 +18,7 @@ MEDIAN_LADDER = Ladder.parse("5m,1h")
 _HLL_LOG_REGISTERS = 14
 # A KLL sketch of this size misses a rank by more than 0.35% once in a hundred times.
 _KLL_SIZE = 800
+_SLICE_IN_LONGEST_WINDOWS = 12
 
 
 def _quantiles(
@@ -72,23 +73,35 @@ def coverage_by(hourly: DataFrame, period: Micros) -> DataFrame:
 
 
 def moving_quartiles(ticks: DataFrame, ladder: Ladder = MEDIAN_LADDER, slide: Micros = MINUTE) -> DataFrame:
-    """Price quartiles of sliding windows, from one KLL sketch per symbol and slide."""
-    ladder.require_multiples_of(slide)
-    pane = F.col("pane")
-    quartiles = F.kll_sketch_get_quantile_double("sketch", F.lit([0.25, 0.5, 0.75]))
+    """Price quartiles of sliding windows, from one KLL sketch per symbol and slide.
+
+    The sketches are merged in window frames, so none is shuffled once for each window that holds it.
+    """
+    lengths = dict(zip(ladder.names, ladder.in_slots(slide)))
+    pane, width = F.col("pane"), _SLICE_IN_LONGEST_WINDOWS * max(lengths.values())
+    last_reached = pane + max(lengths.values()) - 1
+    in_slice = Window.partitionBy("symbol", "slice")
+    # A pane also brings in the empty slots after it, since windows end there too.
+    slots = F.sequence(pane, F.least(F.lead(pane).over(in_slice.orderBy(pane)) - 1, last_reached))
+    merged = F.kll_merge_agg_double(F.when(F.col("slot") == pane, F.col("sketch")), _KLL_SIZE)
+    frames = {name: in_slice.orderBy("slot").rangeBetween(1 - length, 0) for name, length in lengths.items()}
     return (
         ticks.groupBy("symbol", period_number("event_time", slide).alias("pane"))
         .agg(F.kll_sketch_agg_double("price", _KLL_SIZE).alias("sketch"))
-        .select("*", row_per_window(ladder, lambda name: {"last_end": pane + ladder.lengths[name] // slide}))
-        .withColumn("end", F.explode(F.sequence(pane + 1, "last_end")))
-        .groupBy("symbol", "window_name", F.timestamp_micros(F.col("end") * slide).alias("window_end"))
-        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
-        .withColumn("quartiles", quartiles)
+        .withColumn("slice", F.explode(F.sequence(floor_div(pane, width), floor_div(last_reached, width))))
+        .withColumn("slots", slots)
+        .withColumn("slot", F.explode("slots"))
+        .withColumns({f"merged_{name}": merged.over(frame) for name, frame in frames.items()})
+        .where(floor_div(F.col("slot"), width) == F.col("slice"))
+        .select("symbol", "slot", row_per_window(ladder, lambda name: {"sketch": F.col(f"merged_{name}")}))
+        .withColumn("tick_count", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("tick_count") > 0)
+        .withColumn("quartiles", F.kll_sketch_get_quantile_double("sketch", F.lit([0.25, 0.5, 0.75])))
         .select(
             "symbol",
             "window_name",
-            "window_end",
-            F.kll_sketch_get_n_double("sketch").alias("tick_count"),
+            F.timestamp_micros((F.col("slot") + 1) * slide).alias("window_end"),
+            "tick_count",
             *(F.col("quartiles")[position].alias(f"p{percent}_price") for position, percent in enumerate((25, 50, 75))),
         )
     )

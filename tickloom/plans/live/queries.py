@@ -69,8 +69,7 @@ def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay_into_waits(spark: SparkSession, job: Callable[..., list[Stage]], ticks: FolderTopic) -> DataFrame:
-    scratch = scratch_folder(spark)
-    higher, lower = FolderTopic(f"{scratch}/higher"), FolderTopic(f"{scratch}/lower")
+    higher, lower = FolderTopic(scratch_folder(spark)), FolderTopic(scratch_folder(spark))
     replay(spark, partial(job, higher=higher, lower=lower), ticks)
     lower_waits = _written_to(lower, spark, messages.LOWER_WAIT).select("message_id", "lower_window")
     waits = _written_to(higher, spark, messages.HIGHER_WAIT).join(lower_waits, "message_id")
@@ -89,8 +88,11 @@ def stream_next_move_eager(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The timely ticks of the topic without the repeats that retries cause."""
-    job = partial(jobs.land_distinct_ticks, late_table=f"{scratch_folder(spark)}/late")
-    return _replay_into_table(spark, job, Tables(spark, folder).tick_topic)
+    scratch = scratch_folder(spark)
+    job = partial(jobs.land_distinct_ticks, table=f"{scratch}/timely", late_table=f"{scratch}/late")
+    replay(spark, job, Tables(spark, folder).tick_topic)
+    schema = "symbol string, event_time timestamp_ltz, price double, event_date date"
+    return spark.read.schema(schema).parquet(f"{scratch}/timely")
 
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:

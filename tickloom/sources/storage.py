@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _ROW_GROUP_BYTES = 128 * 2**20
 # What Spark puts in a table's folder: markers, data files and partitions.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
 
+_short_lived_folders: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,9 +77,25 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _short_lived_folders.get([]).append(path)
     return path
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a ``with`` block makes when it ends, as a job that never ends must."""
+    folders: list[str] = []
+    outer_block = _short_lived_folders.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer_block)
+        for folder in folders:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Stateful passes over each symbol's records in event-time order, although they arrive out of order."""
+"""Stateful passes over each series in event-time order, although its records arrive out of order."""
 
 from __future__ import annotations
 
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickloom.durations import MILLISECOND
+from tickloom.durations import DAY, MILLISECOND
+from tickloom.functions.reshape import schema_of
 
 _SQL_TYPES = {"i": "bigint", "f": "double"}
+# Spark hands the watermarked column to pandas, whose timestamps end in 2262. A message may be dated later.
+_LAST_PANDAS_TIME = 100_000 * DAY
 
 
 class Step(NamedTuple):
@@ -27,37 +30,38 @@ class Step(NamedTuple):
 
 
 class Fold(ABC):
-    """Sees each symbol's records once they are settled, oldest first, and keeps a memory between batches.
+    """Sees each series' records once they are settled, oldest first, and keeps a memory between batches.
 
     Records and memory are numpy records of 64-bit numbers, kept as bytes in Spark's state store.
     Times are microseconds, and a record's field ``due`` is the time at which it settles.
+    ``keys`` and ``output`` give columns with their SQL types.
     """
 
+    keys: Mapping[str, str] = {"symbol": "string"}
     record: np.dtype
     memory: np.dtype
     output: Mapping[str, str]
 
     @abstractmethod
     def condense(self, rows: pa.Table) -> pa.Table:
-        """Reduce some rows to symbols and records before the shuffle, so that a busy symbol stays small."""
+        """Reduce some rows to keys and records before the shuffle, so that a busy series stays small."""
 
     @abstractmethod
     def advance(self, settled: np.ndarray, memory: np.ndarray, since: int, until: int) -> Step:
-        """Take in the records that settled in ``(since, until]``. An empty memory forgets the symbol."""
+        """Take in the records that settled in ``(since, until]``. An empty memory forgets the series."""
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Run the fold on clocked rows that have a ``symbol`` and whatever ``condense`` needs."""
-        record = ", ".join(f"{name} {_SQL_TYPES[self.record[name].kind]}" for name in self.record.names)
-        output = ", ".join(f"{name} {kind}" for name, kind in self.output.items())
+        """Run the fold on clocked rows that have the key columns and whatever ``condense`` needs."""
+        record = {name: _SQL_TYPES[self.record[name].kind] for name in self.record.names}
         return (
             rows.drop("received_at")
-            .mapInArrow(self._condense_batches, f"symbol string, {record}")
-            .withColumn("due_time", F.timestamp_micros("due"))
+            .mapInArrow(self._condense_batches, schema_of({**self.keys, **record}))
+            .withColumn("due_time", F.timestamp_micros(F.least("due", F.lit(_LAST_PANDAS_TIME))))
             .withMetadata("due_time", rows.schema["received_at"].metadata)
-            .groupBy("symbol")
+            .groupBy(*self.keys)
             .applyInPandasWithState(
                 self._update,
-                outputStructType=f"symbol string, {output}",
+                outputStructType=schema_of({**self.keys, **self.output}),
                 stateStructType="since bigint, waiting binary, memory binary",
                 outputMode="append",
                 timeoutConf=GroupStateTimeout.EventTimeTimeout,
@@ -66,7 +70,7 @@ class Fold(ABC):
 
     def _condense_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from self.condense(pa.table(batch)).select(["symbol", *self.record.names]).to_batches()
+            yield from self.condense(pa.table(batch)).select([*self.keys, *self.record.names]).to_batches()
 
     def _update(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         since, waiting, memory = state.getOption or (0, b"", b"")
@@ -80,7 +84,7 @@ class Fold(ABC):
         step = self.advance(settled, np.frombuffer(memory, self.memory), since, until)
         for columns in step.output:
             if any(map(len, columns.values())):
-                yield pd.DataFrame({"symbol": key[0], **columns})
+                yield pd.DataFrame({**dict(zip(self.keys, key)), **columns})
 
         if not len(waiting) and not len(step.memory):
             state.remove()

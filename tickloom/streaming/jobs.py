@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,7 +25,7 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.moving import Ends
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
-from tickloom.sources.storage import cached, make_folder, update_table
+from tickloom.sources.storage import cached, make_folder, short_lived_scratch, update_table
 from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
@@ -55,6 +57,16 @@ def _table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def _batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Like ``foreachBatch``, for code that reads its batch more than once or uses scratch space."""
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(batch.sparkSession), cached(batch):
+            handle(batch, batch_id)
+
+    return rows.writeStream.foreachBatch(handle_batch)
+
+
 def _publish_waits(waits: DataFrame, higher: Topic, lower: Topic, delay: Micros, batch_id: int) -> None:
     with cached(waits):
         higher.publish_batch(messages.encode_waits(waits, "higher_window", delay), batch_id)
@@ -140,12 +152,11 @@ def publish_next_moves(
     """Publish how long each tick waits for a higher and for a lower price, once its horizon is settled."""
 
     def publish(released: DataFrame, number: int) -> None:
-        with cached(released):
-            if (waits := answer_released(released, horizon)) is not None:
-                _publish_waits(waits, higher, lower, horizon + allowance, number)
+        if (waits := answer_released(released, horizon)) is not None:
+            _publish_waits(waits, higher, lower, horizon + allowance, number)
 
     ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance)).where(~is_late(allowance))
-    return [Stage(run, hold_until_answerable(ticks, horizon).writeStream.foreachBatch(publish))]
+    return [Stage(run, _batch_sink(hold_until_answerable(ticks, horizon), publish))]
 
 
 def publish_moves_at_once(
@@ -162,12 +173,11 @@ def publish_moves_at_once(
     """
 
     def publish(released: DataFrame, number: int) -> None:
-        with cached(released):
-            waits = answer_at_once(released, number, f"{run.checkpoint}/buffers", horizon, batch_length)
-            _publish_waits(waits, higher, lower, batch_length, number)
+        waits = answer_at_once(released, number, f"{run.checkpoint}/buffers", horizon, batch_length)
+        _publish_waits(waits, higher, lower, batch_length, number)
 
     ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance=0))
-    return [Stage(run, hold_until_batch_ends(ticks, batch_length).writeStream.foreachBatch(publish))]
+    return [Stage(run, _batch_sink(hold_until_batch_ends(ticks, batch_length), publish))]
 
 
 def land_ticks(run: Run, source: Topic, table: str) -> list[Stage]:
@@ -197,11 +207,10 @@ def track_latest_prices(run: Run, source: Topic, table: str) -> list[Stage]:
         def with_changes(stored: DataFrame) -> DataFrame:
             return stored.join(changed, "symbol", "left_anti").unionByName(changed)
 
-        with cached(changed):
-            update_table(changed.sparkSession, table, changed.schema, with_changes)
+        update_table(changed.sparkSession, table, changed.schema, with_changes)
 
     prices = latest_prices(messages.decode_ticks(run.read(source)))
-    return [Stage(run, prices.writeStream.outputMode("update").foreachBatch(upsert))]
+    return [Stage(run, _batch_sink(prices, upsert).outputMode("update"))]
 
 
 def record_bars(

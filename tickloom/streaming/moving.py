@@ -1,4 +1,8 @@
-"""Live moving statistics. A symbol's state is one pane per filled slot of its longest window."""
+"""Live moving statistics.
+
+The state is one pane per filled slot of the longest window, whatever the tick rate. It is kept by
+symbol and slice of time, so a long backlog of one symbol is spread over many bounded groups.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,15 @@ from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, LADDER, Ladder, Micros
 from tickloom.functions.ranges import RangeMoments
-from tickloom.functions.times import period_number
-from tickloom.operators.moving import Ends, find_plateaus, moments_at, plateau_columns, with_window_ends
+from tickloom.functions.times import floor_div, period_number
+from tickloom.operators.moving import (
+    SLICE_IN_LONGEST_WINDOWS,
+    Ends,
+    find_plateaus,
+    moments_at,
+    plateau_columns,
+    with_window_ends,
+)
 from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
 
 
@@ -23,13 +34,34 @@ def live_plateaus(
     Every end whose shortest window holds a tick appears once, when it is settled. See
     :mod:`tickloom.operators.moving`.
     """
-    slot_end = (period_number("event_time", grid) + 1) * grid
-    due = ticks.select("symbol", slot_end.alias("due"), "price", "received_at")
-    plateaus = _MovingWindows(ladder, grid, ends).apply(due)
-    return with_window_ends(plateaus.where(F.col(f"count_{ladder.names[0]}") > 0), grid)
+    width = SLICE_IN_LONGEST_WINDOWS * ladder.longest
+    slot_start, slice_start = period_number("event_time", grid) * grid, F.col("slice") * width
+    slices = F.explode(F.sequence(floor_div(slot_start, width), floor_div(slot_start + ladder.longest, width)))
+    due = ticks.select("symbol", slices.alias("slice"), (slot_start + grid).alias("due"), "price", "received_at")
+    plateaus = (
+        _MovingWindows(ladder, grid, ends)
+        .apply(due)
+        .withColumn("first_end", F.greatest("first_end", slice_start))
+        .withColumn("last_end", F.least("last_end", slice_start + width - grid))
+        .where((F.col("first_end") <= F.col("last_end")) & (F.col(f"count_{ladder.names[0]}") > 0))
+    )
+    return with_window_ends(plateaus.drop("slice"), grid)
+
+
+def _merged(panes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One pane for each run of panes that begins at one of ``starts``, due with the run's first."""
+    run_no = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(panes)))
+    runs = panes[starts]
+    runs["count"] = np.add.reduceat(panes["count"], starts)
+    share = panes["count"] / runs["count"][run_no]
+    runs["mean"] += np.add.reduceat(share * (panes["mean"] - runs["mean"][run_no]), starts)
+    spread = panes["variance"] + (panes["mean"] - runs["mean"][run_no]) ** 2
+    runs["variance"] = np.add.reduceat(share * spread, starts)
+    return runs
 
 
 class _MovingWindows(Fold):
+    keys = {"symbol": "string", "slice": "bigint"}
     record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("variance", "<f8")])
 
     def __init__(self, ladder: Ladder, grid: Micros, ends: Ends) -> None:
@@ -41,7 +73,7 @@ class _MovingWindows(Fold):
 
     def condense(self, rows: pa.Table) -> pa.Table:
         functions = ("count", "mean", "variance", "min", "max")
-        panes = aggregate(rows, ["symbol", "due"], **{name: ("price", name) for name in functions})
+        panes = aggregate(rows, [*self.keys, "due"], **{name: ("price", name) for name in functions})
         is_flat = pc.equal(panes["min"], panes["max"])
         return (
             panes.drop_columns(["mean", "variance"])
@@ -50,7 +82,7 @@ class _MovingWindows(Fold):
         )
 
     def advance(self, settled: np.ndarray, memory: np.ndarray, since: int, until: int) -> Step:
-        panes = np.concatenate([memory, self._one_per_slot(settled)])
+        panes = np.concatenate([memory, _merged(settled, first_of_each_time(settled))])
         if not len(panes):
             return Step([], panes)
         newest = panes["due"][-1]
@@ -61,17 +93,6 @@ class _MovingWindows(Fold):
             until + 1 if has_ends_to_come else newest + self._longest,
         )
 
-    def _one_per_slot(self, parts: np.ndarray) -> np.ndarray:
-        starts = first_of_each_time(parts)
-        pane_no = np.searchsorted(parts["due"][starts], parts["due"])
-        panes = parts[starts]
-        panes["count"] = np.add.reduceat(parts["count"], starts)
-        share = parts["count"] / panes["count"][pane_no]
-        panes["mean"] += np.add.reduceat(share * (parts["mean"] - panes["mean"][pane_no]), starts)
-        spread = parts["variance"] + (parts["mean"] - panes["mean"][pane_no]) ** 2
-        panes["variance"] = np.add.reduceat(share * spread, starts)
-        return panes
-
     def _plateaus_between(self, panes: np.ndarray, since: int, until: int) -> dict[str, np.ndarray]:
         slots = panes["due"] // self._grid - 1
         # An end is settled together with the last slot that could call for it.
@@ -81,6 +102,14 @@ class _MovingWindows(Fold):
             np.minimum(slots + self._last_lead, until // self._grid - 1 + self._first_lead),
             self._lengths,
         )
-        moments = RangeMoments(panes["count"], panes["mean"], panes["variance"] * panes["count"])
-        values = (array.to_numpy(zero_copy_only=False) for array in moments_at(first, slots, moments, self._lengths))
+        # The few new ends of a batch have few window edges, and the panes between two edges count as one.
+        is_edge = np.zeros(len(panes) + 1, dtype=bool)
+        is_edge[0] = True
+        for length in (0, *self._lengths):
+            is_edge[np.searchsorted(slots, first - length)] = True
+        starts = np.flatnonzero(is_edge[:-1])
+        runs = _merged(panes, starts)
+        moments = RangeMoments(runs["count"], runs["mean"], runs["variance"] * runs["count"])
+        arrays = moments_at(first, slots[starts], moments, self._lengths)
+        values = (array.to_numpy(zero_copy_only=False) for array in arrays)
         return dict(zip(self.output, [first * self._grid, last * self._grid, *values]))
