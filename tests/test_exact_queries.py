@@ -68,3 +68,8 @@ def test_with_crowded_groups_split(spark, awkward_dir, small_groups, name):
 @pytest.mark.parametrize("name", [*CORE_QUERIES, "stream_tick_dedup", "zscore_daily_increment", "zscore_store_upsert"])
 def test_on_empty_tables(spark, tmp_path, name):
     assert_matches_sql(spark, name, write_tables(tmp_path))
+
+
+def test_with_more_crowded_groups_than_can_be_broadcast(spark, awkward_dir, small_groups, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.skew._MAX_BROADCAST_GROUPS", 1)
+    assert_matches_sql(spark, "zscore_backfill", awkward_dir)

@@ -104,6 +104,13 @@ def test_a_window_end_is_published_once_its_allowance_has_passed(spark, run, sen
     assert published() == [(at(0.1), 2.0), (at(0.2), 3.0)]
 
 
+def test_progress_reports_count_the_late_messages(run, sender, tmp_path):
+    sender.send(*(tick_message("A", 0, 1.0, delay) for delay in (1, 10, 11)))
+    query = jobs.record_bars(run, sender.topic, str(tmp_path / "bars"))[0].start()
+    query.awaitTermination()
+    assert query.recentProgress[0].observedMetrics["ticks"].asDict() == {"decoded": 3, "late": 1}
+
+
 @pytest.mark.parametrize("job", ["statistics", "scores", "waits", "repeats"])
 def test_state_does_not_grow_with_the_length_of_the_feed(run, sender, tmp_path, job):
     publisher, ticks = Sender(tmp_path / "published"), sender.topic

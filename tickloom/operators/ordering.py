@@ -21,6 +21,8 @@ STRETCH = "_stretch"
 
 # Stretches are hashed to tasks, which evens out only if each task gets several.
 _PIECES_PER_TASK = 8
+# The borders of all stretches may meet in one task. Beyond this many, stretches grow instead.
+_MOST_PIECES = 500_000
 # Values are banded by magnitude, this many bands to each doubling.
 _BANDS_PER_DOUBLING = 32
 
@@ -39,7 +41,8 @@ def bounded_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     minutes = rows.withColumn(STRETCH, period_number(order[0], MINUTE))
     if not Crowds.find(minutes, [*keys, STRETCH]):
         return minutes
-    piece = floor_div(F.monotonically_increasing_id(), math.ceil(max_group_rows(rows.sparkSession) / _PIECES_PER_TASK))
+    size = max(max_group_rows(rows.sparkSession) / _PIECES_PER_TASK, rows.count() / _MOST_PIECES)
+    piece = floor_div(F.monotonically_increasing_id(), math.ceil(size))
     return materialize(rows.orderBy(*keys, *order).withColumn(STRETCH, piece))
 
 

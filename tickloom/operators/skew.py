@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.sources.storage import materialize
+
 MAX_GROUP_ROWS_SETTING = "spark.tickloom.maxGroupRows"
 PARTS = "_parts"
 SALT = "_salt"
@@ -47,7 +49,7 @@ class Crowds:
         if found.num_rows == 0:
             return None
         if found.num_rows > _MAX_BROADCAST_GROUPS:
-            return cls(keys, parts)
+            return cls(keys, materialize(parts))
         return cls(keys, F.broadcast(spark.createDataFrame(found)))
 
     def tag(self, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom.session import settings
@@ -39,6 +40,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies on a disk or a network mount, as opposed to HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -107,6 +114,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def parquet_options(rows: DataFrame) -> dict[str, str]:
+    """Writer options that suit the columns of ``rows``.
+
+    Quoted prices repeat, but computed numbers and payloads hardly do, and trying a dictionary on them
+    nearly doubles the work. Zstandard stores payloads in half of Snappy's space, and as fast.
+    """
+    kinds = dict(rows.drop("price").dtypes)
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in kinds if kinds[name] in ("double", "binary")}
+    if "payload" in kinds:
+        options |= {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+    return options
+
+
 def write_table(
     rows: DataFrame,
     path: str,
@@ -123,7 +143,8 @@ def write_table(
     """
     spark = rows.sparkSession
     _require_replaceable(spark, path)
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+    overwrite_mode = "dynamic" if keep_other_partitions else "static"
+    writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **parquet_options(rows))
     write_settings = dict(PARQUET_SETTINGS)
     if open_files:
         writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES // open_files)
@@ -134,6 +155,12 @@ def write_table(
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
+    """Append a stream to a table, exactly once. The folder exists at once, so that readers can start."""
+    make_folder(rows.sparkSession, path)
+    return rows.writeStream.format("parquet").options(path=path, **parquet_options(rows))
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):

@@ -25,6 +25,16 @@ def read_ticks(spark: SparkSession, path: str) -> DataFrame:
     return read_archive(spark, path).where(is_valid_tick()).drop("received_at")
 
 
+def as_ticks(series: DataFrame, key: str, value: str, time: str) -> DataFrame:
+    """Any keyed numeric series in the shape of valid ticks. Its other columns are kept."""
+    return series.select(
+        *series.drop(key, value, time).columns,
+        F.col(key).cast("string").alias("symbol"),
+        F.col(value).cast("double").alias("price"),
+        F.col(time).alias("event_time"),
+    ).where(is_valid_tick())
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORE_SCHEMA).parquet(path)
 
@@ -55,11 +65,5 @@ class Tables:
         return decode_stats(self.stats_topic.read(self._spark))
 
     def events_as_ticks(self) -> DataFrame:
-        """A general keyed series in the shape of valid ticks: the event type is the symbol."""
         events = self._spark.read.schema(EVENT_SCHEMA).parquet(f"{self._folder}/events.parquet")
-        return events.select(
-            "event_id",
-            F.col("event_type").alias("symbol"),
-            F.col("value").alias("price"),
-            F.col("ts").alias("event_time"),
-        ).where(is_valid_tick())
+        return as_ticks(events, key="event_type", value="value", time="ts")

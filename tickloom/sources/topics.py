@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.sources.storage import exists, is_file, make_folder, read_note, write_note, write_table
+from tickloom.sources.storage import exists, is_file, read_note, table_sink, write_note, write_table
 
 MESSAGE_SCHEMA = "message_id bigint, partition_no int, message_key string, payload binary, received_at timestamp_ltz"
 
@@ -145,8 +145,7 @@ class FolderTopic(FolderFeed, Topic):
             write_table(messages, folder)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
-        make_folder(messages.sparkSession, self.path)
-        return messages.writeStream.format("parquet").option("path", self.path)
+        return table_sink(messages, self.path)
 
 
 class KafkaTopic(Topic):

@@ -25,7 +25,7 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.moving import Ends
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
-from tickloom.sources.storage import cached, make_folder, short_lived_scratch, update_table
+from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table
 from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
@@ -36,25 +36,24 @@ from tickloom.streaming.scores import live_scores, unmatched_ticks
 from tickloom.streaming.ticks import finished_bars, finished_sessions, latest_prices, without_repeats
 
 
-def _timely(decoded: DataFrame, allowance: Micros) -> DataFrame:
-    return decoded.where(F.isnotnull("symbol") & ~is_late(allowance))
+def _timely(decoded: DataFrame, kind: str, allowance: Micros) -> DataFrame:
+    """Drop late messages. Each batch's progress report counts them, under the name ``kind``."""
+    counts = F.count("*").alias("decoded"), F.count(F.when(is_late(allowance), True)).alias("late")
+    return decoded.observe(kind, *counts).where(~is_late(allowance))
 
 
 def _timely_ticks(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
-    return _timely(messages.decode_ticks(run.read_clocked(topic, allowance)), allowance)
+    return _timely(messages.decode_ticks(run.read_clocked(topic, allowance)), "ticks", allowance)
 
 
 def _timely_stats(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
-    return _timely(messages.decode_stats(run.read_clocked(topic, allowance)), allowance)
+    stats = messages.decode_stats(run.read_clocked(topic, allowance))
+    return _timely(stats.where(F.isnotnull("symbol")), "stats", allowance)
 
 
 def _timely_scores(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
-    return _timely(messages.decode_scores(run.read_clocked(topic, allowance)), allowance)
-
-
-def _table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
-    make_folder(rows.sparkSession, path)
-    return rows.writeStream.format("parquet").option("path", path)
+    scores = messages.decode_scores(run.read_clocked(topic, allowance))
+    return _timely(scores.where(F.isnotnull("symbol")), "scores", allowance)
 
 
 def _batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -155,7 +154,7 @@ def publish_next_moves(
         if (waits := answer_released(released, horizon)) is not None:
             _publish_waits(waits, higher, lower, horizon + allowance, number)
 
-    ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance)).where(~is_late(allowance))
+    ticks = _timely(messages.decode_ticks_leniently(run.read_clocked(source, allowance)), "ticks", allowance)
     return [Stage(run, _batch_sink(hold_until_answerable(ticks, horizon), publish))]
 
 
@@ -183,7 +182,7 @@ def publish_moves_at_once(
 def land_ticks(run: Run, source: Topic, table: str) -> list[Stage]:
     """Append every valid tick to a typed table, late and repeated ones too."""
     ticks = messages.decode_ticks(run.read(source)).select("message_id", "symbol", "price", "event_time")
-    return [Stage(run, _table_sink(ticks, table))]
+    return [Stage(run, table_sink(ticks, table))]
 
 
 def land_distinct_ticks(
@@ -195,8 +194,8 @@ def land_distinct_ticks(
     by_date = timely.withColumn("event_date", utc_date("event_time"))
     late = messages.decode_ticks(late_run.read(source)).where(is_late(allowance))
     return [
-        Stage(timely_run, _table_sink(by_date, table).partitionBy("event_date")),
-        Stage(late_run, _table_sink(late, late_table)),
+        Stage(timely_run, table_sink(by_date, table).partitionBy("event_date")),
+        Stage(late_run, table_sink(late, late_table)),
     ]
 
 
@@ -217,14 +216,14 @@ def record_bars(
     run: Run, source: Topic, table: str, length: Micros = MINUTE, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
     """Append each finished price bar to a table."""
-    return [Stage(run, _table_sink(finished_bars(_timely_ticks(run, source, allowance), length), table))]
+    return [Stage(run, table_sink(finished_bars(_timely_ticks(run, source, allowance), length), table))]
 
 
 def record_sessions(
     run: Run, source: Topic, table: str, max_gap: Micros = LADDER.shortest, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
     """Append each stretch of unbroken quoting to a table, once its symbol has fallen silent."""
-    return [Stage(run, _table_sink(finished_sessions(_timely_ticks(run, source, allowance), max_gap), table))]
+    return [Stage(run, table_sink(finished_sessions(_timely_ticks(run, source, allowance), max_gap), table))]
 
 
 def record_unmatched_ticks(
@@ -237,7 +236,7 @@ def record_unmatched_ticks(
 ) -> list[Stage]:
     """Append to a table the ticks that get no score because their statistics didn't arrive in time."""
     unmatched = unmatched_ticks(_timely_ticks(run, ticks, tick_allowance), _timely_stats(run, stats, stats_allowance))
-    return [Stage(run, _table_sink(unmatched, table))]
+    return [Stage(run, table_sink(unmatched, table))]
 
 
 def record_alerts(
@@ -251,7 +250,7 @@ def record_alerts(
 ) -> list[Stage]:
     """Append an alert for each extreme score, at most one per symbol and window in any pause."""
     entries = messages.flatten_entries(_timely_scores(run, source, allowance), "zscores")
-    return [Stage(run, _table_sink(paced_alerts(entries, ladder, threshold, pause), table))]
+    return [Stage(run, table_sink(paced_alerts(entries, ladder, threshold, pause), table))]
 
 
 def record_anomalies(
@@ -264,4 +263,4 @@ def record_anomalies(
 ) -> list[Stage]:
     """Keep learning each symbol's usual pattern of scores, and append a verdict on every instant."""
     verdicts = pattern_anomalies(_timely_scores(run, source, allowance), ladder, false_alarm_rate)
-    return [Stage(run, _table_sink(verdicts, table))]
+    return [Stage(run, table_sink(verdicts, table))]

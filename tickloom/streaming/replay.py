@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant
 from tickloom.session import settings
-from tickloom.sources.storage import scratch_folder, stored_bytes
+from tickloom.sources.storage import is_mounted, scratch_folder, stored_bytes
 from tickloom.sources.topics import FolderFeed, Start
 from tickloom.streaming.running import Run, Stage, Until, execute
 
 WAVE_BYTES_SETTING = "spark.tickloom.replayWaveBytes"
 
 _DEFAULT_WAVE_BYTES_PER_CORE = 8 * 2**20
+_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def replay(
@@ -40,8 +41,7 @@ def replay(
     cuts = even_cuts(spark, recordings, growth) if cuts is None else cuts
     folder = scratch_folder(spark)
     last_run = Run(spark, f"{folder}/checkpoint", Until.DRAINED, start=start)
-    # Every state partition costs files in every batch, and more than one per core gains nothing.
-    with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+    with settings(spark, _cheap_checkpoints(spark, folder)):
         if not cuts:
             execute(job(last_run, *recordings))
             return
@@ -52,6 +52,20 @@ def replay(
             execute(job(last_run if end is None else replace(last_run, until=Until.CAUGHT_UP), *feeds))
 
 
+def _cheap_checkpoints(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Settings for a checkpoint that lasts only as long as its replay."""
+    values = {
+        # Every state partition costs files in every batch, and more than one per core gains nothing.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # File systems verify what they store; Spark's own checksums would double the number of files.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+    if is_mounted(spark, folder):
+        # There a plain rename is atomic, while Spark's default starts several processes for each.
+        values["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
+    return values
+
+
 def _arrivals(spark: SparkSession, recording: FolderFeed, begin: int | None, end: int | None) -> DataFrame:
     records, arrival = recording.read(spark), F.col(recording.arrival_column)
     if begin is not None:
