@@ -20,9 +20,17 @@ def open_session(app_name: str) -> SparkSession:
     """Return the session for a command-line job. Master and sizing come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
     prefer(spark, JOB_DEFAULTS)
+    if is_local(spark):
+        # Spark's 200 partitions would have one machine commit up to 1,000 state stores in every batch.
+        prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def prefer(spark: SparkSession, values: Mapping[str, str]) -> None:
     """Apply SQL settings for good, except those that the cluster or the caller has chosen."""
     for key, value in values.items():
