@@ -88,7 +88,7 @@ class _BlockSearch:
     def _find_blocks(self, questions: DataFrame, blocks_ahead: int) -> DataFrame:
         """One row per question and ``_side`` that has a crossing, timed just before that block."""
         block_no = period_number("event_time", self._block).alias(self._block_no)
-        extremes = extreme_prices(self._quotes, [*self._series, block_no])
+        extremes = materialize(extreme_prices(self._quotes, [*self._series, block_no]))
         found = Slices(
             questions.withColumn("_asks", F.lit(True)).unionByName(extremes.withColumn("_asks", F.lit(False))),
             [Crossing([Span.after("blocks", blocks_ahead)], self._barriers)],
