@@ -10,16 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import prefer
-
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]
 
 _KEY_HASH = "_key_hash"
 
-# Batches of narrow rows are bounded well enough by their row limit. Under any other byte limit
-# Spark weighs the batch after every row, which takes four times as long as sending the rows.
-_UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
-
 
 def map_groups(
     rows: DataFrame,
@@ -39,7 +33,6 @@ def map_groups(
     Groups whose hashes collide are told apart in the batch.
     """
     keys = list(keys)
-    prefer(rows.sparkSession, _UNWEIGHED_BATCHES)
 
     def map_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_groups(batches):
