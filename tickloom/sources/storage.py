@@ -35,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, as readers other than Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
@@ -152,7 +158,8 @@ def write_table(
         write_settings["spark.sql.maxConcurrentOutputFileWriters"] = str(open_files + 1)
     with settings(spark, write_settings):
         writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.select(rows.columns) if partition_by else table
 
 
 def table_sink(rows: DataFrame, path: str) -> DataStreamWriter:
@@ -175,6 +182,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and free the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with short_lived_scratch(spark):
+        return write_table(compute(), f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a ``with`` block writes them to several places."""
