@@ -28,7 +28,7 @@ from tickloom.llm.sparse_logistic import SparseColumn, fit_logistic, sigmoid
 from tickloom.llm.words import ASCII_NON_ALPHANUMERIC, Words
 from tickloom.sources.storage import materialize, short_lived_scratch
 
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 20_000
 TERMS_PER_MODEL = 2_048
 
 _STEM_BYTES = (4, 6)
