@@ -18,6 +18,8 @@ from tickloom.session import is_local, settings
 
 # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Otherwise the shuffle files behind a stored result stay until the next garbage collection happens to find them.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROW_GROUP_BYTES = 128 * 2**20
 # What Spark puts in a table's folder: markers, data files and partitions.
 _TABLE_ENTRY = re.compile(r"[_.]|part-|\w+=")
@@ -179,7 +181,8 @@ def _require_replaceable(spark: SparkSession, path: str) -> None:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor can't undo it."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    with settings(rows.sparkSession, _SHORT_LIVED_SHUFFLES):
+        return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
