@@ -12,6 +12,10 @@ from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import jobs as live
 from tickloom.streaming.running import Run, Until, execute
 
+# Endings that try to close a wrapper around the text, and beginnings that repeat a name.
+FORGED_ENDINGS = [",null]}", ",1]} garbage", ',null],"x":[1', ",{}]}", '],"objects":[{}']
+REPEATED_NAMES = ['{"x": 1, "x": {"y": 1, "y": 2}, ', '{"symbol": 7, "price": "none", "windows": 1, "zscores": {}, ']
+
 
 def tick_text(symbol='"A"', price="1.5", time='"2031-03-09T00:00:01.000Z"'):
     return f'{{"symbol": {symbol}, "price": {price}, "event_time": {time}}}'
@@ -21,6 +25,7 @@ VERDICTS = {
     "ok": [
         tick_text(),
         f" {tick_text()}\n",
+        *(start + tick_text(symbol)[1:] for symbol in ('"A"', '"1000"') for start in REPEATED_NAMES),
         *(tick_text(symbol=symbol) for symbol in ('""', '"12"', '"true"', '"{"', r'"\u00c9"')),
         *(tick_text(price=price) for price in ("7", "1E-300", "123456789012345678901234567890")),
         *(tick_text(time=f'"{time}"') for time in ("2031-03-09T09:00:01.000+09:00", "2031-03-08T20:30:01.000-03:30")),
@@ -31,6 +36,7 @@ VERDICTS = {
         *(tick_text() + ending for ending in ("}", "]", "]}", '],"more":[', tick_text())),
         tick_text().replace('"', "'"),
         tick_text(price="NaN"),
+        *(tick_text(symbol) + ending for symbol in ('"A"', '"1000"') for ending in FORGED_ENDINGS),
     ],
     "no_symbol": ["{}", '{"Symbol": "A"}', *(tick_text(symbol=symbol) for symbol in ("null", "12", "true", '["A"]'))],
     "bad_price": [tick_text(price=price) for price in ("0", "-1", '"1.5"', '"Infinity"', "true", "null", "1e999")],
@@ -57,6 +63,25 @@ def test_each_tick_message_gets_the_verdict_of_its_first_defect(spark, tmp_path)
     assert {time for _, verdict, time in judged if verdict == "ok"} == {at(1)}
 
 
+def test_polls_and_list_topics_refuse_forged_endings_and_take_the_last_of_a_repeated_name(spark, tmp_path):
+    def text(symbol):
+        entries = '[{"window": 5, "window": "1m"}]'
+        return f'{{"symbol": {json.dumps(symbol)}, "price": "2", "windows": {entries}, "zscores": {entries}}}'
+
+    symbols = ["1000", "A", '["\\']
+    texts = [start + text(symbol)[1:] for symbol in symbols for start in REPEATED_NAMES]
+    texts += [text(symbol) + ending for symbol in symbols for ending in FORGED_ENDINGS]
+    polls = [(number, "A", at(0), 200, 5, body) for number, body in enumerate(texts)]
+    topic = message_rows([(0, body) for body in texts])
+    tables = Tables(spark, write_tables(tmp_path, poll_responses=polls, moving_messages=topic))
+
+    ticks = messages.decode_responses(tables.polls.read(spark))
+    assert rows_of(ticks, "symbol", "price") == [(symbol, 2.0) for symbol in sorted(symbols * 2)]
+    for decode, entries in ((messages.decode_stats, "windows"), (messages.decode_scores, "zscores")):
+        decoded = decode(tables.stats_topic.read(spark))
+        assert rows_of(decoded, "symbol", f"{entries}.window") == [(symbol, ["1m"]) for symbol in sorted(symbols * 2)]
+
+
 def test_a_field_of_the_wrong_type_harms_no_other_entry(spark, tmp_path):
     windows = [{"window": "1m", "avg_price": "2", "std_price": 3}, None, 5, {"window": 30, "avg_price": 1e-9}]
     tables = Tables(spark, write_tables(tmp_path, moving_messages=message_rows([stats_message("A", 0, windows)])))

@@ -74,4 +74,6 @@ def test_summaries_are_hashed_in_the_jvm_before_the_shuffle(spark, awkward_dir,
 
 
 def test_filters_on_decoded_fields_do_not_parse_a_message_again(spark, awkward_dir, explain):
-    assert explain(Tables(spark, awkward_dir).published_ticks()).count("from_json(") == 1
+    plan = explain(Tables(spark, awkward_dir).published_ticks())
+    # One parse for every text, and one more that only doubtful texts get.
+    assert plan.count("from_json(") - 1 == plan.count("THEN from_json(") == 1

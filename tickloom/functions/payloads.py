@@ -2,16 +2,18 @@
 
 ``from_json`` on its own is too forgiving for a feed: it turns the number 12 into the symbol
 "12" and ignores whatever follows the first object. Here a text must be exactly one object, and a
-field of the wrong JSON type counts as missing without harming the fields around it.
+field of the wrong JSON type counts as missing without harming the fields around it. Of a name that
+an object repeats, the last value counts.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -22,36 +24,36 @@ _PARSER_OPTIONS = {
 # A line that ``from_json`` may have made from a list, an object, a boolean or a number.
 _MAY_BE_COERCED = r"(?m)^(?:[\[{]|(?:true|false|[-+.\deE]++)$)"
 
+# Names the parts of the wrapper that a text is parsed in. No sender knows it, so no text can close the wrapper itself.
+_SEAL = f"seal{secrets.token_hex(8)}"
+# Put at the start of every JSON string, names included. No other JSON value begins with it.
+_STRING_MARK = "s"
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+
 
 def with_json_fields(
     rows: DataFrame, source: str, fields: StructType, **readers: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the given fields of the JSON object in column ``source``, and ``is_object``.
 
-    Fields may be strings, doubles, variants, and lists of structs of these. ``readers`` convert
-    the fields that they are named after.
+    Fields may be strings, doubles, variants that are to be cast to text, and lists of structs of
+    these. ``readers`` convert the fields that they are named after.
 
-    Ordinary texts cost one typed parse. Only those that leave a doubt are parsed again as
-    variants, which is slower but shows each value's JSON type.
+    Ordinary texts cost one typed parse. Only those that leave a doubt are parsed again, level by
+    level and with their strings marked, which is slower but shows each value's JSON type.
     """
-    text = F.col(source).cast("string")
-    # As the first of two list elements, anything that trails the object breaks the list or changes its length.
-    wrapped = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"objects":['), text, F.lit(",null]}")))
-    wrapper = StructType().add("objects", ArrayType(fields)).add("rejected", "string")
-    typed = F.from_json(wrapped, wrapper, _PARSER_OPTIONS)
-
-    strings = F.concat_ws("\n", *map(F.expr, _string_paths("get(_typed.objects, 0)", fields)))
+    text = F.try_validate_utf8(F.col(source).cast("string"))
+    strings = F.concat_ws("\n", *map(F.expr, _string_paths(f"get(_typed.{_SEAL}, 0)", fields)))
     is_in_doubt = F.isnotnull("_typed.rejected") | strings.rlike(_MAY_BE_COERCED)
-    variants = F.try_variant_get(F.try_parse_json(wrapped), "$.objects", "array<variant>")
-    checked = F.expr(_checked("_variant", fields))
+    marked = _parse_wrapped(F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1'), _as_texts(fields))
+    checked = _checked_fields(_unwrapped("_marked"), fields)
 
     values = (readers.get(name, lambda value: value)(F.col(f"_object.{name}")).alias(name) for name in fields.names)
     return (
-        rows.withColumn("_typed", typed)
+        rows.withColumn("_typed", _parse_wrapped(text, fields))
         .withColumn("_is_in_doubt", is_in_doubt)
-        .withColumn("_variants", F.when(F.col("_is_in_doubt"), variants))
-        .withColumn("_variant", _unwrapped("_variants"))
-        .withColumn("_object", F.when(F.col("_is_in_doubt"), checked).otherwise(_unwrapped("_typed.objects")))
+        .withColumn("_marked", F.when(F.col("_is_in_doubt"), marked))
+        .withColumn("_object", F.when(F.col("_is_in_doubt"), checked).otherwise(_unwrapped("_typed")))
         # Behind a generator, later filters test the parsed fields instead of each parsing again.
         .select(*rows.columns, F.inline(F.array(F.struct(*values, F.isnotnull("_object").alias("is_object")))))
     )
@@ -62,8 +64,17 @@ def json_object(**fields: Column) -> Column:
     return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "true"})
 
 
-def _unwrapped(objects: str) -> Column:
-    return F.when(F.size(objects) == 2, F.get(objects, 0))
+def _parse_wrapped(text: Column, fields: StructType) -> Column:
+    """Parse a text as the first of two list elements. Anything that trails an object displaces the second."""
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    elements = ArrayType(StructType([*fields]).add(_SEAL, "boolean"))
+    return F.from_json(wrapped, StructType().add(_SEAL, elements).add("rejected", "string"), _PARSER_OPTIONS)
+
+
+def _unwrapped(parsed: str) -> Column:
+    elements = F.col(parsed)[_SEAL]
+    is_sealed = (F.size(elements) == 2) & F.get(elements, 1)[_SEAL] & F.isnull(f"{parsed}.rejected")
+    return F.when(is_sealed, F.get(elements, 0).dropFields(_SEAL))
 
 
 def _string_paths(path: str, kind: DataType) -> Iterator[str]:
@@ -76,15 +87,27 @@ def _string_paths(path: str, kind: DataType) -> Iterator[str]:
         yield path
 
 
-def _checked(variant: str, kind: DataType) -> str:
-    """SQL that converts a variant to ``kind``, with null for every part of another JSON type."""
-    if isinstance(kind, StructType):
-        parts = (f"'{f.name}', " + _checked(f"try_variant_get({variant}, '$.{f.name}')", f.dataType) for f in kind)
-        return f"if(schema_of_variant({variant}) LIKE 'OBJECT%', named_struct({', '.join(parts)}), null)"
+def _as_texts(fields: StructType) -> StructType:
+    return StructType([StructField(_STRING_MARK + name, StringType()) for name in fields.names])
+
+
+def _checked_fields(texts: Column, fields: StructType) -> Column:
+    values = (_checked(texts[_STRING_MARK + field.name], field.dataType).alias(field.name) for field in fields)
+    return F.when(F.isnotnull(texts), F.struct(*values))
+
+
+def _checked(value: Column, kind: DataType) -> Column:
+    """Convert the text of a marked JSON value to ``kind``, with null for every part of another JSON type."""
     if isinstance(kind, ArrayType):
-        return f"transform(try_cast({variant} AS array<variant>), part -> {_checked('part', kind.elementType)})"
-    if isinstance(kind, DoubleType):
-        return f"if(schema_of_variant({variant}) IN ('STRING', 'BOOLEAN'), null, try_cast({variant} AS double))"
+        entry_fields = kind.elementType
+        entries = F.from_json(F.when(value.startswith("["), value), "array<string>")
+        objects = F.transform(entries, lambda entry: F.when(entry.startswith("{"), entry))
+        texts = F.transform(objects, lambda entry: F.from_json(entry, _as_texts(entry_fields)))
+        return F.transform(texts, lambda entry: _checked_fields(entry, entry_fields))
+    string = F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
     if isinstance(kind, StringType):
-        return f"if(schema_of_variant({variant}) = 'STRING', cast({variant} AS string), null)"
-    return variant
+        return string
+    if isinstance(kind, DoubleType):
+        # The parser spells a number that is too large for a double as "Infinity", in quotes.
+        return F.btrim(value, F.lit('"')).try_cast("double")
+    return F.coalesce(string, value).cast(kind)
