@@ -14,6 +14,7 @@ from tickloom.operators.scores import late_corrections, score_rows, score_ticks
 from tickloom.sources.tables import Tables, read_archive
 
 SHORT = Ladder.parse("30s,1m")
+UNITS = (1e-200, 1, 1e200)
 
 
 def test_a_lone_tick_fills_300_window_ends_and_has_no_deviation(make_ticks):
@@ -47,17 +48,26 @@ def test_scores_are_null_then_zero_then_deviations_and_stop_after_a_gap(make_tic
     ]
 
 
-def test_scores_do_not_depend_on_the_unit_of_price(make_ticks):
+@pytest.mark.parametrize("per_instant, is_split", [(1, False), (1, True), (40, True)])
+def test_scores_do_not_depend_on_the_unit_of_price(make_ticks, request, per_instant, is_split):
+    if is_split:
+        request.getfixturevalue("small_groups")
     chance = random.Random(3)
     prices = [83_000 + chance.randint(-3, 3) / 100 for _ in range(200)]
-    ticks = [(str(unit), second, price * unit) for unit in (1e-200, 1, 1e200) for second, price in enumerate(prices)]
+    ticks = [(str(unit), n // per_instant, price * unit) for unit in UNITS for n, price in enumerate(prices)]
     scores = rows_of(score_ticks(make_ticks(ticks), SHORT).dropna(), "tick_id", "z_1m")
     tiny, plain, huge = ([score for number, score in scores if number // 200 == unit] for unit in range(3))
-    assert len(plain) == 198
+    assert len(plain) == 200 - max(per_instant, 2)
     assert tiny == pytest.approx(plain, abs=1e-6)
     assert huge == pytest.approx(plain, abs=1e-6)
 
 
+def test_extreme_prices_have_one_deviation_whether_or_not_they_share_a_slot(make_ticks):
+    ticks = [("one slot", 0, 1e200), ("one slot", 0, 1.0), ("two slots", -1, 1e200), ("two slots", 0, 1.0)]
+    stats = moving_stats(make_ticks(ticks), SHORT)
+    assert rows_of(stats.where(stats.window_end == at(1)), "std_1m") == [(pytest.approx(1e200 / math.sqrt(2)),)] * 2
+
+
 def test_corrections_turn_the_timely_scores_into_the_full_ones(spark, awkward_dir):
     def by_key(scores):
         without_nulls = scores.fillna(math.inf, "zscore_price")

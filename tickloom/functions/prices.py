@@ -70,14 +70,24 @@ def steady_mean(values: Column | str) -> Column:
     return F.when(is_constant(values), F.min(values)).otherwise(F.avg(values))
 
 
-def squared_deviations(values: Column | str) -> Column:
-    """Aggregate: the summed squared distances to the mean, exactly 0 where all values are equal."""
-    return F.when(is_constant(values), 0.0).otherwise(F.var_pop(values) * F.count(values))
+def steady_spread(values: Column | str) -> Column:
+    """Aggregate: the population deviation, exactly 0 where all values are equal.
+
+    Values whose squares would leave the range of a double are scaled by a power of two, which is exact.
+    """
+    values = F.col(values) if isinstance(values, str) else values
+    size = F.greatest(F.max(values), -F.min(values))
+    return (
+        F.when(is_constant(values), 0.0)
+        .when(size > 2.0**400, F.stddev_pop(values * 2.0**-600) * 2.0**600)
+        .when(size < 2.0**-400, F.stddev_pop(values * 2.0**600) * 2.0**-600)
+        .otherwise(F.stddev_pop(values))
+    )
 
 
 def steady_deviation(values: Column | str) -> Column:
     """Aggregate: the sample deviation; null for one value, exactly 0 where all are equal."""
-    return F.sqrt(F.try_divide(squared_deviations(values), F.count(values) - 1))
+    return steady_spread(values) * F.sqrt(F.try_divide(F.count(values), F.count(values) - 1))
 
 
 def correlation(left: Column | str, right: Column | str) -> Column:

@@ -28,13 +28,14 @@ class RangeMoments:
     hence equal prices give a deviation of exactly zero.
     """
 
-    def __init__(self, count: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> None:
-        """``m2`` is each row's sum of squared distances to its own ``mean``."""
+    def __init__(self, count: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> None:
+        """``spread`` is the population deviation of each row's own ticks."""
         self._ticks_before = np.concatenate(([0], np.cumsum(count)))
         is_extreme = np.any(np.abs(np.frexp(mean)[1]) > _SQUARABLE_EXPONENT)
         # A spare last row gives empty ranges a place to point at.
-        weight, self._m2 = np.append(count, 1.0), np.append(m2, 0.0)
+        weight = np.append(count, 1.0)
         self._mean = np.append(mean, 1.0).astype(np.longdouble if is_extreme else np.float64)
+        self._m2 = weight * np.append(spread, 0.0).astype(self._mean.dtype) ** 2
         levels = [self._run_outwards(weight, level) for level in range(max(len(count), 1).bit_length())]
         self._offsets, self._squares = (np.concatenate(table) for table in zip(*levels))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.durations import Ladder
-from tickloom.functions.prices import squared_deviations, steady_mean
+from tickloom.functions.prices import steady_mean, steady_spread
 from tickloom.functions.ranges import RangeMaximum, RangeMoments
 
 AT = "_at"
@@ -116,11 +116,11 @@ class Moments(Measure):
         return {
             "_count": Summary(F.lit(1).cast("bigint"), F.count("*")),
             "_mean": Summary(F.col("price"), steady_mean("price")),
-            "_m2": Summary(F.lit(0.0), squared_deviations("price")),
+            "_spread": Summary(F.lit(0.0), steady_spread("price")),
         }
 
     def evaluate(self, timeline: Timeline) -> Iterator[pa.Array]:
-        moments = RangeMoments(timeline.quoted("_count"), timeline.quoted("_mean"), timeline.quoted("_m2"))
+        moments = RangeMoments(timeline.quoted("_count"), timeline.quoted("_mean"), timeline.quoted("_spread"))
         for start, stop in timeline.quotes_in(self.spans):
             yield from moment_arrays(*moments.over(start, stop))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, LADDER, MINUTE, SECOND, Ladder, Micros
-from tickloom.functions.prices import squared_deviations, steady_mean
+from tickloom.functions.prices import steady_mean, steady_spread
 from tickloom.functions.ranges import RangeMoments
 from tickloom.functions.reshape import row_per_window, schema_of
 from tickloom.functions.times import floor_div, floor_time, period_number, shift
@@ -99,7 +99,7 @@ def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -
         called_for = np.maximum(slots + first_lead, origin), np.minimum(slots + last_lead, origin + width - 1)
         owner, first, last = find_plateaus(slots, *called_for, lengths)
         bounds = [pa.array((end + to_slots[owner]) * grid) for end in (first, last)]
-        moments = RangeMoments(*(panes[name].to_numpy() for name in ("count", "mean", "m2")))
+        moments = RangeMoments(*(panes[name].to_numpy() for name in ("count", "mean", "spread")))
         values = [panes["symbol"].take(owner), *bounds, *moments_at(first, slots, moments, lengths)]
         yield pa.record_batch(values, names=list(columns))
 
@@ -107,7 +107,7 @@ def window_moments(ticks: DataFrame, ladder: Ladder, grid: Micros, ends: Ends) -
     slices = F.sequence(floor_div(slot + first_lead, width), floor_div(slot + lengths[-1], width))
     panes = (
         ticks.groupBy("symbol", period_number("event_time", grid).alias("slot"))
-        .agg(F.count("*").alias("count"), steady_mean("price").alias("mean"), squared_deviations("price").alias("m2"))
+        .agg(F.count("*").alias("count"), steady_mean("price").alias("mean"), steady_spread("price").alias("spread"))
         .withColumn("slice", F.explode(slices))
     )
     # Few panes can make many ends, so the partitions must not be merged by the size of their input.

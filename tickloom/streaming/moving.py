@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, LADDER, Ladder, Micros
 from tickloom.functions.ranges import RangeMoments
 from tickloom.functions.times import floor_div, period_number
+from tickloom.operators.groups import arrange_groups
 from tickloom.operators.moving import (
     SLICE_IN_LONGEST_WINDOWS,
     Ends,
@@ -23,7 +23,7 @@ from tickloom.operators.moving import (
     plateau_columns,
     with_window_ends,
 )
-from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
+from tickloom.streaming.folds import Fold, Step, first_of_each_time
 
 
 def live_plateaus(
@@ -55,14 +55,16 @@ def _merged(panes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     runs["count"] = np.add.reduceat(panes["count"], starts)
     share = panes["count"] / runs["count"][run_no]
     runs["mean"] += np.add.reduceat(share * (panes["mean"] - runs["mean"][run_no]), starts)
-    spread = panes["variance"] + (panes["mean"] - runs["mean"][run_no]) ** 2
-    runs["variance"] = np.add.reduceat(share * spread, starts)
+    # In units of the mean price, the squares stay within the range of a double.
+    unit = runs["mean"][run_no]
+    squares = (panes["spread"] / unit) ** 2 + ((panes["mean"] - unit) / unit) ** 2
+    runs["spread"] = runs["mean"] * np.sqrt(np.add.reduceat(share * squares, starts))
     return runs
 
 
 class _MovingWindows(Fold):
     keys = {"symbol": "string", "slice": "bigint"}
-    record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("variance", "<f8")])
+    record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("spread", "<f8")])
 
     def __init__(self, ladder: Ladder, grid: Micros, ends: Ends) -> None:
         self.output = plateau_columns(ladder)
@@ -72,14 +74,12 @@ class _MovingWindows(Fold):
         self._first_lead, self._last_lead = ends.leads(self._lengths)
 
     def condense(self, rows: pa.Table) -> pa.Table:
-        functions = ("count", "mean", "variance", "min", "max")
-        panes = aggregate(rows, [*self.keys, "due"], **{name: ("price", name) for name in functions})
-        is_flat = pc.equal(panes["min"], panes["max"])
-        return (
-            panes.drop_columns(["mean", "variance"])
-            .append_column("mean", pc.if_else(is_flat, panes["min"], panes["mean"]))
-            .append_column("variance", pc.if_else(is_flat, 0.0, panes["variance"]))
-        )
+        ticks, pane_no = arrange_groups(rows.combine_chunks().to_batches()[0], [*self.keys, "due"], "due")
+        singles = np.zeros(len(ticks), self.record)
+        singles["count"], singles["mean"] = 1, ticks["price"]
+        starts = np.flatnonzero(np.diff(pane_no, prepend=-1))
+        panes, keys = _merged(singles, starts), {name: ticks[name].take(starts) for name in (*self.keys, "due")}
+        return pa.table(keys | {name: panes[name] for name in ("count", "mean", "spread")})
 
     def advance(self, settled: np.ndarray, memory: np.ndarray, since: int, until: int) -> Step:
         panes = np.concatenate([memory, _merged(settled, first_of_each_time(settled))])
@@ -109,7 +109,7 @@ class _MovingWindows(Fold):
             is_edge[np.searchsorted(slots, first - length)] = True
         starts = np.flatnonzero(is_edge[:-1])
         runs = _merged(panes, starts)
-        moments = RangeMoments(runs["count"], runs["mean"], runs["variance"] * runs["count"])
+        moments = RangeMoments(runs["count"], runs["mean"], runs["spread"])
         arrays = moments_at(first, slots[starts], moments, self._lengths)
         values = (array.to_numpy(zero_copy_only=False) for array in arrays)
         return dict(zip(self.output, [first * self._grid, last * self._grid, *values]))
