@@ -80,8 +80,8 @@ def _invalid_ticks():
     return [(None, 1, 5.0), ("EDGES", None, 5.0), *(("EDGES", 2, price) for price in (None, 0.0, -1.0, NAN, INF, -INF))]
 
 
-def _recent(ticks):
-    return [tick for tick in ticks if tick[0] not in ("OLD", "RALLY")]
+def _sent(ticks):
+    return [tick for tick in ticks if tick[0] != "RALLY"]
 
 
 def _tick_messages(ticks):
@@ -96,7 +96,7 @@ def _tick_messages(ticks):
     ]
     broken = [None, "", "ping", b"\xff\xfe{", '{"symbol": "EDGES", "price": 1', "[]", "{}"]
     misdated = [("EDGES", IN_MILLENNIA + second, 3.0 + second, -IN_MILLENNIA) for second in range(3)]
-    return [tick_message(*tick) for tick in _recent(ticks) + misdated] + [(7, odd) for odd in odd_fields + broken]
+    return [tick_message(*tick) for tick in _sent(ticks) + misdated] + [(7, odd) for odd in odd_fields + broken]
 
 
 def _stats_messages(chance, ticks):
@@ -106,7 +106,7 @@ def _stats_messages(chance, ticks):
         return chance.choice([values] * 12 + [None, {"window": window}, *altered])
 
     messages = [(0, "{"), (0, {"symbol": "EDGES", "windows": None}), (0, {"timestamp": "soon", "windows": [{}]})]
-    for symbol, time, price, _ in chance.sample(_recent(ticks), 170):
+    for symbol, time, price, _ in chance.sample(_sent(ticks), 170):
         windows = [entry(window, price) for window in chance.choices(WINDOWS, k=chance.choice([0, 2, 6, 6]))]
         earlier = chance.choice([0, 0, 0, 0.1, 10, 10.001])
         delay = chance.choice([10.5, 10.5, 20, 20.001])
@@ -141,7 +141,7 @@ def _stored_scores(chance):
 
 def _polls(chance, ticks):
     rows = []
-    for number, (symbol, time, price, _) in enumerate(_recent(ticks)):
+    for number, (symbol, time, price, _) in enumerate(_sent(ticks)):
         odd_prices = [price, f" {price} ", f"+{price:.15e}", "1,5", "NaN", "1e999", "0", "1d"]
         answer = json.dumps({"symbol": symbol, "price": chance.choice([repr(price)] * 12 + odd_prices)})
         status = chance.choice([200] * 15 + [429, None])

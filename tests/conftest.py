@@ -12,6 +12,8 @@ from tickloom.operators.skew import MAX_GROUP_ROWS_SETTING
 from tickloom.session import settings
 from tickloom.sources.tables import read_ticks
 
+PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,6 +27,9 @@ def spark():
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # On a local disk, Spark's default way to commit a checkpoint file starts several processes.
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_RENAMES)
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and off the full hour, so that any use of the session's zone shows.

@@ -57,3 +57,14 @@ def test_distances_match_a_plain_loop_across_restarts(spark, folder, scores, tmp
     replay(spark, job, Tables(spark, folder).score_topic, cuts=[micros_at(60), micros_at(100)])
     verdicts = rows_of(spark.read.parquet(str(tmp_path)), "event_time", "instants_learned", "distance")
     assert verdicts == [(at(n), n, pytest.approx(distance)) for n, distance in enumerate(plain_distances(scores))]
+
+
+@pytest.mark.parametrize("cuts", [[], [micros_at(9 * 86_400)]])
+def test_a_symbol_that_was_idle_for_a_week_starts_afresh(spark, tmp_path, cuts):
+    instants = [("A", 0), ("A", 1), ("B", 8.5), ("A", 10), ("A", 11)]
+    sent = [score_message(symbol, day * 86_400, zip(WINDOWS, [1.0] * 6)) for symbol, day in instants]
+    topic = Tables(spark, write_tables(tmp_path, zscore_messages=message_rows(sent))).score_topic
+    table = tmp_path / "verdicts"
+    replay(spark, partial(record_anomalies, table=str(table)), topic, cuts=cuts)
+    verdicts = rows_of(spark.read.parquet(str(table)), "event_time", "instants_learned")
+    assert [learned for _, learned in verdicts] == [0, 1, 0, 0, 1]

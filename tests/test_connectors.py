@@ -5,15 +5,20 @@ The hosts and the login are made up for the tests.
 
 import pytest
 from pyspark.sql import DataFrameWriter
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tests.tables import at, rows_of
+from tests.tables import at, message_rows, micros_at, rows_of, tick_message
 from tickloom.durations import Ladder
+from tickloom.sources.messages import decode_ticks
 from tickloom.sources.score_store import FolderStore, open_store
 from tickloom.sources.topics import MESSAGE_SCHEMA, FolderTopic, Start, open_topic
 
 TOPIC = "kafka://one.example:9092,two.example:9092/ticks?kafka.security.protocol=SSL"
 BROKERS = {"kafka.bootstrap.servers": "one.example:9092,two.example:9092", "kafka.security.protocol": "SSL"}
+RECORD_SCHEMA = (
+    "key string, value binary, headers array<struct<key: string, value: binary>>, "
+    "partition int, offset bigint, timestamp timestamp"
+)
 
 
 @pytest.fixture
@@ -27,27 +32,55 @@ def saved(monkeypatch):
 def test_addresses_choose_the_connector():
     assert open_topic("s3a://bucket/ticks") == FolderTopic("s3a://bucket/ticks")
     assert isinstance(open_store("/data/scores"), FolderStore)
+    assert open_store("/data/scores#price-").collection("1m") == "/data/scores/collection=price-1m"
     with pytest.raises(ValueError, match="needs brokers and a topic"):
         open_topic("kafka://one.example:9092")
     with pytest.raises(ValueError, match="needs a database"):
         open_store("mongodb://db.example")
 
 
-def test_kafka_records_become_messages(spark, monkeypatch):
+def deliver(spark, monkeypatch, records):
+    """Have every Kafka stream bring these keys, values and headers, stamped at second 1. Returns its options."""
+    asked = {}
+
     def load(reader, **options):
-        assert options == {"format": "kafka", "subscribe": "ticks", **BROKERS}
-        columns = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-        return spark.createDataFrame([(b"A", b"{}", 2, 7, at(1))], columns)
+        asked.update(options)
+        return spark.createDataFrame([(*record, 2, 7, at(1)) for record in records], RECORD_SCHEMA)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
-    messages = open_topic(TOPIC).stream(spark, "unused", Start.LATEST, None)
+    return asked
+
+
+@pytest.mark.parametrize("start", Start)
+def test_kafka_records_become_messages(spark, monkeypatch, start):
+    options = deliver(spark, monkeypatch, [("A", b"{}", None)])
+    messages = open_topic(TOPIC).stream(spark, "unused", start, 500)
+    pace = {"startingOffsets": start.name.lower(), "maxOffsetsPerTrigger": 500}
+    assert options == {"format": "kafka", "subscribe": "ticks", "includeHeaders": "true", **pace, **BROKERS}
     assert messages.dtypes == spark.createDataFrame([], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(2 * 2**48 + 7, 2, "A", b"{}", at(1))]
 
 
 def test_messages_become_keyed_kafka_records(spark, saved):
     open_topic(TOPIC).publish(spark.createDataFrame([(1, 0, "A", b"{}", at(1))], MESSAGE_SCHEMA))
-    assert saved == [({"format": "kafka", "mode": "append", "topic": "ticks", **BROKERS}, [("A", b"{}")])]
+    record = ("A", b"{}", [{"key": "due_at", "value": str(micros_at(1)).encode()}])
+    assert saved == [({"format": "kafka", "mode": "append", "topic": "ticks", **BROKERS}, [record])]
+
+
+def test_an_old_tick_is_still_timely_after_a_trip_through_kafka(spark, saved, monkeypatch):
+    open_topic(TOPIC).publish(spark.createDataFrame(message_rows([tick_message("A", -3600, 5.0)]), MESSAGE_SCHEMA))
+    deliver(spark, monkeypatch, saved[0][1])
+    ticks = decode_ticks(open_topic(TOPIC).stream(spark, "unused", Start.EARLIEST, None))
+    assert rows_of(ticks, "event_time", "received_at") == [(at(-3600), at(-3599.95))]
+
+
+def test_the_stream_sink_names_its_topic_and_brokers(spark, monkeypatch, tmp_path):
+    chosen = {}
+    monkeypatch.setattr(DataStreamWriter, "format", lambda writer, name: chosen.update(format=name) or writer)
+    monkeypatch.setattr(DataStreamWriter, "options", lambda writer, **options: chosen.update(options) or writer)
+    writer = open_topic(TOPIC).sink(spark.readStream.schema(MESSAGE_SCHEMA).parquet(str(tmp_path)))
+    assert chosen == {"format": "kafka", "topic": "ticks", **BROKERS}
+    assert writer._df.columns == ["key", "value", "headers"]
 
 
 def test_scores_become_documents_with_stable_ids_in_their_own_collections(spark, saved):
@@ -55,7 +88,7 @@ def test_scores_become_documents_with_stable_ids_in_their_own_collections(spark,
         [(7, 0, at(1), "A", "30s", 1.5), (7, 1, at(1), "A", "1m", None)],
         "message_id long, entry_no int, event_time timestamp, symbol string, window_name string, zscore_price double",
     )
-    open_store("mongodb://db.example/market", "loader:p@ss:word").append_batch(entries, 0, Ladder.parse("30s,1m"))
+    open_store("mongodb://db.example/market", "loader:p@ss:word").append_batch(entries, "0", Ladder.parse("30s,1m"))
     assert {options["connection.uri"] for options, _ in saved} == {"mongodb://loader:p%40ss%3Aword@db.example/market"}
     assert {options["collection"]: rows for options, rows in saved} == {
         "zscore-30s": [("7-0", at(1), "A", "30s", 1.5)],

@@ -18,15 +18,17 @@ from tests.tables import (
     write_rows,
 )
 from tickloom.durations import MILLISECOND, Ladder
+from tickloom.operators.moving import moving_stats
 from tickloom.plans.catalog import QUERIES
 from tickloom.plans.statements import sql_statements
 from tickloom.session import JOB_DEFAULTS, settings
 from tickloom.sources import messages
 from tickloom.sources.score_store import FolderStore
 from tickloom.sources.storage import stored_bytes
+from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FolderTopic, PollLog, Start
 from tickloom.streaming import jobs, replay
-from tickloom.streaming.running import Run, Until, execute
+from tickloom.streaming.running import ClockOverrun, Run, Until, execute
 
 LIVE_STATEMENTS = {name: statement for name, statement in sql_statements().items() if name.startswith("stream_")}
 
@@ -44,13 +46,13 @@ class Sender:
 
 
 class UnreachableTopic(FolderTopic):
-    def publish_batch(self, messages, batch_id):
+    def publish_batch(self, messages, batch_name):
         raise OSError("the topic is unreachable")
 
 
 class UnconfirmedStore(FolderStore):
-    def append_batch(self, entries, batch_id, ladder):
-        super().append_batch(entries, batch_id, ladder)
+    def append_batch(self, entries, batch_name, ladder):
+        super().append_batch(entries, batch_name, ladder)
         if not self.read(entries.sparkSession).isEmpty():
             raise OSError("the write was not confirmed")
 
@@ -62,9 +64,9 @@ def sender(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path):
-    """A run on the state store that the command line uses."""
+    """A run on the state store that the command line uses, for feeds that keep their order."""
     with settings(spark, JOB_DEFAULTS | {"spark.sql.shuffle.partitions": "2"}):
-        yield Run(spark, str(tmp_path / "checkpoint"), Until.CAUGHT_UP)
+        yield Run(spark, str(tmp_path / "checkpoint"), Until.CAUGHT_UP, disorder=0)
 
 
 @pytest.fixture
@@ -187,3 +189,76 @@ def test_the_whole_chain_runs_side_by_side_and_stops_when_one_stage_fails(spark,
         execute(jobs.polls_to_store(run, PollLog(str(tmp_path / "polls")), *topics, store))
     assert not spark.streams.active
     assert (at(3), "A", "30s", 2.0) in rows_of(store.read(spark))
+
+
+def test_limited_batches_lose_nothing_and_the_chain_publishes_every_window_end(spark, run, awkward_dir, tmp_path):
+    polls = PollLog(str(tmp_path / "polls"))
+    Tables(spark, awkward_dir).polls.read(spark).repartition(2).write.parquet(polls.path)
+    ticks, stats, scores = (FolderTopic(str(tmp_path / name)) for name in ("ticks", "stats", "scores"))
+    store = FolderStore(str(tmp_path / "store"))
+    execute(jobs.polls_to_store(replace(run, until=Until.DRAINED, batch_limit=1), polls, ticks, stats, scores, store))
+    assert_same_rows(store.read(spark), run_sql(LIVE_STATEMENTS["stream_polls_to_store"], awkward_dir))
+    every_end = rows_of(moving_stats(messages.decode_ticks(ticks.read(spark))), "symbol", "window_end")
+    assert rows_of(messages.decode_stats(stats.read(spark)), "symbol", "event_time") == every_end
+
+
+def test_a_partition_may_lag_a_minute_by_default_and_a_longer_lag_fails_the_job(spark, run, sender, tmp_path):
+    run, table = Run(spark, run.checkpoint, Until.CAUGHT_UP), str(tmp_path / "bars")
+
+    def deliver(second):
+        sender.send(tick_message("A", second, 1.0))
+        execute(jobs.record_bars(run, sender.topic, table, length=MILLISECOND))
+
+    for second in (60, 0, 300):
+        deliver(second)
+    assert rows_of(spark.read.parquet(table), "bar_start") == [(at(0),), (at(60),)]
+    with pytest.raises(ClockOverrun, match="1 timely records"):
+        deliver(100)
+    assert list((tmp_path / "checkpoint" / "overruns").iterdir())
+
+
+def test_no_poll_is_late_and_one_dated_tomorrow_holds_up_no_other(spark, run, tmp_path):
+    run, ticks, table = Run(spark, run.checkpoint), FolderTopic(str(tmp_path / "ticks")), str(tmp_path / "bars")
+    batches = [{1: 0, 2: 50}, {3: 86_400}, {4: 9, 1: 0}, {5: 51, 3: 86_400}]
+    for number, batch in enumerate(batches):
+        polls = [(poll, "A", at(second), 200, 5, '{"symbol":"A","price":1}') for poll, second in batch.items()]
+        write_rows(tmp_path / "polls" / f"{number}.parquet", "poll_responses", polls * 2)
+        run = replace(run, until=Until.DRAINED if batch is batches[-1] else Until.CAUGHT_UP)
+        execute(jobs.publish_ticks(run.part("ticks"), PollLog(str(tmp_path / "polls")), ticks))
+        execute(jobs.record_bars(run.part("bars"), ticks, table))
+    assert rows_of(spark.read.parquet(table), "bar_start", "tick_count") == [(at(0), 4), (at(86_400), 1)]
+
+
+def test_a_run_with_a_new_checkpoint_adds_to_what_its_outputs_hold(spark, run, sender, tmp_path):
+    store, higher, lower = FolderStore(str(tmp_path / "store")), *(FolderTopic(str(tmp_path / name)) for name in "hl")
+    sender.send(tick_message("A", 0, 1.0), score_message("A", 0, [("1m", 1.0)]))
+    for name in ("first", "second"):
+        fresh = run.part(name, until=Until.DRAINED)
+        execute(jobs.load_scores(fresh.part("load"), sender.topic, store))
+        execute(jobs.publish_next_moves(fresh.part("waits"), sender.topic, higher, lower))
+    assert store.read(spark).count() == higher.read(spark).count() == lower.read(spark).count() == 2
+
+
+def test_copies_at_a_hot_instant_are_counted_and_not_paired(spark, run, sender, tmp_path):
+    publisher, sink = Sender(tmp_path / "published"), FolderTopic(str(tmp_path / "scores"))
+    sender.send(*[tick_message("A", 0, price) for price in (1.0, 3.0)] * 1_500)
+    publisher.send(*[stats_message("A", 0, [{"window": "1m", "avg_price": 2, "std_price": 1}])] * 20)
+    query = jobs.publish_scores(run, sender.topic, publisher.topic, sink)[0].start()
+    query.awaitTermination()
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
+    execute(jobs.publish_scores(replace(run, until=Until.DRAINED), sender.topic, publisher.topic, sink))
+    entries = messages.flatten_entries(messages.read_back(sink.read(spark), messages.SCORES), "zscores")
+    assert rows_of(entries.groupBy("zscore_price").count()) == [(-1.0, 30_000), (1.0, 30_000)]
+
+
+def test_a_new_price_rewrites_only_its_own_bucket(spark, run, sender, tmp_path):
+    table = tmp_path / "prices"
+
+    def files_after(*ticks):
+        sender.send(*ticks)
+        execute(jobs.track_latest_prices(run, sender.topic, str(table), buckets=4))
+        return set(table.rglob("*.parquet"))
+
+    first = files_after(*(tick_message(f"S{number}", 0, 1.0) for number in range(40)))
+    assert len(first & files_after(tick_message("S7", 1, 2.0))) == len(first) - 1 == 3
+    assert rows_of(spark.read.parquet(str(table)).groupBy("price").count()) == [(1.0, 39), (2.0, 1)]

@@ -63,8 +63,8 @@ def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark)
     topics = {name: FolderTopic(f"{scratch}/{name}") for name in ("ticks", "stats", "scores")}
     store = FolderStore(f"{scratch}/store")
-    # Each short log line leads to a statistics message that is several times as long.
-    replay(spark, partial(jobs.polls_to_store, store=store, **topics), Tables(spark, folder).polls, growth=4)
+    # Each short log line leads to dozens of statistics messages, which are longer.
+    replay(spark, partial(jobs.polls_to_store, store=store, **topics), Tables(spark, folder).polls, growth=64)
     return store.read(spark)
 
 
@@ -97,7 +97,7 @@ def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's current price at the end of the tick topic."""
-    return _replay_into_table(spark, jobs.track_latest_prices, Tables(spark, folder).tick_topic)
+    return _replay_into_table(spark, jobs.track_latest_prices, Tables(spark, folder).tick_topic).drop("bucket")
 
 
 def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,18 +16,20 @@ RECORD_SCHEMA = "timestamp timestamp_ltz, symbol string, window string, zscore_p
 
 class ScoreStore(ABC):
     @abstractmethod
-    def append_batch(self, entries: DataFrame, batch_id: int, ladder: Ladder) -> None:
-        """Store the flattened score entries of a micro-batch. Storing it again changes nothing."""
+    def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
+        """Add the flattened score entries of a micro-batch. Storing them again under its name changes nothing."""
 
 
 def open_store(address: str, credentials: str | None = None) -> ScoreStore:
     """Open ``mongodb://host/database`` with optional ``user:password``, or else a folder.
 
-    A folder takes its credentials from Spark's file system settings.
+    An address may end in ``#prefix`` to name the collections ``<prefix><window>``. A folder takes its
+    credentials from Spark's file system settings.
     """
+    address, *prefix = address.split("#", 1)
     if urlsplit(address).scheme in ("mongodb", "mongodb+srv"):
-        return DocumentStore(address, credentials)
-    return FolderStore(address)
+        return DocumentStore(address, credentials, *prefix)
+    return FolderStore(address, *prefix)
 
 
 def _record_columns() -> list[Column]:
@@ -40,20 +42,20 @@ def _record_columns() -> list[Column]:
 
 
 class FolderStore(ScoreStore):
-    """Collections as the Parquet folders ``collection=<window>``, each of which reads on its own."""
+    """Collections as the Parquet folders ``collection=<prefix><window>``, each of which reads on its own."""
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, prefix: str = "") -> None:
         self._path = path
+        self._prefix = prefix
 
     def collection(self, window: str) -> str:
-        return f"{self._path}/collection={window}"
+        return f"{self._path}/collection={self._prefix}{window}"
 
-    def append_batch(self, entries: DataFrame, batch_id: int, ladder: Ladder) -> None:
+    def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
         for window in ladder.names:
             make_folder(entries.sparkSession, self.collection(window))
-        records = entries.select(
-            *_record_columns(), F.col("window_name").alias("collection"), F.lit(batch_id).alias("batch")
-        )
+        collection = F.concat(F.lit(self._prefix), "window_name")
+        records = entries.select(*_record_columns(), collection.alias("collection"), F.lit(batch_name).alias("batch"))
         write_table(records, self._path, ["collection", "batch"], keep_other_partitions=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -63,13 +65,14 @@ class FolderStore(ScoreStore):
 
 
 class DocumentStore(ScoreStore):
-    """Collections ``zscore-<window>`` in a MongoDB database. Needs MongoDB's Spark connector.
+    """Collections ``<prefix><window>`` in a MongoDB database. Needs MongoDB's Spark connector.
 
     A document's id is its entry's place in the topic, so a repeated batch replaces its own
     documents.
     """
 
-    def __init__(self, address: str, credentials: str | None = None) -> None:
+    def __init__(self, address: str, credentials: str | None = None, prefix: str = "zscore-") -> None:
+        self._prefix = prefix
         parts = urlsplit(address)
         if not parts.path.strip("/"):
             raise ValueError("a MongoDB address needs a database: mongodb://host/database")
@@ -78,10 +81,10 @@ class DocumentStore(ScoreStore):
             parts = parts._replace(netloc=f"{login}@{parts.netloc}")
         self._options = {"connection.uri": parts.geturl(), "database": parts.path.strip("/")}
 
-    def append_batch(self, entries: DataFrame, batch_id: int, ladder: Ladder) -> None:
+    def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
         documents = entries.select(F.concat_ws("-", "message_id", "entry_no").alias("_id"), *_record_columns())
         with cached(documents):
             for window in ladder.names:
                 documents.where(F.col("window") == window).write.save(
-                    format="mongodb", mode="append", collection=f"zscore-{window}", **self._options
+                    format="mongodb", mode="append", collection=self._prefix + window, **self._options
                 )

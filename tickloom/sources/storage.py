@@ -48,10 +48,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether a path lies on a disk or a network mount, as opposed to HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -219,6 +219,8 @@ def update_table(
 
     def apply_journal() -> DataFrame:
         rows = spark.read.schema(schema).parquet(f"{journal}/rows")
+        if partition_by:
+            rows = rows.hint("rebalance", *partition_by)
         table = write_table(rows, path, partition_by, keep_other_partitions=bool(partition_by))
         write_note(spark, f"{journal}/status", "applied")
         return table

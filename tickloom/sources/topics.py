@@ -14,16 +14,19 @@ from enum import StrEnum
 from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.sources.storage import exists, is_file, read_note, table_sink, write_note, write_table
+from tickloom.sources.storage import exists, is_file, materialize, read_note, table_sink, write_note, write_table
 
 MESSAGE_SCHEMA = "message_id bigint, partition_no int, message_key string, payload binary, received_at timestamp_ltz"
+CLOCK = "clock"
 
 # A Kafka message's id is its partition in the bits above these and its offset below.
 _OFFSET_BITS = 48
+# The Kafka header in which a sender says when its message was due, as decimal microseconds since 1970.
+_DUE_HEADER = "due_at"
 
 
 class Start(StrEnum):
@@ -53,13 +56,22 @@ class Topic(Feed):
         """Write the whole output of a batch job."""
 
     @abstractmethod
-    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Append one micro-batch from inside ``foreachBatch``."""
+    def publish_batch(self, messages: DataFrame, batch_name: str) -> None:
+        """Append one micro-batch from inside ``foreachBatch``, under a name that only its retries share."""
 
     @abstractmethod
     def sink(self, messages: DataFrame) -> DataStreamWriter:
         """Append a stream of messages."""
 
+    def stream_with_clock(
+        self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None, follows: bool
+    ) -> DataFrame:
+        """The stream with ``CLOCK``: the arrival time up to which each message shows that the topic has been read.
+
+        ``follows`` says that the reader goes on beyond what has arrived so far.
+        """
+        return self.stream(spark, checkpoint, start, batch_limit).withColumn(CLOCK, F.col("received_at"))
+
 
 def open_topic(address: str) -> Topic:
     """Open ``kafka://host:port[,host:port]/name[?option=value]``, or else a folder."""
@@ -83,7 +95,7 @@ class FolderFeed(Feed):
     id_column: ClassVar[str]
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._spread(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
+        return self._spread(self._stored(spark))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
         reader = spark.readStream.schema(self.schema)
@@ -92,6 +104,9 @@ class FolderFeed(Feed):
         records = reader.parquet(self.path, recursiveFileLookup=True)
         return self._spread(records.where(self._after_start(spark, checkpoint, start)))
 
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+
     def _spread(self, records: DataFrame) -> DataFrame:
         """A lone file may be one row group and so one task. Shuffling costs far less than parsing."""
         spark = records.sparkSession
@@ -136,11 +151,28 @@ class FolderTopic(FolderFeed, Topic):
     arrival_column = "received_at"
     id_column = "message_id"
 
+    def stream_with_clock(
+        self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None, follows: bool
+    ) -> DataFrame:
+        """Each file of one commit may span the commit's whole time, so a part of them must not move the clock.
+
+        In a limited batch, the clock stays at the earliest arrival in any file that isn't older. That
+        takes a list of the files, so a reader that follows the topic takes whole commits instead.
+        """
+        if follows or not batch_limit:
+            return super().stream_with_clock(spark, checkpoint, start, None, follows)
+        name, written_at = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time").alias("written_at")
+        files = self._stored(spark).groupBy(name.alias("file"), written_at).agg(F.min("received_at").alias(CLOCK))
+        files = files.withColumn(CLOCK, F.min(CLOCK).over(Window.orderBy(F.desc("written_at"))))
+        clocks = materialize(files.groupBy("file").agg(F.min(CLOCK).alias(CLOCK)))
+        messages = self.stream(spark, checkpoint, start, batch_limit)
+        return messages.withColumn("file", name).join(clocks, "file", "left").drop("file")
+
     def publish(self, messages: DataFrame) -> None:
         write_table(messages, self.path)
 
-    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch-{batch_id:010d}"
+    def publish_batch(self, messages: DataFrame, batch_name: str) -> None:
+        folder = f"{self.path}/batch-{batch_name}"
         if not exists(messages.sparkSession, f"{folder}/_SUCCESS"):
             write_table(messages, folder)
 
@@ -149,25 +181,27 @@ class FolderTopic(FolderFeed, Topic):
 
 
 class KafkaTopic(Topic):
-    """A Kafka topic. Needs Spark's Kafka connector, which writes at least once."""
+    """A Kafka topic. Needs Spark's Kafka connector, which writes at least once.
+
+    As in a folder, ``received_at`` is the moment at which the sender says a message was due, so a
+    backlog isn't late. It travels in a header. Records without one take the broker's timestamp.
+    """
 
     def __init__(self, name: str, options: Mapping[str, str]) -> None:
-        self._reading = {**options, "subscribe": name}
+        self._reading = {**options, "subscribe": name, "includeHeaders": "true"}
         self._writing = {**options, "topic": name}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._as_messages(spark.read.load(format="kafka", **self._reading))
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start, batch_limit: int | None) -> DataFrame:
-        reader = spark.readStream.option("startingOffsets", start.value)
-        if batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return self._as_messages(reader.load(format="kafka", **self._reading))
+        pace = {"startingOffsets": start.value} | ({"maxOffsetsPerTrigger": batch_limit} if batch_limit else {})
+        return self._as_messages(spark.readStream.load(format="kafka", **pace | self._reading))
 
     def publish(self, messages: DataFrame) -> None:
         self._as_records(messages).write.save(format="kafka", mode="append", **self._writing)
 
-    def publish_batch(self, messages: DataFrame, batch_id: int) -> None:
+    def publish_batch(self, messages: DataFrame, batch_name: str) -> None:
         self.publish(messages)
 
     def sink(self, messages: DataFrame) -> DataStreamWriter:
@@ -175,14 +209,18 @@ class KafkaTopic(Topic):
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
+        due_header = F.get(F.filter("headers", lambda header: header["key"] == _DUE_HEADER), 0)
+        due_at = F.timestamp_micros(due_header["value"].cast("string").try_cast("bigint"))
         return records.select(
             (F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")).alias("message_id"),
             F.col("partition").alias("partition_no"),
             F.col("key").cast("string").alias("message_key"),
             F.col("value").alias("payload"),
-            F.col("timestamp").alias("received_at"),
+            F.coalesce(due_at, "timestamp").alias("received_at"),
         )
 
     @staticmethod
     def _as_records(messages: DataFrame) -> DataFrame:
-        return messages.select(F.col("message_key").alias("key"), F.col("payload").alias("value"))
+        due_at = F.unix_micros("received_at").cast("string").cast("binary")
+        headers = F.array(F.struct(F.lit(_DUE_HEADER).alias("key"), due_at.alias("value")))
+        return messages.select("message_key", "payload", headers).toDF("key", "value", "headers")

@@ -19,44 +19,37 @@ def paced_alerts(
 
     Each symbol and window has its own pause, and instants that it suppresses don't prolong it.
     """
-    windows = F.lit(list(ladder.names))
     extremes = entries.select(
         "symbol",
-        F.array_position(windows, F.col("window_name")).alias("window_no"),
+        "window_name",
         F.unix_micros("event_time").alias("due"),
         F.abs("zscore_price").alias("peak"),
         "received_at",
-    ).where((F.col("window_no") > 0) & is_finite("peak") & (F.col("peak") >= threshold))
+    ).where(F.col("window_name").isin(*ladder.names) & is_finite("peak") & (F.col("peak") >= threshold))
     alerts = _Pacer(pause).apply(extremes)
-    return alerts.select(
-        "symbol",
-        F.element_at(windows, F.col("window_no")).alias("window_name"),
-        F.timestamp_micros("due").alias("event_time"),
-        "peak",
-    )
+    return alerts.select("symbol", "window_name", F.timestamp_micros("due").alias("event_time"), "peak")
 
 
 class _Pacer(Fold):
-    record = np.dtype([("due", "<i8"), ("window_no", "<i8"), ("peak", "<f8")])
-    memory = np.dtype([("window_no", "<i8"), ("quiet_until", "<i8")])
-    output = {"due": "bigint", "window_no": "int", "peak": "double"}
+    keys = {"symbol": "string", "window_name": "string"}
+    record = np.dtype([("due", "<i8"), ("peak", "<f8")])
+    memory = np.dtype([("quiet_until", "<i8")])
+    output = {"due": "bigint", "peak": "double"}
 
     def __init__(self, pause: Micros) -> None:
         self._pause = pause
 
     def condense(self, rows: pa.Table) -> pa.Table:
-        return aggregate(rows, ["symbol", "due", "window_no"], peak=("peak", "max"))
+        return aggregate(rows, [*self.keys, "due"], peak=("peak", "max"))
 
     def advance(self, settled: np.ndarray, memory: np.ndarray, since: int, until: int) -> Step:
         # Of several records for one instant, the greatest peak comes first and suppresses the others.
         records = settled[np.lexsort((-settled["peak"], settled["due"]))]
-        quiet_until, raised = dict(memory.tolist()), []
-        for window_no in np.unique(records["window_no"]).tolist():
-            rows = np.flatnonzero(records["window_no"] == window_no)
-            times = records["due"][rows]
-            while (index := np.searchsorted(times, quiet_until.get(window_no, times[0]))) < len(times):
-                raised.append(rows[index])
-                quiet_until[window_no] = times[index] + self._pause
-        pauses = np.array([pause for pause in quiet_until.items() if pause[1] > until], self.memory)
+        times, quiet_until, raised = records["due"].copy(), max(memory["quiet_until"], default=since), []
+        while (index := np.searchsorted(times, quiet_until)) < len(times):
+            raised.append(index)
+            quiet_until = times[index] + self._pause
         alerts = {name: records[name][raised] for name in self.output}
-        return Step([alerts], pauses, max(pauses["quiet_until"], default=None))
+        if quiet_until <= until:
+            return Step([alerts], memory[:0])
+        return Step([alerts], np.array([quiet_until], self.memory), quiet_until)

@@ -8,6 +8,7 @@ Mahalanobis distance from what was learned strictly before it.
 
 from __future__ import annotations
 
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.durations import LADDER, Ladder
+from tickloom.durations import DAY, LADDER, Ladder, Micros
 from tickloom.functions.prices import is_finite
 from tickloom.functions.reshape import entries_of
 from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
@@ -31,12 +32,14 @@ def pattern_anomalies(
     false_alarm_rate: float = 1e-4,
     half_life_instants: int = 5_000,
     warm_up_instants: int = 20,
+    max_idle: Micros = 7 * DAY,
 ) -> DataFrame:
     """Judge each instant of clocked score messages that has a finite score for every window.
 
     ``distance`` is from the symbol's pattern after ``instants_learned`` earlier instants, and
     ``odd_window`` is the window that the others explain least. ``is_anomaly`` flags distances that
     normally distributed patterns would exceed at ``false_alarm_rate``, once the model is warm.
+    A symbol that has no such instant for ``max_idle`` is forgotten, and starts afresh.
     """
 
     def coordinate(name: str) -> Column:
@@ -48,7 +51,7 @@ def pattern_anomalies(
         "symbol", F.unix_micros("event_time").alias("due"), *map(coordinate, ladder.names), "received_at"
     )
     is_far = F.col("distance") > _chi_quantile(len(ladder.names), 1 - false_alarm_rate)
-    return _PatternModel(ladder, half_life_instants).apply(vectors).withColumns(
+    return _PatternModel(ladder, half_life_instants, max_idle).apply(vectors).withColumns(
         {
             "event_time": F.timestamp_micros("event_time"),
             "is_anomaly": is_far & (F.col("instants_learned") >= warm_up_instants),
@@ -65,14 +68,15 @@ def _chi_quantile(dimensions: int, probability: float) -> float:
 class _PatternModel(Fold):
     output = {"event_time": "bigint", "instants_learned": "bigint", "distance": "double", "odd_window": "string"}
 
-    def __init__(self, ladder: Ladder, half_life_instants: int) -> None:
+    def __init__(self, ladder: Ladder, half_life_instants: int, max_idle: Micros) -> None:
+        self._max_idle = max_idle
         self._windows = np.array(ladder.names)
         self._coordinates = [f"z_{name}" for name in ladder.names]
         self._fading = 0.5 ** (1 / half_life_instants)
         self.record = np.dtype([("due", "<i8"), *((name, "<f8") for name in self._coordinates)])
         # ``products`` sums the outer products of (1, scores): weight, sums and second moments in one.
         size = len(ladder.names) + 1
-        self.memory = np.dtype([("learned", "<i8"), ("products", "<f8", (size, size))])
+        self.memory = np.dtype([("expires", "<i8"), ("learned", "<i8"), ("products", "<f8", (size, size))])
 
     def condense(self, rows: pa.Table) -> pa.Table:
         return aggregate(rows, ["symbol", "due"], **{name: (name, "max") for name in self._coordinates})
@@ -82,12 +86,17 @@ class _PatternModel(Fold):
         vectors = np.column_stack([np.fmax.reduceat(settled[name], starts) for name in self._coordinates])
         is_complete = ~np.isnan(vectors).any(axis=1)
         times, vectors = settled["due"][starts][is_complete], vectors[is_complete]
-        if not len(times):
-            return Step([], memory)
         model = memory.copy() if len(memory) else np.zeros(1, self.memory)
-        steps = (slice(begin, begin + _INSTANTS_PER_STEP) for begin in range(0, len(times), _INSTANTS_PER_STEP))
-        verdicts = [{"event_time": times[rows], **self._judge_and_learn(model[0], vectors[rows])} for rows in steps]
-        return Step(verdicts, model)
+        expiries = np.append(model["expires"] if len(memory) else since, times + self._max_idle)
+        starts_afresh = times > expiries[:-1]
+        cuts = np.flatnonzero(starts_afresh | (np.arange(len(times)) % _INSTANTS_PER_STEP == 0))
+        verdicts = []
+        for begin, end in pairwise([*cuts, len(times)]):
+            if starts_afresh[begin]:
+                model = np.zeros(1, self.memory)
+            verdicts.append({"event_time": times[begin:end], **self._judge_and_learn(model[0], vectors[begin:end])})
+        model["expires"] = expiries[-1]
+        return Step(verdicts, model[model["expires"] > until], expiries[-1])
 
     def _judge_and_learn(self, model: np.void, vectors: np.ndarray) -> dict[str, np.ndarray]:
         extended = np.column_stack([np.ones(len(vectors)), vectors])

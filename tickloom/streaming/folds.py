@@ -15,10 +15,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickloom.durations import DAY, MILLISECOND
 from tickloom.functions.reshape import schema_of
+from tickloom.streaming.running import settled_by
 
 _SQL_TYPES = {"i": "bigint", "f": "double"}
 # Spark hands the watermarked column to pandas, whose timestamps end in 2262. A message may be dated later.
 _LAST_PANDAS_TIME = 100_000 * DAY
+# Where the clock stands until the first watermark: before any time with a four-digit year.
+_START_OF_TIME = -1_000_000 * DAY
 
 
 class Step(NamedTuple):
@@ -53,11 +56,9 @@ class Fold(ABC):
     def apply(self, rows: DataFrame) -> DataFrame:
         """Run the fold on clocked rows that have the key columns and whatever ``condense`` needs."""
         record = {name: _SQL_TYPES[self.record[name].kind] for name in self.record.names}
+        condensed = rows.drop("received_at").mapInArrow(self._condense_batches, schema_of({**self.keys, **record}))
         return (
-            rows.drop("received_at")
-            .mapInArrow(self._condense_batches, schema_of({**self.keys, **record}))
-            .withColumn("due_time", F.timestamp_micros(F.least("due", F.lit(_LAST_PANDAS_TIME))))
-            .withMetadata("due_time", rows.schema["received_at"].metadata)
+            settled_by(condensed, F.timestamp_micros(F.least("due", F.lit(_LAST_PANDAS_TIME))), made_from=rows)
             .groupBy(*self.keys)
             .applyInPandasWithState(
                 self._update,
@@ -73,13 +74,13 @@ class Fold(ABC):
             yield from self.condense(pa.table(batch)).select([*self.keys, *self.record.names]).to_batches()
 
     def _update(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        since, waiting, memory = state.getOption or (0, b"", b"")
+        since, waiting, memory = state.getOption or (_START_OF_TIME, b"", b"")
         arrived = (np.rec.fromarrays([frame[name] for name in self.record.names], self.record) for frame in frames)
         records = np.concatenate([np.frombuffer(waiting, self.record), *arrived])
         records = records[np.argsort(records["due"], kind="stable")]
 
         watermark_ms = state.getCurrentWatermarkMs()
-        until = watermark_ms * MILLISECOND
+        until = watermark_ms * MILLISECOND or _START_OF_TIME
         settled, waiting = np.split(records, [np.searchsorted(records["due"], until, side="right")])
         step = self.advance(settled, np.frombuffer(memory, self.memory), since, until)
         for columns in step.output:

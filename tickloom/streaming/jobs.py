@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +31,16 @@ from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
 from tickloom.streaming.moves import answer_at_once, answer_released, hold_until_answerable, hold_until_batch_ends
 from tickloom.streaming.moving import live_plateaus
+from tickloom.streaming.polls import first_copies
 from tickloom.streaming.running import Run, Stage
 from tickloom.streaming.scores import live_scores, unmatched_ticks
-from tickloom.streaming.ticks import finished_bars, finished_sessions, latest_prices, without_repeats
+from tickloom.streaming.ticks import (
+    SESSION_CLOCK_SHIFT,
+    finished_bars,
+    finished_sessions,
+    latest_prices,
+    without_repeats,
+)
 
 
 def _timely(decoded: DataFrame, kind: str, allowance: Micros) -> DataFrame:
@@ -42,8 +49,8 @@ def _timely(decoded: DataFrame, kind: str, allowance: Micros) -> DataFrame:
     return decoded.observe(kind, *counts).where(~is_late(allowance))
 
 
-def _timely_ticks(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
-    return _timely(messages.decode_ticks(run.read_clocked(topic, allowance)), "ticks", allowance)
+def _timely_ticks(run: Run, topic: Topic, allowance: Micros, clock_shift: Micros = 0) -> DataFrame:
+    return _timely(messages.decode_ticks(run.read_clocked(topic, allowance, clock_shift)), "ticks", allowance)
 
 
 def _timely_stats(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
@@ -66,25 +73,16 @@ def _batch_sink(rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Da
     return rows.writeStream.foreachBatch(handle_batch)
 
 
-def _publish_waits(waits: DataFrame, higher: Topic, lower: Topic, delay: Micros, batch_id: int) -> None:
+def _publish_waits(waits: DataFrame, higher: Topic, lower: Topic, delay: Micros, batch_name: str) -> None:
     with cached(waits):
-        higher.publish_batch(messages.encode_waits(waits, "higher_window", delay), batch_id)
-        lower.publish_batch(messages.encode_waits(waits, "lower_window", delay), batch_id)
-
+        higher.publish_batch(messages.encode_waits(waits, "higher_window", delay), batch_name)
+        lower.publish_batch(messages.encode_waits(waits, "lower_window", delay), batch_name)
 
-def publish_ticks(
-    run: Run, source: PollLog, sink: Topic, grid: Micros = GRID, allowance: Micros = TICK_ALLOWANCE
-) -> list[Stage]:
-    """Publish one tick per good poll, however often it was logged.
 
-    The log may be out of order by less than ``allowance``.
-    """
-    first_copies = (
-        messages.decode_responses(run.read(source), grid)
-        .withWatermark("received_at", f"{allowance + run.disorder} microseconds")
-        .dropDuplicates(["poll_id", "received_at"])
-    )
-    return [Stage(run, sink.sink(messages.encode_ticks(first_copies, "poll_id")))]
+def publish_ticks(run: Run, source: PollLog, sink: Topic, grid: Micros = GRID) -> list[Stage]:
+    """Publish one tick per good poll, however often and in whatever order it was logged."""
+    ticks = first_copies(messages.decode_responses(run.read(source), grid))
+    return [Stage(run, sink.sink(messages.encode_ticks(ticks, "poll_id")))]
 
 
 def publish_moving_stats(
@@ -116,9 +114,12 @@ def publish_scores(
 
 def load_scores(run: Run, source: Topic, store: ScoreStore, ladder: Ladder = LADDER) -> list[Stage]:
     """Store the score topic as flat records, in one collection per window, reading it once."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        store.append_batch(batch, run.batch_name(number), ladder)
+
     entries = messages.flatten_entries(messages.decode_scores(run.read(source)), "zscores")
-    known = entries.where(F.col("window_name").isin(*ladder.names))
-    return [Stage(run, known.writeStream.foreachBatch(lambda batch, number: store.append_batch(batch, number, ladder)))]
+    return [Stage(run, entries.where(F.col("window_name").isin(*ladder.names)).writeStream.foreachBatch(append))]
 
 
 def polls_to_store(
@@ -130,19 +131,13 @@ def polls_to_store(
     store: ScoreStore,
     ladder: Ladder = LADDER,
     grid: Micros = GRID,
-    ends: Ends = Ends.AT_TICKS,
-) -> list[Stage]:
-    """Run the whole chain: polls to ticks, to moving statistics, to scores, to the store.
-
-    Scoring uses only the statistics of instants that have a tick, so by default no others are
-    published. Choose other ``ends`` if more readers follow that topic; the scores stay the same.
-    """
-    return [
-        *publish_ticks(run.part("ticks"), source, ticks, grid),
-        *publish_moving_stats(run.part("stats", start=Start.EARLIEST), ticks, stats, ladder, grid, ends),
-        *publish_scores(run.part("scores", start=Start.EARLIEST), ticks, stats, scores),
-        *load_scores(run.part("load", start=Start.EARLIEST), scores, store, ladder),
-    ]
+    ends: Ends = Ends.SHORTEST_FILLED,
+) -> Iterator[Stage]:
+    """Run the whole chain: polls to ticks, to moving statistics, to scores, to the store."""
+    yield from publish_ticks(run.part("ticks"), source, ticks, grid)
+    yield from publish_moving_stats(run.part("stats", start=Start.EARLIEST), ticks, stats, ladder, grid, ends)
+    yield from publish_scores(run.part("scores", start=Start.EARLIEST), ticks, stats, scores)
+    yield from load_scores(run.part("load", start=Start.EARLIEST), scores, store, ladder)
 
 
 def publish_next_moves(
@@ -152,7 +147,7 @@ def publish_next_moves(
 
     def publish(released: DataFrame, number: int) -> None:
         if (waits := answer_released(released, horizon)) is not None:
-            _publish_waits(waits, higher, lower, horizon + allowance, number)
+            _publish_waits(waits, higher, lower, horizon + allowance, run.batch_name(number))
 
     ticks = _timely(messages.decode_ticks_leniently(run.read_clocked(source, allowance)), "ticks", allowance)
     return [Stage(run, _batch_sink(hold_until_answerable(ticks, horizon), publish))]
@@ -173,7 +168,7 @@ def publish_moves_at_once(
 
     def publish(released: DataFrame, number: int) -> None:
         waits = answer_at_once(released, number, f"{run.checkpoint}/buffers", horizon, batch_length)
-        _publish_waits(waits, higher, lower, batch_length, number)
+        _publish_waits(waits, higher, lower, batch_length, run.batch_name(number))
 
     ticks = messages.decode_ticks_leniently(run.read_clocked(source, allowance=0))
     return [Stage(run, _batch_sink(hold_until_batch_ends(ticks, batch_length), publish))]
@@ -199,14 +194,20 @@ def land_distinct_ticks(
     ]
 
 
-def track_latest_prices(run: Run, source: Topic, table: str) -> list[Stage]:
-    """Keep a table with each symbol's current price up to date."""
+def track_latest_prices(run: Run, source: Topic, table: str, buckets: int = 16) -> list[Stage]:
+    """Keep a table with each symbol's current price up to date.
+
+    Symbols are hashed into a fixed number of ``buckets``, and a batch rewrites only those that it changes.
+    """
+
+    def upsert(prices: DataFrame, number: int) -> None:
+        changed = prices.withColumn("bucket", F.pmod(F.hash("symbol"), F.lit(buckets)))
 
-    def upsert(changed: DataFrame, number: int) -> None:
         def with_changes(stored: DataFrame) -> DataFrame:
-            return stored.join(changed, "symbol", "left_anti").unionByName(changed)
+            touched = stored.join(F.broadcast(changed.select("bucket").distinct()), "bucket", "left_semi")
+            return changed.unionByName(touched.join(changed, "symbol", "left_anti"))
 
-        update_table(changed.sparkSession, table, changed.schema, with_changes)
+        update_table(changed.sparkSession, table, changed.schema, with_changes, ["bucket"])
 
     prices = latest_prices(messages.decode_ticks(run.read(source)))
     return [Stage(run, _batch_sink(prices, upsert).outputMode("update"))]
@@ -223,7 +224,8 @@ def record_sessions(
     run: Run, source: Topic, table: str, max_gap: Micros = LADDER.shortest, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
     """Append each stretch of unbroken quoting to a table, once its symbol has fallen silent."""
-    return [Stage(run, table_sink(finished_sessions(_timely_ticks(run, source, allowance), max_gap), table))]
+    ticks = _timely_ticks(run, source, allowance, SESSION_CLOCK_SHIFT)
+    return [Stage(run, table_sink(finished_sessions(ticks, max_gap), table))]
 
 
 def record_unmatched_ticks(

@@ -16,7 +16,7 @@ from tickloom.operators.archive import most_recent
 from tickloom.operators.crossings import extreme_prices
 from tickloom.operators.moves import eager_moves, next_moves
 from tickloom.sources.storage import make_folder, write_table
-from tickloom.streaming.running import settled_by
+from tickloom.streaming.running import SETTLES_AT, settled_by
 
 # More releases answer sooner, but each instant's prices are held once for every release that needs them.
 _RELEASES_PER_HORIZON = 2
@@ -37,7 +37,8 @@ def hold_until_answerable(ticks: DataFrame, horizon: Micros) -> DataFrame:
             "message_id": F.when(groups_back == 0, F.col("message_id")),
         }
     )
-    return extreme_prices(settled_by(held, "release_at"), ["release_at", "message_id", "symbol", "event_time"])
+    keys = [SETTLES_AT, "release_at", "message_id", "symbol", "event_time"]
+    return extreme_prices(settled_by(held, "release_at"), keys).drop(SETTLES_AT)
 
 
 def answer_released(released: DataFrame, horizon: Micros) -> DataFrame | None:
@@ -55,7 +56,7 @@ def hold_until_batch_ends(ticks: DataFrame, interval: Micros) -> DataFrame:
     """Release clocked ticks in whole intervals of arrival, wherever Spark cuts its micro-batches."""
     batch_end = shift(floor_time("received_at", interval), interval - 1)
     held = settled_by(ticks.withColumn("batch_end", batch_end), "batch_end")
-    return held.groupBy(held.columns).count().drop("count").withColumnRenamed("batch_end", "received_at")
+    return held.groupBy(held.columns).count().drop(SETTLES_AT, "count").withColumnRenamed("batch_end", "received_at")
 
 
 def answer_at_once(released: DataFrame, batch_id: int, buffers: str, horizon: Micros, interval: Micros) -> DataFrame:

@@ -3,29 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant
 from tickloom.session import settings
-from tickloom.sources.storage import is_mounted, scratch_folder, stored_bytes
+from tickloom.sources.storage import exists, make_folder, move, scratch_folder, stored_bytes, write_table
 from tickloom.sources.topics import FolderFeed, Start
 from tickloom.streaming.running import Run, Stage, Until, execute
 
 WAVE_BYTES_SETTING = "spark.tickloom.replayWaveBytes"
 
 _DEFAULT_WAVE_BYTES_PER_CORE = 8 * 2**20
-_PLAIN_RENAMES = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 def replay(
     spark: SparkSession,
-    job: Callable[..., Sequence[Stage]],
+    job: Callable[..., Iterable[Stage]],
     *recordings: FolderFeed,
     cuts: Sequence[int] | None = None,
     start: Start = Start.EARLIEST,
@@ -33,44 +30,30 @@ def replay(
 ) -> None:
     """Run ``job(run, *feeds)`` over the recordings in order of arrival, and drain it.
 
-    A job keeps up to one batch in its state, so large recordings are delivered in waves, and the
+    A job keeps up to one batch in its state, so recordings are delivered in waves, and the
     job resumes from its checkpoint for each. ``cuts`` are the arrival times between waves, in
     microseconds since 1970. By default they make waves of equal size, ``growth`` times smaller for
     a job whose state is that much larger than its input.
     """
     cuts = even_cuts(spark, recordings, growth) if cuts is None else cuts
     folder = scratch_folder(spark)
-    last_run = Run(spark, f"{folder}/checkpoint", Until.DRAINED, start=start)
-    with settings(spark, _cheap_checkpoints(spark, folder)):
-        if not cuts:
-            execute(job(last_run, *recordings))
-            return
-        feeds = [replace(recording, path=f"{folder}/feed-{number}") for number, recording in enumerate(recordings)]
-        for begin, end in pairwise([None, *cuts, None]):
-            for recording, feed in zip(recordings, feeds):
-                _arrivals(spark, recording, begin, end).write.parquet(feed.path, mode="append")
-            execute(job(last_run if end is None else replace(last_run, until=Until.CAUGHT_UP), *feeds))
+    feeds = [replace(recording, path=f"{folder}/feed-{number}") for number, recording in enumerate(recordings)]
+    for recording, feed in zip(recordings, feeds):
+        write_table(_in_waves(spark, recording, cuts), f"{feed.path}-waiting", ["wave"])
+        make_folder(spark, feed.path)
+    # Every state partition costs files in every batch, and more than one per core gains nothing.
+    with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        for wave in range(len(cuts) + 1):
+            for feed in feeds:
+                if exists(spark, waiting := f"{feed.path}-waiting/wave={wave}"):
+                    move(spark, waiting, f"{feed.path}/wave-{wave}")
+            until = Until.CAUGHT_UP if wave < len(cuts) else Until.DRAINED
+            execute(job(Run(spark, f"{folder}/checkpoint", until, start=start), *feeds))
 
 
-def _cheap_checkpoints(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Settings for a checkpoint that lasts only as long as its replay."""
-    values = {
-        # Every state partition costs files in every batch, and more than one per core gains nothing.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        # File systems verify what they store; Spark's own checksums would double the number of files.
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    }
-    if is_mounted(spark, folder):
-        # There a plain rename is atomic, while Spark's default starts several processes for each.
-        values["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
-    return values
-
-
-def _arrivals(spark: SparkSession, recording: FolderFeed, begin: int | None, end: int | None) -> DataFrame:
-    records, arrival = recording.read(spark), F.col(recording.arrival_column)
-    if begin is not None:
-        records = records.where(arrival >= instant(begin))
-    return records if end is None else records.where(arrival < instant(end))
+def _in_waves(spark: SparkSession, recording: FolderFeed, cuts: Sequence[int]) -> DataFrame:
+    passed_cuts = F.filter(F.lit(list(cuts)), lambda cut: cut <= F.unix_micros(recording.arrival_column))
+    return recording.read(spark).withColumn("wave", F.size(passed_cuts))
 
 
 def even_cuts(spark: SparkSession, recordings: Sequence[FolderFeed], growth: int) -> list[int]:

@@ -4,26 +4,41 @@ The watermark follows the *arrival* time of messages. A message is timely if it
 allowance of its own time, so once arrivals have passed ``t + allowance`` everything about ``t`` is
 known: ``t`` is *settled*. A watermark on event time would not do, since one tick dated tomorrow
 would make every other tick late, and which ticks are dropped would depend on the batch cuts.
+
+A feed may deliver out of arrival order, as lagging partitions do, so the clock is held back by a
+further margin. A timely message that misses even that can't be counted any more, and fails the job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickloom.durations import BATCH_INTERVAL, DAY, MILLISECOND, Micros
-from tickloom.functions.times import instant
+from tickloom.durations import BATCH_INTERVAL, DAY, MILLISECOND, MINUTE, Micros
+from tickloom.functions.times import instant, shift
 from tickloom.session import settings
-from tickloom.sources.storage import PARQUET_SETTINGS, exists, make_folder, write_note
-from tickloom.sources.topics import Feed, Start, Topic
+from tickloom.sources.storage import PARQUET_SETTINGS, exists, make_folder, read_note, write_note
+from tickloom.sources.topics import CLOCK, Feed, Start, Topic
+
+SETTLES_AT = "settles_at"
 
 # Later than any time with a four-digit year, which is all that a message can state.
 _END_OF_TIME = 3_000_000 * DAY
+# How Spark marks the column that stateful operators compare with the watermark.
+_WATERMARK_KEY = "spark.watermarkDelayMs"
+# Spark keeps the last 100 progress reports, which no job makes in this time.
+_WATCH_SECONDS = 5
+
+
+class ClockOverrun(RuntimeError):
+    """Timely messages were delivered after their time had been settled, so the output lacks them."""
 
 
 class Until(StrEnum):
@@ -42,7 +57,7 @@ class Run:
     """The settings that all live jobs share.
 
     ``batch_limit`` bounds the files or Kafka messages of one batch. ``disorder`` is how far a feed
-    may deliver out of arrival order, as lagging partitions do; results wait that much longer.
+    may deliver out of arrival order before the job fails; results wait that much longer.
     """
 
     spark: SparkSession
@@ -51,7 +66,7 @@ class Run:
     interval: Micros = BATCH_INTERVAL
     start: Start = Start.EARLIEST
     batch_limit: int | None = None
-    disorder: Micros = MILLISECOND
+    disorder: Micros = MINUTE
 
     def part(self, name: str, **changes: object) -> Run:
         """The settings of one stage of a larger job, with a checkpoint of its own."""
@@ -60,29 +75,52 @@ class Run:
     def read(self, feed: Feed) -> DataFrame:
         return feed.stream(self.spark, self.checkpoint, self.start, self.batch_limit)
 
-    def read_clocked(self, topic: Topic, allowance: Micros) -> DataFrame:
+    def read_clocked(self, topic: Topic, allowance: Micros, clock_shift: Micros = 0) -> DataFrame:
         """Read a topic with a watermark ``allowance`` behind its arrivals; see :func:`settled_by`.
 
         Draining is signalled in a folder beside the checkpoint, which moves the clock to the end.
+        ``clock_shift`` is for operators that add as much to all their times.
         """
         make_folder(self.spark, self.signals)
-        ending = self.spark.readStream.text(self.signals).select(instant(_END_OF_TIME).alias("received_at"))
-        # Spark drops rows that lie exactly on the watermark, so it stays at least 1 ms further back.
-        delay = allowance + max(self.disorder, MILLISECOND)
-        messages = self.read(topic).unionByName(ending, allowMissingColumns=True)
-        return messages.withWatermark("received_at", f"{delay} microseconds")
+        ending = self.spark.readStream.text(self.signals).select(instant(_END_OF_TIME).alias(CLOCK))
+        follows = self.until is Until.STOPPED
+        arrivals = topic.stream_with_clock(self.spark, self.checkpoint, self.start, self.batch_limit, follows)
+        messages = arrivals.unionByName(ending, allowMissingColumns=True).withColumn(CLOCK, shift(CLOCK, clock_shift))
+        # Spark drops rows that lie exactly on the watermark, so it stays 1 ms further back.
+        clocked = messages.withWatermark(CLOCK, f"{allowance + self.disorder + MILLISECOND} microseconds")
+        return move_watermark(clocked, CLOCK, "received_at")
+
+    def batch_name(self, number: int) -> str:
+        """A name that a batch has again when it is retried, and that no batch of another checkpoint has."""
+        note = f"{self.checkpoint}/id"
+        if not read_note(self.spark, note):
+            write_note(self.spark, note, uuid.uuid4().hex)
+        return f"{read_note(self.spark, note)}-{number:010d}"
 
     @property
     def signals(self) -> str:
         return f"{self.checkpoint}/signals"
 
 
-def settled_by(rows: DataFrame, column: str) -> DataFrame:
-    """Move the watermark of clocked rows from ``received_at`` to the time that their state is kept by.
+def move_watermark(rows: DataFrame, source: str, target: str, made_from: DataFrame | None = None) -> DataFrame:
+    """Have stateful operators compare ``target`` with the watermark, instead of ``source``, which is dropped.
+
+    If the rows have lost that column already, it is looked up in those that they were ``made_from``.
+    """
+    mark = (rows if made_from is None else made_from).schema[source].metadata
+    if _WATERMARK_KEY not in mark:
+        raise ValueError(f"{source} carries no watermark, or this version of Spark marks it in another way")
+    return rows.withMetadata(target, mark).drop(source)
+
+
+def settled_by(rows: DataFrame, time: Column | str, made_from: DataFrame | None = None) -> DataFrame:
+    """Replace ``received_at`` of clocked rows with ``SETTLES_AT``, to be used as a key of their state.
 
-    Stateful operators then emit and forget a row's group once its ``column`` is settled.
+    Stateful operators then emit and forget a row's group once its ``time`` is settled. Spark's
+    watermark starts at 1970, so all earlier times settle together just after that.
     """
-    return rows.withMetadata(column, rows.schema["received_at"].metadata).drop("received_at")
+    timed = rows.withColumn(SETTLES_AT, F.greatest(time, instant(MILLISECOND)))
+    return move_watermark(timed, "received_at", SETTLES_AT, made_from)
 
 
 @dataclass(frozen=True)
@@ -108,29 +146,53 @@ class Stage:
         """Work through what has arrived. The end is signalled only when no batch can follow it."""
         is_draining = self.run.until is Until.DRAINED
         if self.run.batch_limit or not is_draining:
-            self.start().awaitTermination()
+            _run_side_by_side([self])
         if is_draining:
             write_note(self.run.spark, self._end_signal, "end of feed")
-            self.start().awaitTermination()
+            _run_side_by_side([self])
+
+    def require_complete(self, report: Mapping) -> None:
+        """Fail, and leave a note beside the checkpoint, if a batch's progress report shows dropped rows."""
+        if dropped := sum(operator["numRowsDroppedByWatermark"] for operator in report["stateOperators"]):
+            problem = (
+                f"batch {report['batchId']} of {self.run.checkpoint} brought {dropped} timely records too late to "
+                "count them; run the job again from a new checkpoint with a greater disorder"
+            )
+            write_note(self.run.spark, f"{self.run.checkpoint}/overruns/{report['batchId']}", problem)
+            raise ClockOverrun(problem)
 
     @property
     def _end_signal(self) -> str:
         return f"{self.run.signals}/end"
 
 
-def execute(stages: Sequence[Stage]) -> None:
+def execute(stages: Iterable[Stage]) -> None:
     """Run a job to its end, and raise the error of any stage that fails.
 
-    Stages that end by themselves run in order. Others run side by side, and all stop when one does.
+    Stages that end by themselves run in order, each before the next is asked for. Others run side
+    by side, and all stop when one does.
     """
-    if all(stage.run.until is not Until.STOPPED for stage in stages):
-        for stage in stages:
+    following = []
+    for stage in stages:
+        if stage.run.until is Until.STOPPED:
+            following.append(stage)
+        else:
             stage.finish()
-        return
+    if following:
+        _run_side_by_side(following)
+
+
+def _run_side_by_side(stages: Sequence[Stage]) -> None:
     with ExitStack() as running:
         queries = []
         for stage in stages:
             queries.append(stage.start())
             running.callback(queries[-1].stop)
-        while not any(query.awaitTermination(1) for query in queries):
-            pass
+        has_ended = False
+        while not has_ended:
+            try:
+                has_ended = any(query.awaitTermination(_WATCH_SECONDS / len(queries)) for query in queries)
+            finally:
+                for stage, query in zip(stages, queries):
+                    for report in query.recentProgress:
+                        stage.require_complete(report)

@@ -1,4 +1,4 @@
-"""Joining live ticks with live statistics on symbol and instant. Both inputs are clocked.
+"""Matching live ticks with live statistics by symbol and instant. Both inputs are clocked.
 
 Either side is forgotten once its instant is settled on both topics.
 """
@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from tickloom.durations import GRID, Micros
 from tickloom.functions.prices import zscore
 from tickloom.functions.times import is_on_grid
-from tickloom.streaming.running import settled_by
+from tickloom.streaming.running import SETTLES_AT, settled_by
 
-_INSTANT = ["symbol", "event_time"]
+_INSTANT = [SETTLES_AT, "symbol", "event_time"]
+# The ticks of one instant wait for their statistics in this many places.
+_SALTS = 8
 
 
 def _by_instant(rows: DataFrame, *columns: str) -> DataFrame:
@@ -21,28 +23,48 @@ def _by_instant(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def live_scores(ticks: DataFrame, stats: DataFrame) -> DataFrame:
-    """One ``zscores`` list per instant: each of its ticks against each entry of its statistics."""
+    """One ``zscores`` list per instant: each of its ticks against each entry of its statistics.
 
-    def score(entry: Column) -> Column:
-        value = zscore(F.col("price"), entry["avg_price"], entry["std_price"])
-        return F.struct(entry["window"].alias("window"), value.alias("zscore_price"))
+    Equal ticks and equal statistics are counted before any shuffle, and each distinct pair is scored
+    once. Only the finished list has every copy.
+    """
 
+    def against_all_stats(tick: Column) -> Column:
+        def score(entry: Column) -> Column:
+            value = zscore(tick["price"], entry["avg_price"], entry["std_price"])
+            return F.struct(entry["window"].alias("window"), value.alias("zscore_price"))
+
+        def pair(message: Column) -> Column:
+            copies = (tick["count"] * message["count"]).cast("int")
+            return F.struct(F.transform(message["windows"], score).alias("scores"), copies.alias("copies"))
+
+        return F.transform("stats", pair)
+
+    def distinct(column: str) -> Column:
+        return F.collect_list(F.when(F.isnotnull(column), F.struct(column, "count")))
+
+    published = _by_instant(stats.where(F.size("windows") > 0), "windows")
+    both = _by_instant(ticks, "price").unionByName(published, allowMissingColumns=True)
     # Sorting makes a message the same whichever way the batches were cut.
-    lists = F.sort_array(F.collect_list(F.transform("windows", score)))
+    pairs = F.sort_array(F.flatten(F.transform("ticks", against_all_stats)))
+    lists = F.flatten(F.transform(pairs, lambda pair: F.array_repeat(pair["scores"], pair["copies"])))
     return (
-        _by_instant(ticks, "price")
-        .join(_by_instant(stats.where(F.size("windows") > 0), "windows"), _INSTANT)
+        both.groupBy(both.columns)
+        .count()
         .groupBy(_INSTANT)
-        .agg(F.flatten(lists).alias("zscores"))
+        .agg(distinct("price").alias("ticks"), distinct("windows").alias("stats"))
+        .where((F.size("ticks") > 0) & (F.size("stats") > 0))
+        .select("symbol", "event_time", F.flatten(lists).alias("zscores"))
     )
 
 
 def unmatched_ticks(ticks: DataFrame, stats: DataFrame, grid: Micros = GRID) -> DataFrame:
     """The ticks whose instant settled without any statistics."""
-    published = _by_instant(stats.where(F.size("windows") > 0)).dropDuplicates().withColumn("is_matched", F.lit(True))
+    published = _by_instant(stats.where(F.size("windows") > 0)).groupBy(_INSTANT).count()
     return (
         _by_instant(ticks, "message_id", "price")
-        .join(published, _INSTANT, "left")
-        .where(F.isnull("is_matched"))
-        .select("message_id", *_INSTANT, "price", is_on_grid("event_time", grid).alias("on_grid"))
+        .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(_SALTS)))
+        .join(published.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))), [*_INSTANT, "salt"], "left")
+        .where(F.isnull("count"))
+        .select("message_id", "symbol", "event_time", "price", is_on_grid("event_time", grid).alias("on_grid"))
     )

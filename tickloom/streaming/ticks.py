@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.durations import Micros
+from tickloom.durations import DAY, Micros
 from tickloom.functions.prices import tick_order
+from tickloom.functions.times import floor_time, shift
 from tickloom.operators.archive import TICK_IDENTITY
 from tickloom.operators.bars import bar_prices
-from tickloom.streaming.running import settled_by
+from tickloom.streaming.running import SETTLES_AT, move_watermark, settled_by
+
+# Spark drops sessions that end before 1970, so they are formed on an axis that begins before the year 0.
+SESSION_CLOCK_SHIFT = 1_000_000 * DAY
 
 
 def without_repeats(ticks: DataFrame) -> DataFrame:
@@ -17,24 +21,28 @@ def without_repeats(ticks: DataFrame) -> DataFrame:
 
     Unlike ``dropDuplicates``, an aggregation merges a storm of retries before it is shuffled.
     """
-    return settled_by(ticks, "event_time").groupBy(TICK_IDENTITY).count().drop("count")
+    return settled_by(ticks, "event_time").groupBy(SETTLES_AT, *TICK_IDENTITY).count().drop(SETTLES_AT, "count")
 
 
 def finished_bars(ticks: DataFrame, length: Micros) -> DataFrame:
     """Open, high, low and close bars of clocked ticks, each emitted when its end is settled."""
     return (
-        settled_by(ticks, "event_time")
-        .groupBy("symbol", F.window("event_time", f"{length} microseconds").alias("bar_start"))
+        settled_by(ticks.withColumn("bar_start", floor_time("event_time", length)), shift("bar_start", length))
+        .groupBy(SETTLES_AT, "symbol", "bar_start")
         .agg(*bar_prices("message_id"), F.avg("price").alias("avg_price"), F.count("*").alias("tick_count"))
-        .withColumn("bar_start", F.col("bar_start.start"))
+        .drop(SETTLES_AT)
     )
 
 
 def finished_sessions(ticks: DataFrame, max_gap: Micros) -> DataFrame:
-    """Runs of clocked ticks at most ``max_gap`` apart, each emitted when nothing can extend it."""
+    """Runs of clocked ticks at most ``max_gap`` apart, each emitted when nothing can extend it.
+
+    The ticks' clock must be shifted by ``SESSION_CLOCK_SHIFT``.
+    """
+    shifted = ticks.withColumn(SETTLES_AT, shift("event_time", SESSION_CLOCK_SHIFT))
     return (
-        settled_by(ticks, "event_time")
-        .groupBy("symbol", F.session_window("event_time", f"{max_gap} microseconds"))
+        move_watermark(shifted, "received_at", SETTLES_AT)
+        .groupBy("symbol", F.session_window(SETTLES_AT, f"{max_gap} microseconds"))
         .agg(
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
