@@ -5,15 +5,26 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.tables import WINDOWS, archive_rows, at, message_rows, rows_of, score_message, write_rows, write_tables
+from tests.tables import (
+    WINDOWS,
+    archive_rows,
+    at,
+    message_rows,
+    rows_of,
+    score_message,
+    tick_message,
+    write_rows,
+    write_tables,
+)
 from tickloom.durations import SECOND, Ladder
 from tickloom.plans.ingest import jobs as ingest
 from tickloom.plans.moves import jobs as moves
 from tickloom.plans.moving import jobs as moving
 from tickloom.plans.scoring import jobs as scoring
 from tickloom.plans.store import jobs as store
-from tickloom.sources import storage
+from tickloom.sources import messages, storage
 from tickloom.sources.tables import Tables, read_archive
+from tickloom.sources.topics import FolderTopic
 
 TWO_DAYS = [("A", -2, 1.0), ("A", -1, 3.0), ("A", 0, 2.0), ("A", 1, 4.0)]
 
@@ -139,3 +150,22 @@ def test_a_block_removes_only_the_scratch_folders_that_it_made(spark):
         own = storage.scratch_folder(spark)
     later = storage.scratch_folder(spark)
     assert [storage.exists(spark, folder) for folder in (earlier, own, later)] == [True, False, True]
+
+
+def test_exported_scores_are_published_with_every_copy(spark, tmp_path):
+    rows = [(at(0), "A", "1m", 2.0)] * 2 + [(at(0), "A", "1m", -0.0), (at(0), "A", "30s", None)]
+    sink = FolderTopic(str(tmp_path / "scores"))
+    store.export_scores(spark, write_rows(tmp_path / "rows.parquet", "zscore_rows", rows), sink)
+    entries = ['{"window":"30s"}', *(f'{{"window":"1m","zscore_price":{score}}}' for score in (-0.0, 2.0, 2.0))]
+    text = f'{{"timestamp":"2031-03-09T00:00:00.000Z","symbol":"A","zscores":[{",".join(entries)}]}}'
+    assert rows_of(sink.read(spark), "message_key", "payload") == [("A", text.encode())]
+
+
+def test_eager_waits_reach_both_topics_and_the_last_ticks_the_buffer(spark, tmp_path):
+    sent = [tick_message("A", second, price) for second, price in [(0, 2.0), (1, 3.0), (3, 1.0), (22, 9.0)]]
+    source = Tables(spark, write_tables(tmp_path, tick_messages=message_rows(sent))).tick_topic
+    higher, lower = (FolderTopic(str(tmp_path / name)) for name in ("higher", "lower"))
+    moves.publish_eager_moves(spark, source, higher, lower, str(tmp_path / "buffer"))
+    assert [row[-1] for row in rows_of(messages.read_back(higher.read(spark), messages.HIGHER_WAIT))] == [1, 20, 20, 20]
+    assert [row[-1] for row in rows_of(messages.read_back(lower.read(spark), messages.LOWER_WAIT))] == [3, 2, 20, 20]
+    assert rows_of(spark.read.parquet(str(tmp_path / "buffer")), "price") == [(1.0,), (9.0,)]

@@ -107,7 +107,10 @@ class _BlockSearch:
     def _find_times(self, questions: DataFrame) -> DataFrame:
         """Add ``_time``, the microsecond of the crossing in the block that follows each question."""
         asks = F.isnotnull("_side")
-        rows = questions.unionByName(self._quotes, allowMissingColumns=True)
+        block_no = period_number("event_time", self._block)
+        wanted = questions.select(*self._series, (block_no + 1).alias("_wanted")).distinct()
+        quotes = self._quotes.withColumn("_wanted", block_no).join(wanted, wanted.columns, "left_semi").drop("_wanted")
+        rows = questions.unionByName(materialize(quotes), allowMissingColumns=True)
         found = first_crossings(rows, self._block, self._barriers, asks=asks, quotes=~asks, series=self._series)
         wait = F.when(F.col("_side") == "higher", F.col("higher_wait")).otherwise(F.col("lower_wait"))
         return found.withColumn("_time", F.unix_micros("event_time") + wait)

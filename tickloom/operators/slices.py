@@ -30,6 +30,7 @@ from tickloom.functions.times import floor_div
 from tickloom.operators.groups import map_groups
 from tickloom.operators.measures import AT, Measure, Timeline
 from tickloom.operators.skew import PARTS, SALT, Crowds, max_group_rows
+from tickloom.sources.storage import materialize
 
 _IS_ASK, _IS_QUOTE, _SLICE, _LANE = "_is_ask", "_is_quote", "_slice", "_lane"
 
@@ -85,6 +86,9 @@ class Slices:
             .where(F.col(_IS_ASK) | F.col(_IS_QUOTE))
         )
         self._crowds = Crowds.find(self._rows, self._keys)
+        if self._crowds:
+            # Splitting looks at the crowded rows several times, and shouldn't scan all others for that.
+            self._crowded = materialize(self._crowds.inside(self._rows))
 
     def is_dense(self) -> bool:
         """Whether some slice has too many distinct instants for salts to help.
@@ -93,13 +97,19 @@ class Slices:
         """
         if not self._crowds or self._extent <= self._limit:
             return False
-        off_grid = self._crowds.inside(self._rows.where(F.col(_IS_QUOTE) & (F.col(AT) % GRID != 0)))
+        off_grid = self._crowded.where(F.col(_IS_QUOTE) & (F.col(AT) % GRID != 0))
         return Crowds.find(off_grid.select(*self._keys, AT).distinct(), self._keys) is not None
 
     def measure(self) -> DataFrame:
         """Each ask with its own columns and the results of all measures."""
-        rows, keys, crowds, summaries = self._rows, self._keys, self._crowds, []
-        if crowds and all(measure.is_aggregate for measure in self._measures):
+        if not self._crowds:
+            return self._evaluate(self._as_single_ticks(self._rows), self._keys)
+        ordinary = self._evaluate(self._as_single_ticks(self._crowds.outside(self._rows)), self._keys)
+        return ordinary.union(self._measure_crowded(self._crowds))
+
+    def _measure_crowded(self, crowds: Crowds) -> DataFrame:
+        rows, keys, summaries = self._crowded, self._keys, []
+        if all(measure.is_aggregate for measure in self._measures):
             rows, other_lanes = self._into_lanes(crowds)
             keys, summaries = [*keys, _LANE], [other_lanes]
             crowds = Crowds.find(rows, keys)
@@ -119,7 +129,7 @@ class Slices:
         """The rows with their lane, and for each lane the summaries that stand for all other lanes."""
         most_lanes = max(self._limit // math.ceil(self._extent / self._period), 2)
         lanes = F.least(F.col(PARTS), F.lit(most_lanes))
-        rows = crowds.tag(self._rows).withColumn(_LANE, floor_div(F.pmod(AT, self._period) * lanes, self._period))
+        rows = crowds.tag(self._crowded).withColumn(_LANE, floor_div(F.pmod(AT, self._period) * lanes, self._period))
         cells = self._summarise(
             rows.where(lanes > 1), [*self._keys, PARTS, _LANE, floor_div(F.col(AT), self._period).alias("_cell")]
         )

@@ -58,14 +58,21 @@ def side_by_side(scores: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
 
 
 def nest_scores(scores: DataFrame, ladder: Ladder = LADDER) -> DataFrame:
-    """One ``zscores`` list per symbol and instant: by window length, then score, null scores last."""
+    """One ``zscores`` list per symbol and instant: by window length, then score, null scores last.
+
+    Equal rows are counted before the shuffle, so only the finished list has every copy.
+    """
+    # As text, a score of -0.0 is not grouped with 0.0.
+    equal_rows = _on_ladder(_placed(scores), ladder).groupBy(*SCORE_GROUP, F.expr("string(zscore_price) AS digits"))
+    counted = equal_rows.agg(F.max("zscore_price").alias("zscore_price"), F.count("*").cast("int").alias("copies"))
     sortable = F.struct(
         F.array_position(F.lit(list(ladder.names)), F.col("window_name")),
         F.isnull("zscore_price"),
         F.struct(F.col("window_name").alias("window"), "zscore_price").alias("entry"),
+        "copies",
     )
-    entries = F.sort_array(F.collect_list(sortable))["entry"]
-    return _on_ladder(_placed(scores), ladder).groupBy(INSTANT).agg(entries.alias("zscores"))
+    runs = F.transform(F.sort_array(F.collect_list(sortable)), lambda row: F.array_repeat(row["entry"], row["copies"]))
+    return counted.groupBy(INSTANT).agg(F.flatten(runs).alias("zscores"))
 
 
 def newest_updates(messages: DataFrame, ladder: Ladder = LADDER) -> DataFrame:

@@ -25,7 +25,7 @@ def _laid_out(scores: DataFrame, ladder: Ladder) -> DataFrame:
 def set_up_store(spark: SparkSession, scores: str, store: str, ladder: Ladder = LADDER) -> DataFrame:
     """Replace a correctable score table with the given score rows."""
     rows = read_scores(spark, scores).withColumn("message_id", F.lit(None).cast("bigint"))
-    return write_table(_laid_out(rows, ladder), store, _LAYOUT)
+    return write_table(_laid_out(rows, ladder).hint("rebalance", *_LAYOUT), store, _LAYOUT)
 
 
 def upsert_scores(spark: SparkSession, source: Topic, store: str, ladder: Ladder = LADDER) -> DataFrame:
@@ -34,11 +34,12 @@ def upsert_scores(spark: SparkSession, source: Topic, store: str, ladder: Ladder
     Only the dates that the messages mention are rewritten.
     """
     updates = materialize(_laid_out(newest_updates(messages.decode_scores(source.read(spark)), ladder), ladder))
-    dates = [row.event_date for row in updates.select(F.col("event_date").cast("string")).distinct().collect()]
+    # Given a filter on the dates' side of the join, Spark skips the store's other folders at run time.
+    dates = updates.where(F.col("collection").isin(*ladder.names)).select("event_date").distinct()
 
     def with_updates(stored: DataFrame) -> DataFrame:
-        kept = stored.where(F.col("event_date").isin(dates)).join(updates, SCORE_GROUP, "left_anti")
-        return kept.unionByName(updates)
+        kept = stored.join(dates, "event_date", "left_semi").join(updates, SCORE_GROUP, "left_anti")
+        return updates.unionByName(kept)
 
     return update_table(spark, store, updates.schema, with_updates, _LAYOUT)
 
