@@ -84,7 +84,8 @@ def fit_chain(
         rankings = _telling_terms(sample, [*names, *without_fold], terms_per_model)
         terms = pd.unique(np.concatenate(list(rankings.values())))
         listed = text_function(partial(_listed_densities, terms), "terms array<int>, densities array<float>")("text")
-        table = sample.withColumn("listed", listed).select("key", "listed.*", *rankings).toArrow().sort_by("key")
+        features = sample.withColumn("listed", listed).select("key", "listed.*", *rankings)
+        table = features.orderBy("key").limit(max_rows).toArrow()
     by_term, links, earlier = _columns_by_term(table, len(terms)), [], []
 
     def fit(category: str, label: str) -> tuple[Link, np.ndarray]:
