@@ -19,7 +19,7 @@ from tickloom.llm.token_encoder import TokenEncoder
 from tickloom.llm.token_files import read_ids, read_token_files, write_token_files
 from tickloom.session import settings as session_settings
 
-FRAGMENTS = [*" \n\t\r\0\x1c\x85\xa0\u1680\u2003\u2028\u3000'.1é漢あ😀", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\0\x1c\x85\xa0\u1680\u2003\u2028\u3000'.,1éí×я漢あ😀", "  ", "'s", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import re
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickloom.llm.ragged import bytes_of, offsets_of, string_array
@@ -14,6 +16,8 @@ from tickloom.llm.ragged import bytes_of, offsets_of, string_array
 _MAX_REMEMBERED_BYTES = 96 * 2**20
 _BYTES_PER_ENTRY = 150
 _WORDS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters on which all versions of Unicode agree.
+_ONE_PRE_TOKEN = r"\A ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώА-я]+\z"
 
 
 class TokenEncoder:
@@ -43,7 +47,7 @@ class TokenEncoder:
         data, bounds = bytes_of(texts)
         cuts = _word_cuts(data, bounds)
         words = string_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = _as_list(words.dictionary)
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         self._learn([word for word in distinct if word not in self._known])
@@ -51,20 +55,41 @@ class TokenEncoder:
         return ids.view(np.uint32), offsets[np.searchsorted(cuts, bounds)] // 4
 
     def _learn(self, words: list[str]) -> None:
-        calls = (words[start : start + _WORDS_PER_CALL] for start in range(0, len(words), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        lists = (encode([call], is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
-        ids = np.fromiter(chain.from_iterable(lists), np.uint32)
+        """Encode words. One of letters alone is a single pre-token, so it skips the library's costly splitting."""
+        strings = pa.array(words, pa.large_string())
+        is_whole = pc.match_substring_regex(strings, _ONE_PRE_TOKEN)
+        whole, mixed = strings.filter(is_whole), strings.filter(pc.invert(is_whole))
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [token.id for word in _in_byte_alphabet(whole) for token in merge(word)]
+        for start in range(0, len(mixed), _WORDS_PER_CALL):
+            call = mixed[start : start + _WORDS_PER_CALL].to_pylist()
+            ids += encode(call, is_pretokenized=True, add_special_tokens=False).ids
+        ids = np.array(ids, np.uint32)
+
         # A word's ids end where the tokens have spelled as many bytes as the words so far.
-        spelled, word_bounds = bytes_of(pa.array(words, pa.large_string()))
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_bounds)
+        strings = pa.concat_arrays([whole, mixed])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_of(strings)[1])
         encoded = string_array(ids.view(np.uint8), 4 * offsets).view(pa.large_binary())
-        self._known.update(zip(words, encoded.to_numpy(zero_copy_only=False)))
-        self._known_bytes += spelled.nbytes + ids.nbytes + _BYTES_PER_ENTRY * len(words)
+        self._known.update(zip(_as_list(strings), _as_list(encoded)))
+        self._known_bytes += strings.nbytes + ids.nbytes + _BYTES_PER_ENTRY * len(words)
+
+
+def _as_list(strings: pa.Array) -> list:
+    """Several times as fast as ``to_pylist``."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
+def _in_byte_alphabet(words: pa.Array) -> list[str]:
+    """Words as a byte-level model spells them: visible Latin-1 bytes as they are, the others from U+0100 on."""
+    is_visible = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+    alphabet = np.where(is_visible, np.arange(256), 255 + np.cumsum(~is_visible)).astype("<u2")
+    data, offsets = bytes_of(words)
+    spelled = alphabet[data].tobytes().decode("utf-16-le")
+    return [spelled[start:end] for start, end in pairwise(offsets.tolist())]
 
 
 def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
-    """Whether tokens spell the text's bytes, and none reaches from a word into the white space after it."""
+    """Whether tokens spell the text's bytes, and none reaches across one of :func:`_word_cuts`."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
@@ -75,18 +100,23 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.end_of_word_suffix or model.continuing_subword_prefix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(
-            not (added.lstrip or added.rstrip) and all("!" <= character <= "~" for character in added.content)
+            re.fullmatch(r"[\w<|>\[\]/]+", added.content, re.ASCII) and not (added.lstrip or added.rstrip)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that follows a character which is surely no white space."""
+    """Places where the byte-level pattern splits whatever surrounds them.
+
+    They are the ends of the texts, each space or line feed after a character that is surely no white space,
+    and each full stop or comma after a small ASCII letter.
+    """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
     # In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     cuts[2:-1] &= data[:-2] != 0xC2
     cuts[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    cuts[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts[bounds] = True
     return np.flatnonzero(cuts)
