@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.joins import with_group_totals
+from tickloom.llm.joins import split_by_id, with_group_totals
 from tickloom.llm.shingles import MINWISE_TOKENS
 from tickloom.sources.storage import materialize
 
@@ -37,10 +37,10 @@ def final_nodes(sketches: DataFrame, threshold: float, recall: float, small_node
         members = materialize(with_group_totals(members, ["node"], {"size": F.count("*")}, having=F.col("size") > 1))
         goes_on = (F.col("size") > small_node) & F.lit(depth < DEPTHS[-1])
         ended = members.where(~goes_on) if ended is None else ended.union(members.where(~goes_on))
-        if members.where(goes_on).isEmpty():
+        if (crowded := members.where(goes_on)).isEmpty():
             break
-        crowded = members.where(goes_on).groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        descending, depth_reached = sketches.join(crowded, "doc_id"), depth
+        nodes = crowded.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        descending, depth_reached = materialize(split_by_id(sketches, crowded)[0].join(nodes, "doc_id")), depth
     return ended
 
 

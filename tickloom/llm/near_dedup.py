@@ -59,7 +59,8 @@ def near_duplicates(
         totals = {"class_id": F.min("doc_id"), "copies": F.count("*")}
         copies = with_group_totals(filled.select("doc_id", "digest"), ["digest"], totals, having=F.col("copies") > 1)
         copies = materialize(copies.where("doc_id > class_id"))
-        distinct = filled.join(copies, ["doc_id", "digest"], "left_anti").drop("digest")
+        doubtful, spared = split_by_id(filled, copies)
+        distinct = spared.unionByName(materialize(doubtful.join(copies, ["doc_id", "digest"], "left_anti")))
         nodes = materialize(_with_pivots(final_nodes(distinct, threshold, recall, small_node)))
         first = _compare(_tiles_around_pivots(nodes, block_seats), texts, shingle_words, threshold)
         second = _compare(_tiles_of_open_nodes(nodes, first, block_seats), texts, shingle_words, threshold)
