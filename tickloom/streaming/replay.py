@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import settings
-from tickloom.sources.storage import exists, make_folder, move, scratch_folder, stored_bytes, write_table
+from tickloom.sources.storage import exists, move, scratch_folder, stored_bytes, write_table
 from tickloom.sources.topics import FolderFeed, Start
 from tickloom.streaming.running import Run, Stage, Until, execute
 
@@ -40,7 +40,8 @@ def replay(
     feeds = [replace(recording, path=f"{folder}/feed-{number}") for number, recording in enumerate(recordings)]
     for recording, feed in zip(recordings, feeds):
         write_table(_in_waves(spark, recording, cuts), f"{feed.path}-waiting", ["wave"])
-        make_folder(spark, feed.path)
+        # An empty file gives the job a first batch, and so its outputs, even if nothing was recorded.
+        write_table(recording.read(spark).limit(0), feed.path)
     # Every state partition costs files in every batch, and more than one per core gains nothing.
     with settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
         for wave in range(len(cuts) + 1):
