@@ -24,6 +24,15 @@ CORE_QUERIES = [
     "stream_next_move",
 ]
 
+# These read back a partitioned table, which has no files at all if it is empty.
+PARTITIONED_QUERIES = [
+    "stream_latest_price",
+    "stream_tick_dedup",
+    "zscore_daily_increment",
+    "zscore_store_retention",
+    "zscore_store_upsert",
+]
+
 # These take another route once a group is too large for one task.
 SPLITTING_QUERIES = [
     "events_next_move",
@@ -55,7 +64,7 @@ def test_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", CORE_QUERIES)
+@pytest.mark.parametrize("name", [*CORE_QUERIES, "symbol_return_peers", "zscore_store_retention"])
 def test_on_sample_tables(spark, data_dir, name):
     assert_matches_sql(spark, name, data_dir / "sf0.01")
 
@@ -65,7 +74,7 @@ def test_with_crowded_groups_split(spark, awkward_dir, small_groups, name):
     assert_matches_sql(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", [*CORE_QUERIES, "stream_tick_dedup", "zscore_daily_increment", "zscore_store_upsert"])
+@pytest.mark.parametrize("name", [*CORE_QUERIES, *PARTITIONED_QUERIES])
 def test_on_empty_tables(spark, tmp_path, name):
     assert_matches_sql(spark, name, write_tables(tmp_path))
 

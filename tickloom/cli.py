@@ -6,7 +6,7 @@ import argparse
 import inspect
 import os
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,7 @@ from tickloom.plans.catalog import QUERIES, Query
 from tickloom.plans.health import jobs as health
 from tickloom.plans.ingest import jobs as ingest
 from tickloom.plans.learned import jobs as learned
+from tickloom.plans.live.jobs import reconcile_outputs
 from tickloom.plans.moves import jobs as moves
 from tickloom.plans.moving import jobs as moving
 from tickloom.plans.scoring import jobs as scoring
@@ -53,6 +54,7 @@ LIVE_JOBS = [
     live.publish_scores,
     live.load_scores,
     live.polls_to_store,
+    live.polls_to_all_outputs,
     live.publish_next_moves,
     live.publish_moves_at_once,
     live.land_ticks,
@@ -81,6 +83,8 @@ BATCH_JOBS = [
     store.set_up_store,
     store.upsert_scores,
     store.export_scores,
+    store.expire_scores,
+    reconcile_outputs,
     health.summarise_coverage,
     learned.fit_forecast,
     learned.apply_forecast,
@@ -107,6 +111,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     float: (float, "X"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
     date | None: (date.fromisoformat, "YYYY-MM-DD"),
+    datetime: (lambda text: datetime.strptime(text, "%Y-%m-%dT%H:%M%z"), "YYYY-MM-DDThh:mmZ"),
     Micros: (parse_duration, "DURATION"),
     Ladder: (Ladder.parse, "DURATION,..."),
     PollLog: (PollLog, "PATH"),

@@ -211,3 +211,15 @@ def window_correlations(scores: DataFrame, ladder: Ladder = LADDER) -> DataFrame
         .groupBy("symbol", "short_window", "long_window")
         .agg(F.count("*").alias("instant_count"), correlation("short_score", "long_score").alias("correlation"))
     )
+
+
+def minute_summaries(scores: DataFrame) -> DataFrame:
+    """One row per symbol, window and minute: how many rows it has, and the count, range and mean of finite scores."""
+    finite = F.when(is_finite("zscore_price"), F.col("zscore_price"))
+    return scores.groupBy("symbol", "window_name", floor_time("event_time", MINUTE).alias("event_time")).agg(
+        F.avg(finite).alias("zscore_price"),
+        F.count("*").alias("row_count"),
+        F.count(finite).alias("score_count"),
+        F.min(finite).alias("min_zscore"),
+        F.max(finite).alias("max_zscore"),
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.durations import DAY, HOUR
 from tickloom.functions.prices import is_valid_tick
-from tickloom.operators import health, published, sketches
+from tickloom.operators import health, profiles, published, sketches
 from tickloom.plans.health import jobs
 from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import Tables, read_archive
@@ -57,3 +59,11 @@ def approx_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
         for grain, period in (("hour", HOUR), ("day", DAY))
     )
     return hours.unionByName(days)
+
+
+def topic_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types that each topic really carries, and since when."""
+    tables = Tables(spark, folder)
+    topics = {"tick": tables.tick_topic, "moving": tables.stats_topic, "zscore": tables.score_topic}
+    named = (topic.read(spark).withColumn("topic", F.lit(f"{kind}_messages")) for kind, topic in topics.items())
+    return profiles.field_profile(reduce(DataFrame.union, named))

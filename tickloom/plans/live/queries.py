@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.durations import LADDER
+from tickloom.plans.live.jobs import reconcile_outputs
 from tickloom.sources import messages
 from tickloom.sources.score_store import FolderStore
 from tickloom.sources.storage import scratch_folder
@@ -19,6 +20,9 @@ from tickloom.streaming import jobs
 from tickloom.streaming.replay import replay
 from tickloom.streaming.running import Stage
 
+# Each short line of the poll log leads to dozens of statistics messages, which are longer.
+_CHAIN_GROWTH = 64
+
 
 def _replay_into_table(spark: SparkSession, job: Callable[..., list[Stage]], *recordings: FolderFeed) -> DataFrame:
     table = f"{scratch_folder(spark)}/table"
@@ -62,12 +66,21 @@ def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """What the six collections hold after the whole chain has run on the poll log."""
     scratch = scratch_folder(spark)
     topics = {name: FolderTopic(f"{scratch}/{name}") for name in ("ticks", "stats", "scores")}
-    store = FolderStore(f"{scratch}/store")
-    # Each short log line leads to dozens of statistics messages, which are longer.
-    replay(spark, partial(jobs.polls_to_store, store=store, **topics), Tables(spark, folder).polls, growth=64)
+    store, polls = FolderStore(f"{scratch}/store"), Tables(spark, folder).polls
+    replay(spark, partial(jobs.polls_to_store, store=store, **topics), polls, growth=_CHAIN_GROWTH)
     return store.read(spark)
 
 
+def stream_chain_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the five live stages wrote from the poll log, per symbol and minute."""
+    scratch = scratch_folder(spark)
+    topics = {name: FolderTopic(f"{scratch}/{name}") for name in ("ticks", "stats", "scores")}
+    topics |= {side: FolderTopic(scratch_folder(spark)) for side in ("higher", "lower")}
+    job = partial(jobs.polls_to_all_outputs, store=FolderStore(f"{scratch}/store"), **topics)
+    replay(spark, job, Tables(spark, folder).polls, growth=_CHAIN_GROWTH)
+    return reconcile_outputs(spark, store=f"{scratch}/store", output=f"{scratch}/tallies", **topics)
+
+
 def _replay_into_waits(spark: SparkSession, job: Callable[..., list[Stage]], ticks: FolderTopic) -> DataFrame:
     higher, lower = FolderTopic(scratch_folder(spark)), FolderTopic(scratch_folder(spark))
     replay(spark, partial(job, higher=higher, lower=lower), ticks)
@@ -97,7 +110,10 @@ def stream_tick_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's current price at the end of the tick topic."""
-    return _replay_into_table(spark, jobs.track_latest_prices, Tables(spark, folder).tick_topic).drop("bucket")
+    table = f"{scratch_folder(spark)}/table"
+    replay(spark, partial(jobs.track_latest_prices, table=table), Tables(spark, folder).tick_topic)
+    schema = "symbol string, event_time timestamp_ltz, price double, message_id bigint, tick_count bigint"
+    return spark.read.schema(schema).parquet(table).drop("bucket")
 
 
 def stream_price_bars(spark: SparkSession, folder: str) -> DataFrame:

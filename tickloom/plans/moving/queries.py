@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.durations import MINUTE, SPARSE_LADDER
-from tickloom.operators import bars, clipping, moving, sketches
+from tickloom.operators import bars, clipping, moving, peers, sketches
 from tickloom.plans.moving import jobs
 from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import Tables
@@ -75,3 +75,8 @@ def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def mean_reversion_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and hour, how strongly the price is pulled back each second."""
     return bars.fit_mean_reversion(Tables(spark, folder).ticks())
+
+
+def symbol_return_peers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each symbol, the five others whose 30-second returns follow its own most closely."""
+    return peers.return_peers(Tables(spark, folder).ticks())

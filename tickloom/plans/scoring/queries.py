@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.durations import NO_GRID, SPARSE_LADDER
-from tickloom.operators import published, scores
+from tickloom.operators import published, scores, trades
 from tickloom.plans.scoring import jobs
 from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import Tables
@@ -58,3 +58,8 @@ def zscore_vs_next_move(spark: SparkSession, folder: str) -> DataFrame:
 def zscore_forward_returns(spark: SparkSession, folder: str) -> DataFrame:
     """The returns that follow extreme 5-minute scores."""
     return scores.signal_returns(Tables(spark, folder).ticks())
+
+
+def zscore_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trade of betting against stretched 5-minute scores, one position per symbol at a time."""
+    return trades.reversion_trades(Tables(spark, folder).ticks())

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tickloom.durations import LADDER, Ladder
-from tickloom.functions.times import utc_date
-from tickloom.operators.stored_scores import SCORE_GROUP, nest_scores, newest_updates
+from tickloom.durations import LADDER, MINUTE, Ladder
+from tickloom.functions.times import floor_time, utc_date
+from tickloom.operators.stored_scores import SCORE_GROUP, minute_summaries, nest_scores, newest_updates
 from tickloom.sources import messages
 from tickloom.sources.storage import materialize, update_table, write_table
-from tickloom.sources.tables import read_scores
+from tickloom.sources.tables import SCORE_SCHEMA, read_scores
 from tickloom.sources.topics import Topic
 
 _LAYOUT = ["collection", "event_date"]
+_STORED_SCHEMA = f"{SCORE_SCHEMA}, message_id bigint, collection string, event_date date"
 
 
 def _laid_out(scores: DataFrame, ladder: Ladder) -> DataFrame:
@@ -49,3 +54,24 @@ def export_scores(spark: SparkSession, scores: str, sink: Topic, ladder: Ladder
     nested = materialize(nest_scores(read_scores(spark, scores), ladder))
     sink.publish(messages.encode_scores(nested))
     return nested
+
+
+def expire_scores(spark: SparkSession, store: str, summaries: str, cutoff: datetime) -> DataFrame:
+    """Replace the stored scores of all minutes before a cutoff by their summaries, and return both tiers.
+
+    Summaries are stored first, under a name made from the files that they came from. A run that was
+    stopped before it changed those files is thus replaced by the next one, and any other is added to.
+    """
+
+    def without_expired(stored: DataFrame) -> DataFrame:
+        has_expired = F.coalesce(F.col("event_time") < floor_time(F.lit(cutoff), MINUTE), F.lit(False))
+        source = hashlib.sha256("\n".join(sorted(stored.inputFiles())).encode()).hexdigest()[:16]
+        write_table(minute_summaries(stored.where(has_expired)), f"{summaries}/from-{source}")
+        return stored.where(~has_expired)
+
+    raw = update_table(
+        spark, store, StructType.fromDDL(_STORED_SCHEMA), without_expired, _LAYOUT, keep_other_partitions=False
+    ).select(*SCORE_GROUP, "zscore_price")
+    minutes = spark.read.schema(minute_summaries(raw).schema).parquet(summaries, recursiveFileLookup=True)
+    unchanged = raw.withColumns({"tier": F.lit("raw"), "row_count": F.lit(1)})
+    return minutes.select(F.lit("minute").alias("tier"), "*").unionByName(unchanged, allowMissingColumns=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import sketches, stored_scores
@@ -10,6 +12,8 @@ from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FolderTopic
 
+RETENTION_CUTOFF = datetime(2024, 5, 13, tzinfo=UTC)
+
 
 def zscore_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored scores after the score topic's newest messages have replaced what they mention."""
@@ -61,3 +65,10 @@ def zscore_window_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def approx_zscore_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each window's estimated score quantiles, to set alert thresholds from the data."""
     return sketches.score_quantiles(Tables(spark, folder).scores())
+
+
+def zscore_store_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored scores, with those before the cutoff reduced to one summary per symbol and minute."""
+    scratch = scratch_folder(spark)
+    jobs.set_up_store(spark, Tables(spark, folder).score_table, f"{scratch}/store")
+    return jobs.expire_scores(spark, f"{scratch}/store", f"{scratch}/minutes", RETENTION_CUTOFF)

@@ -207,10 +207,12 @@ def update_table(
     schema: StructType,
     change: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
+    *,
+    keep_other_partitions: bool = True,
 ) -> DataFrame:
     """Rewrite a table, which may not exist yet, from its own rows, and read it back.
 
-    ``change`` maps the stored rows to the new ones; of a partitioned table it returns only the
+    ``change`` maps the stored rows to the new ones; of a partitioned table it need return only the
     partitions to replace. The new rows go to a journal beside the table before the table is
     touched, and the next update first finishes a journal that a stopped one left pending. Only one
     writer may update a table at a time.
@@ -218,16 +220,17 @@ def update_table(
     journal = f"{path.rstrip('/')}.journal"
 
     def apply_journal() -> DataFrame:
+        is_partial = bool(partition_by) and read_note(spark, f"{journal}/status") == "pending"
         rows = spark.read.schema(schema).parquet(f"{journal}/rows")
         if partition_by:
             rows = rows.hint("rebalance", *partition_by)
-        table = write_table(rows, path, partition_by, keep_other_partitions=bool(partition_by))
+        table = write_table(rows, path, partition_by, keep_other_partitions=is_partial)
         write_note(spark, f"{journal}/status", "applied")
         return table
 
-    if read_note(spark, f"{journal}/status") == "pending":
+    if read_note(spark, f"{journal}/status").startswith("pending"):
         apply_journal()
     make_folder(spark, path)
     write_table(change(spark.read.schema(schema).parquet(path)), f"{journal}/rows")
-    write_note(spark, f"{journal}/status", "pending")
+    write_note(spark, f"{journal}/status", "pending" if keep_other_partitions else "pending as a whole")
     return apply_journal()

@@ -140,6 +140,14 @@ def polls_to_store(
     yield from load_scores(run.part("load", start=Start.EARLIEST), scores, store, ladder)
 
 
+def polls_to_all_outputs(
+    run: Run, source: PollLog, ticks: Topic, stats: Topic, scores: Topic, store: ScoreStore, higher: Topic, lower: Topic
+) -> Iterator[Stage]:
+    """Run the chain from polls to the score store, and publish the waits of its ticks as well."""
+    yield from polls_to_store(run, source, ticks, stats, scores, store)
+    yield from publish_next_moves(run.part("waits", start=Start.EARLIEST), ticks, higher, lower)
+
+
 def publish_next_moves(
     run: Run, source: Topic, higher: Topic, lower: Topic, horizon: Micros = HORIZON, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
