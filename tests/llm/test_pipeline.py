@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -10,6 +11,12 @@ from tickloom.llm.queries import read_table
 from tickloom.sources.storage import materialize
 
 
+@pytest.fixture(autouse=True)
+def default_batches_afterwards(spark):
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def test_each_stage_removes_its_planted_document(spark, data_dir):
     rng, folder = random.Random(1), str(data_dir / "sf0.01")
     copied, reworded, clean = " ".join(words(rng, 80)), words(rng, 120), " ".join(words(rng, 80))

@@ -5,8 +5,6 @@ import random
 import re
 from collections import Counter
 
-import pytest
-
 from tickloom.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
 
 RULES = [
