@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.durations import BATCH_INTERVAL, HORIZON, HOUR, MINUTE, SECOND, Micros
 from tickloom.functions.prices import wait_seconds
 from tickloom.functions.reshape import row_per
 from tickloom.functions.times import floor_time, period_number, shift
-from tickloom.operators.crossings import SIDES, first_crossings
+from tickloom.operators.crossings import SIDES, extreme_prices, first_crossings
 from tickloom.operators.measures import Barriers, Extremes, LastPrice, Span, Tally
 from tickloom.operators.ordering import hourly_stretches, with_max_before
 from tickloom.operators.slices import measure_ticks
@@ -143,7 +143,11 @@ def _buffered_quotes(batched: DataFrame, horizon: Micros) -> DataFrame:
         .join(buffers, "batch")
         .where(F.col("block") >= period_number("buffer_start", horizon))
     )
-    quotes = batched.groupBy("symbol", "event_time", "price").agg(F.min("batch").alias("first_seen"))
+    # A quote matters only if it is a new low or high for its instant, so a crowded instant keeps few.
+    extremes = extreme_prices(batched, ["symbol", "event_time", F.col("batch").alias("first_seen")])
+    so_far = Window.partitionBy("symbol", "event_time").orderBy("first_seen", "price")
+    low, high = (bound("price").over(so_far.rowsBetween(Window.unboundedPreceding, -1)) for bound in (F.min, F.max))
+    quotes = extremes.withColumn("is_known", F.col("price").between(low, high)).where("is_known IS NOT TRUE")
     time = F.col("event_time")
     return (
         quotes.withColumn("block", block)

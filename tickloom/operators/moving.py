@@ -13,7 +13,7 @@ from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.durations import GRID, LADDER, MINUTE, SECOND, Ladder, Micros
@@ -187,11 +187,14 @@ def decayed_average(ticks: DataFrame, half_life: Micros = MINUTE) -> DataFrame:
     """At each instant, the mean of all prices so far with weights that halve every ``half_life``.
 
     Within a short block of time, weights are stated as of the block's start, which makes the
-    recurrence a running sum. What earlier blocks add is worked out on one row per block.
+    recurrence a running sum. What earlier blocks add is worked out on one row per block, and what
+    earlier seconds of the block add on one row per second, so no window holds more than a second's instants.
     """
     block_length = _HALF_LIVES_PER_BLOCK * half_life
     growth = F.pow(2.0, F.pmod(F.unix_micros("event_time"), block_length) / half_life)
-    weighted = ticks.withColumn("block", period_number("event_time", block_length))
+    weighted = ticks.withColumns(
+        {"block": period_number("event_time", block_length), "second": period_number("event_time", SECOND)}
+    )
     sums = [F.sum(growth).alias("weight"), F.sum(growth * F.col("price")).alias("value")]
 
     remembered = _HALF_LIVES_TO_ZERO // _HALF_LIVES_PER_BLOCK + 1
@@ -203,18 +206,30 @@ def decayed_average(ticks: DataFrame, half_life: Micros = MINUTE) -> DataFrame:
 
         return F.aggregate("earlier", F.lit(0.0), add).alias(f"carried_{column}")
 
-    carries = (
-        weighted.groupBy("symbol", "block")
-        .agg(*sums)
+    seconds = weighted.groupBy("symbol", "block", "second").agg(*sums)
+    block_carries = (
+        seconds.groupBy("symbol", "block")
+        .agg(F.sum("weight").alias("weight"), F.sum("value").alias("value"))
         .withColumn("earlier", F.collect_list(F.struct("block", "weight", "value")).over(earlier_blocks))
         .select("symbol", "block", carried("weight"), carried("value"))
     )
 
-    so_far = Window.partitionBy("symbol", "block").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
-    weight, value = (F.sum(column).over(so_far) + F.col(f"carried_{column}") for column in ("weight", "value"))
+    def with_carry(column: str, frame: WindowSpec) -> Column:
+        return F.coalesce(F.sum(column).over(frame), F.lit(0.0)) + F.col(f"carried_{column}")
+
+    earlier_seconds = Window.partitionBy("symbol", "block").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    carries = (
+        seconds.join(block_carries, ["symbol", "block"])
+        .withColumns({f"carried_{column}": with_carry(column, earlier_seconds) for column in ("weight", "value")})
+        .drop("weight", "value")
+    )
+
+    second = ["symbol", "block", "second"]
+    so_far = Window.partitionBy(second).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    weight, value = (with_carry(column, so_far) for column in ("weight", "value"))
     return (
-        weighted.groupBy("symbol", "block", "event_time")
+        weighted.groupBy(*second, "event_time")
         .agg(*sums)
-        .join(carries, ["symbol", "block"])
+        .join(carries, second)
         .select("symbol", "event_time", (weight / growth).alias("total_weight"), (value / weight).alias("avg_price"))
     )
