@@ -59,6 +59,7 @@ LIVE_JOBS = [
     live.publish_moves_at_once,
     live.land_ticks,
     live.land_distinct_ticks,
+    live.resequence_ticks,
     live.track_latest_prices,
     live.record_bars,
     live.record_sessions,

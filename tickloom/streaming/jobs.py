@@ -25,7 +25,7 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.moving import Ends
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
-from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table
+from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table, write_table
 from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
@@ -34,6 +34,7 @@ from tickloom.streaming.moving import live_plateaus
 from tickloom.streaming.polls import first_copies
 from tickloom.streaming.running import Run, Stage
 from tickloom.streaming.scores import live_scores, unmatched_ticks
+from tickloom.streaming.sequence import hold_until_settled, number_released
 from tickloom.streaming.ticks import (
     SESSION_CLOCK_SHIFT,
     finished_bars,
@@ -192,16 +193,35 @@ def land_distinct_ticks(
     run: Run, source: Topic, table: str, late_table: str, allowance: Micros = TICK_ALLOWANCE
 ) -> list[Stage]:
     """Append timely ticks without their repeats to a table divided by date, and set late ticks aside."""
-    timely_run, late_run = run.part("timely"), run.part("late")
+    timely_run = run.part("timely")
     timely = without_repeats(_timely_ticks(timely_run, source, allowance))
     by_date = timely.withColumn("event_date", utc_date("event_time"))
-    late = messages.decode_ticks(late_run.read(source)).where(is_late(allowance))
     return [
         Stage(timely_run, table_sink(by_date, table).partitionBy("event_date")),
-        Stage(late_run, table_sink(late, late_table)),
+        _set_late_ticks_aside(run.part("late"), source, late_table, allowance),
     ]
 
 
+def resequence_ticks(
+    run: Run, source: Topic, table: str, late_table: str, allowance: Micros = TICK_ALLOWANCE
+) -> list[Stage]:
+    """Append timely ticks to a table, numbered per symbol in order of event time, and set late ticks aside."""
+    timely_run = run.part("timely")
+
+    def append(released: DataFrame, number: int) -> None:
+        numbered = number_released(released, number, f"{timely_run.checkpoint}/totals")
+        write_table(numbered, f"{table}/batch={timely_run.batch_name(number)}")
+
+    return [
+        Stage(timely_run, _batch_sink(hold_until_settled(_timely_ticks(timely_run, source, allowance)), append)),
+        _set_late_ticks_aside(run.part("late"), source, late_table, allowance),
+    ]
+
+
+def _set_late_ticks_aside(run: Run, source: Topic, table: str, allowance: Micros) -> Stage:
+    return Stage(run, table_sink(messages.decode_ticks(run.read(source)).where(is_late(allowance)), table))
+
+
 def track_latest_prices(run: Run, source: Topic, table: str, buckets: int = 16) -> list[Stage]:
     """Keep a table with each symbol's current price up to date.
 

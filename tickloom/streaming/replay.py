@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.session import settings
@@ -27,19 +27,21 @@ def replay(
     cuts: Sequence[int] | None = None,
     start: Start = Start.EARLIEST,
     growth: int = 1,
+    lag: Column | int = 0,
 ) -> None:
     """Run ``job(run, *feeds)`` over the recordings in order of arrival, and drain it.
 
     A job keeps up to one batch in its state, so recordings are delivered in waves, and the
     job resumes from its checkpoint for each. ``cuts`` are the arrival times between waves, in
     microseconds since 1970. By default they make waves of equal size, ``growth`` times smaller for
-    a job whose state is that much larger than its input.
+    a job whose state is that much larger than its input. ``lag`` delays the delivery of a record by
+    so many microseconds, to try how the job copes with a feed that is read unevenly.
     """
     cuts = even_cuts(spark, recordings, growth) if cuts is None else cuts
     folder = scratch_folder(spark)
     feeds = [replace(recording, path=f"{folder}/feed-{number}") for number, recording in enumerate(recordings)]
     for recording, feed in zip(recordings, feeds):
-        write_table(_in_waves(spark, recording, cuts), f"{feed.path}-waiting", ["wave"])
+        write_table(_in_waves(spark, recording, cuts, lag), f"{feed.path}-waiting", ["wave"])
         # An empty file gives the job a first batch, and so its outputs, even if nothing was recorded.
         write_table(recording.read(spark).limit(0), feed.path)
     # Every state partition costs files in every batch, and more than one per core gains nothing.
@@ -52,8 +54,8 @@ def replay(
             execute(job(Run(spark, f"{folder}/checkpoint", until, start=start), *feeds))
 
 
-def _in_waves(spark: SparkSession, recording: FolderFeed, cuts: Sequence[int]) -> DataFrame:
-    passed_cuts = F.filter(F.lit(list(cuts)), lambda cut: cut <= F.unix_micros(recording.arrival_column))
+def _in_waves(spark: SparkSession, recording: FolderFeed, cuts: Sequence[int], lag: Column | int) -> DataFrame:
+    passed_cuts = F.filter(F.lit(list(cuts)), lambda cut: cut <= F.unix_micros(recording.arrival_column) + lag)
     return recording.read(spark).withColumn("wave", F.size(passed_cuts))
 
 
