@@ -106,6 +106,27 @@ def test_a_window_end_is_published_once_its_allowance_has_passed(spark, run, sen
     assert published() == [(at(0.1), 2.0), (at(0.2), 3.0)]
 
 
+def test_a_batch_writes_little_state_however_full_the_windows_are(spark, run, sender, tmp_path):
+    sink, ladder = FolderTopic(str(tmp_path / "stats")), Ladder.parse("2s,1m,15m")
+
+    def bytes_written_for(slots):
+        sender.send(*(tick_message("A", slot / 10, 100 + slot * slot % 97) for slot in slots if slot % 1_000 > 40))
+        query = jobs.publish_moving_stats(run, sender.topic, sink, ladder)[0].start()
+        query.awaitTermination()
+        metrics = (report.stateOperators[0].customMetrics for report in query.recentProgress)
+        return max(batch["rocksdbTotalBytesWritten"] for batch in metrics)
+
+    whole_window = bytes_written_for(range(9_000))
+    assert 0 < bytes_written_for(range(9_000, 9_050)) < whole_window / 20
+    assert 0 < bytes_written_for(range(9_050, 9_150)) < whole_window / 20
+    bytes_written_for(range(12_000, 12_300))
+    execute(jobs.publish_moving_stats(replace(run, until=Until.DRAINED), sender.topic, sink, ladder))
+    moments = [f"windows[{place}].{moment}_price" for place in range(3) for moment in ("avg", "std")]
+    published = messages.decode_stats(sink.read(spark)).selectExpr("symbol", "event_time", *moments)
+    expected = moving_stats(messages.decode_ticks(sender.topic.read(spark)), ladder)
+    assert_same_rows(published.toDF(*expected.columns), expected.toArrow())
+
+
 def test_progress_reports_count_the_late_messages(run, sender, tmp_path):
     sender.send(*(tick_message("A", 0, 1.0, delay) for delay in (1, 10, 11)))
     query = jobs.record_bars(run, sender.topic, str(tmp_path / "bars"))[0].start()

@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-JOB_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+JOB_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    **ROCKSDB_STATE,
     # Batches of ticks are bounded well enough by their row limit. Under any other byte limit Spark
     # weighs the batch after every row, which takes four times as long as sending the rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),

@@ -9,9 +9,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import (
+    ExpiredTimerInfo,
+    StatefulProcessor,
+    StatefulProcessorHandle,
+    TimerValues,
+)
 
 from tickloom.durations import DAY, MILLISECOND
 from tickloom.functions.reshape import schema_of
@@ -22,6 +28,7 @@ _SQL_TYPES = {"i": "bigint", "f": "double"}
 _LAST_PANDAS_TIME = 100_000 * DAY
 # Where the clock stands until the first watermark: before any time with a four-digit year.
 _START_OF_TIME = -1_000_000 * DAY
+_STATE_SCHEMA = "since bigint, waiting binary, memory binary"
 
 
 class Step(NamedTuple):
@@ -32,6 +39,14 @@ class Step(NamedTuple):
     wake_at: int | None = None
 
 
+class _Turn(NamedTuple):
+    """A series' output in one batch, its state unless it is forgotten, and when it must run again."""
+
+    output: list[pd.DataFrame]
+    state: tuple[int, bytes, bytes] | None
+    wake_at: int | None
+
+
 class Fold(ABC):
     """Sees each series' records once they are settled, oldest first, and keeps a memory between batches.
 
@@ -57,44 +72,91 @@ class Fold(ABC):
         """Run the fold on clocked rows that have the key columns and whatever ``condense`` needs."""
         record = {name: _SQL_TYPES[self.record[name].kind] for name in self.record.names}
         condensed = rows.drop("received_at").mapInArrow(self._condense_batches, schema_of({**self.keys, **record}))
-        return (
-            settled_by(condensed, F.timestamp_micros(F.least("due", F.lit(_LAST_PANDAS_TIME))), made_from=rows)
-            .groupBy(*self.keys)
-            .applyInPandasWithState(
-                self._update,
-                outputStructType=schema_of({**self.keys, **self.output}),
-                stateStructType="since bigint, waiting binary, memory binary",
-                outputMode="append",
-                timeoutConf=GroupStateTimeout.EventTimeTimeout,
-            )
-        )
+        clocked = settled_by(condensed, F.timestamp_micros(F.least("due", F.lit(_LAST_PANDAS_TIME))), made_from=rows)
+        return self._with_state(clocked.groupBy(*self.keys), schema_of({**self.keys, **self.output}))
+
+    def _with_state(self, series: GroupedData, schema: str) -> DataFrame:
+        timeout = GroupStateTimeout.EventTimeTimeout
+        return series.applyInPandasWithState(self._update, schema, _STATE_SCHEMA, "append", timeout)
 
     def _condense_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from self.condense(pa.table(batch)).select([*self.keys, *self.record.names]).to_batches()
 
     def _update(self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        since, waiting, memory = state.getOption or (_START_OF_TIME, b"", b"")
+        watermark_ms = state.getCurrentWatermarkMs()
+        turn = self._take_turn(key, frames, state.getOption, watermark_ms)
+        yield from turn.output
+        if turn.state is None:
+            state.remove()
+            return
+        state.update(turn.state)
+        if turn.wake_at is not None:
+            # A timeout fires once the watermark is beyond it, and must not be set behind the watermark.
+            state.setTimeoutTimestamp(max(turn.wake_at // MILLISECOND - 1, watermark_ms, 1))
+
+    def _take_turn(self, key: tuple, frames: Iterable[pd.DataFrame], state: tuple | None, watermark_ms: int) -> _Turn:
+        since, waiting, memory = state or (_START_OF_TIME, b"", b"")
         arrived = (np.rec.fromarrays([frame[name] for name in self.record.names], self.record) for frame in frames)
         records = np.concatenate([np.frombuffer(waiting, self.record), *arrived])
         records = records[np.argsort(records["due"], kind="stable")]
 
-        watermark_ms = state.getCurrentWatermarkMs()
         until = watermark_ms * MILLISECOND or _START_OF_TIME
         settled, waiting = np.split(records, [np.searchsorted(records["due"], until, side="right")])
         step = self.advance(settled, np.frombuffer(memory, self.memory), since, until)
-        for columns in step.output:
-            if any(map(len, columns.values())):
-                yield pd.DataFrame({**dict(zip(self.keys, key)), **columns})
-
+        filled = (columns for columns in step.output if any(map(len, columns.values())))
+        output = [pd.DataFrame({**dict(zip(self.keys, key)), **columns}) for columns in filled]
         if not len(waiting) and not len(step.memory):
-            state.remove()
-            return
-        state.update((until, waiting.tobytes(), step.memory.tobytes()))
-        alarms = [time for time in (step.wake_at, *waiting["due"][:1]) if time is not None]
-        if alarms:
-            # A timeout fires once the watermark is beyond it, and must not be set behind the watermark.
-            state.setTimeoutTimestamp(max(int(min(alarms)) // MILLISECOND - 1, watermark_ms, 1))
+            return _Turn(output, None, None)
+        alarms = [int(time) for time in (step.wake_at, *waiting["due"][:1]) if time is not None]
+        return _Turn(output, (until, waiting.tobytes(), step.memory.tobytes()), min(alarms, default=None))
+
+
+class ShelvedFold(Fold, StatefulProcessor):
+    """A fold whose series each have a shelf of numbered chunks beside their memory. Needs the RocksDB state store.
+
+    The memory is rewritten in every batch. A chunk is written once, and read only when ``advance`` asks for it.
+    """
+
+    def shelve(self, number: int, chunk: np.ndarray) -> None:
+        self._shelf.updateValue((int(number),), (chunk.tobytes(),))
+
+    def fetch(self, number: int) -> np.ndarray:
+        return np.frombuffer(self._shelf.getValue((int(number),))[0], self.memory)
+
+    def discard(self, number: int) -> None:
+        self._shelf.removeKey((int(number),))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._timers = handle
+        self._head = handle.getValueState("head", f"timer_ms bigint, {_STATE_SCHEMA}")
+        self._shelf = handle.getMapState("shelf", "number bigint", "chunk binary")
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterable[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        watermark_ms = timerValues.getCurrentWatermarkInMs()
+        old_timer, *state = self._head.get() or (None,)
+        turn = self._take_turn(key, rows, tuple(state), watermark_ms)
+        # Unlike a timeout, a timer fires as soon as the watermark reaches it.
+        timer = None if turn.wake_at is None else max(-(-turn.wake_at // MILLISECOND), watermark_ms + 1)
+        if old_timer not in (None, timer):
+            self._timers.deleteTimer(old_timer)
+        if timer not in (None, old_timer):
+            self._timers.registerTimer(timer)
+        if turn.state is None:
+            self._head.clear()
+        else:
+            self._head.update((timer, *turn.state))
+        return iter(turn.output)
+
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[pd.DataFrame]:
+        return self.handleInputRows(key, (), timerValues)
+
+    def _with_state(self, series: GroupedData, schema: str) -> DataFrame:
+        return series.transformWithStateInPandas(self, schema, outputMode="append", timeMode="eventTime")
 
 
 def aggregate(rows: pa.Table, keys: Iterable[str], **aggregates: tuple[str, str]) -> pa.Table:

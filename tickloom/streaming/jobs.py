@@ -23,6 +23,7 @@ from tickloom.durations import (
 from tickloom.functions.prices import is_late
 from tickloom.functions.times import utc_date
 from tickloom.operators.moving import Ends
+from tickloom.session import ROCKSDB_STATE
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
 from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table, write_table
@@ -97,7 +98,7 @@ def publish_moving_stats(
 ) -> list[Stage]:
     """Publish each symbol's moving means and deviations, by default at every grid point."""
     plateaus = live_plateaus(_timely_ticks(run, source, allowance), ladder, grid, ends)
-    return [Stage(run, sink.sink(messages.encode_stats(plateaus, ladder)))]
+    return [Stage(run, sink.sink(messages.encode_stats(plateaus, ladder)), ROCKSDB_STATE)]
 
 
 def publish_scores(

@@ -2,10 +2,16 @@
 
 The state is one pane per filled slot of the longest window, whatever the tick rate. It is kept by
 symbol and slice of time, so a long backlog of one symbol is spread over many bounded groups.
+
+Panes are sealed in chunks of time, each written once. A batch rewrites only one summary per chunk
+and the newest panes, and reads only the chunks through which the edge of a window passes.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,7 +29,7 @@ from tickloom.operators.moving import (
     plateau_columns,
     with_window_ends,
 )
-from tickloom.streaming.folds import Fold, Step, first_of_each_time
+from tickloom.streaming.folds import ShelvedFold, Step, first_of_each_time
 
 
 def live_plateaus(
@@ -62,7 +68,9 @@ def _merged(panes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return runs
 
 
-class _MovingWindows(Fold):
+class _MovingWindows(ShelvedFold):
+    """Remembers one pane for each sealed chunk, due with its last, and then the panes of the open chunk."""
+
     keys = {"symbol": "string", "slice": "bigint"}
     record = memory = np.dtype([("due", "<i8"), ("count", "<i8"), ("mean", "<f8"), ("spread", "<f8")])
 
@@ -72,6 +80,8 @@ class _MovingWindows(Fold):
         self._longest = ladder.longest
         self._lengths = ladder.in_slots(grid)
         self._first_lead, self._last_lead = ends.leads(self._lengths)
+        # The memory is smallest if there are as many chunks as a chunk has slots.
+        self._chunk = math.isqrt(self._lengths[-1]) * grid
 
     def condense(self, rows: pa.Table) -> pa.Table:
         ticks, pane_no = arrange_groups(rows.combine_chunks().to_batches()[0], [*self.keys, "due"], "due")
@@ -86,13 +96,46 @@ class _MovingWindows(Fold):
         if not len(panes):
             return Step([], panes)
         newest = panes["due"][-1]
-        has_ends_to_come = newest + (self._last_lead - self._first_lead) * self._grid > until
+        last_call = newest + (self._last_lead - self._first_lead) * self._grid
+        summaries, unsealed = self._split_at_open_chunk(panes, since)
+        visible = np.concatenate([*self._opened_at_edges(summaries, since, min(until, last_call)), unsealed])
+
+        is_expired = summaries["due"] <= until - self._longest
+        for number in self._chunk_numbers(summaries[is_expired]):
+            self.discard(number)
+        finished, still_open = self._split_at_open_chunk(unsealed[unsealed["due"] > until - self._longest], until)
         return Step(
-            [self._plateaus_between(panes, since, until)],
-            panes[panes["due"] > until - self._longest],
-            until + 1 if has_ends_to_come else newest + self._longest,
+            [self._plateaus_between(visible, since, until)],
+            np.concatenate([summaries[~is_expired], self._seal(finished), still_open]),
+            until + 1 if last_call > until else newest + self._longest,
         )
 
+    def _chunk_numbers(self, panes: np.ndarray) -> np.ndarray:
+        return (panes["due"] - 1) // self._chunk
+
+    def _split_at_open_chunk(self, panes: np.ndarray, now: int) -> list[np.ndarray]:
+        return np.split(panes, [np.searchsorted(self._chunk_numbers(panes), now // self._chunk)])
+
+    def _seal(self, panes: np.ndarray) -> np.ndarray:
+        """Shelve the panes of finished chunks, and return their summaries."""
+        numbers, starts, sizes = np.unique(self._chunk_numbers(panes), return_index=True, return_counts=True)
+        for number, chunk in zip(numbers, np.split(panes, starts[1:])):
+            self.shelve(number, chunk)
+        summaries = _merged(panes, starts)
+        summaries["due"] = panes["due"][starts + sizes - 1]
+        return summaries
+
+    def _opened_at_edges(self, summaries: np.ndarray, first_end: int, last_end: int) -> Iterator[np.ndarray]:
+        """The summaries in order, but the panes themselves where a window with one of these ends begins."""
+        numbers, lengths = self._chunk_numbers(summaries), np.array(self._lengths)[:, None] * self._grid
+        is_cut = (numbers >= (first_end - lengths) // self._chunk) & (numbers <= (last_end - lengths) // self._chunk)
+        done = 0
+        for place in np.flatnonzero(is_cut.any(axis=0)):
+            yield summaries[done:place]
+            yield self.fetch(numbers[place])
+            done = place + 1
+        yield summaries[done:]
+
     def _plateaus_between(self, panes: np.ndarray, since: int, until: int) -> dict[str, np.ndarray]:
         slots = panes["due"] // self._grid - 1
         # An end is settled together with the last slot that could call for it.

@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,10 +125,11 @@ def settled_by(rows: DataFrame, time: Column | str, made_from: DataFrame | None
 
 @dataclass(frozen=True)
 class Stage:
-    """One streaming query of a job, ready to start."""
+    """One streaming query of a job, ready to start, and the SQL settings that it ``needs``."""
 
     run: Run
     writer: DataStreamWriter
+    needs: Mapping[str, str] = field(default_factory=dict)
 
     def start(self) -> StreamingQuery:
         run = self.run
@@ -139,7 +140,7 @@ class Stage:
         else:
             self.writer.trigger(availableNow=True)
         merge_before_shuffle = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-        with settings(run.spark, PARQUET_SETTINGS | merge_before_shuffle):
+        with settings(run.spark, {**PARQUET_SETTINGS, **merge_before_shuffle, **self.needs}):
             return self.writer.start(checkpointLocation=f"{run.checkpoint}/query")
 
     def finish(self) -> None:
