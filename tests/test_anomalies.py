@@ -68,3 +68,17 @@ def test_a_symbol_that_was_idle_for_a_week_starts_afresh(spark, tmp_path, cuts):
     replay(spark, partial(record_anomalies, table=str(table)), topic, cuts=cuts)
     verdicts = rows_of(spark.read.parquet(str(table)), "event_time", "instants_learned")
     assert [learned for _, learned in verdicts] == [0, 1, 0, 0, 1]
+
+
+def test_heavy_tails_raise_few_false_alarms_and_hide_no_broken_pattern(spark, tmp_path):
+    chance, count = np.random.default_rng(8), 12_000
+    usual = chance.normal(size=(count, 1)) + chance.normal(scale=0.1, size=(count, 6))
+    scores = usual / np.sqrt(chance.chisquare(3, (count, 1)) / 3)
+    planted = np.arange(1_000, count, 500)
+    scores[planted] = 1.5
+    scores[planted, chance.integers(6, size=len(planted))] = -1.5
+    sent = [score_message("A", n, zip(WINDOWS, row)) for n, row in enumerate(scores.tolist())]
+    verdicts = stream_anomaly_model(spark, write_tables(tmp_path, zscore_messages=message_rows(sent)))
+    flagged = {number for (number,) in rows_of(verdicts.where("is_anomaly"), "instants_learned")}
+    assert len(flagged.intersection(planted)) >= 0.95 * len(planted)
+    assert len(flagged.difference(planted)) <= 0.001 * count

@@ -4,6 +4,10 @@ A single score says how unusual a price is. This model says how unusual the *com
 instant's scores is for that symbol, such as a short window far up while the long ones are far
 down. It keeps a slowly fading mean and covariance of the score vector and measures each instant's
 Mahalanobis distance from what was learned strictly before it.
+
+Real scores have heavier tails than normal ones, so the model also learns how far each symbol's
+distances usually reach: how often they pass a fixed level, and by how much on average. Those
+excesses are taken as exponential, which a power law in the scores becomes on their log scale.
 """
 
 from __future__ import annotations
@@ -24,6 +28,11 @@ from tickloom.streaming.folds import Fold, Step, aggregate, first_of_each_time
 # The model starts out as if it had seen this many instants of independent standard scores.
 _PRIOR_INSTANTS = 5.0
 _INSTANTS_PER_STEP = 512
+# The tail begins at the distance that this share of normal patterns exceeds, and starts out with so many of them.
+_TAIL_SHARE = 0.05
+_PRIOR_EXCESSES = 2.0
+# No excess counts for more than this, so that a few true anomalies can't hide the next.
+_GREATEST_EXCESS = 8.0
 
 
 def pattern_anomalies(
@@ -37,8 +46,9 @@ def pattern_anomalies(
     """Judge each instant of clocked score messages that has a finite score for every window.
 
     ``distance`` is from the symbol's pattern after ``instants_learned`` earlier instants, and
-    ``odd_window`` is the window that the others explain least. ``is_anomaly`` flags distances that
-    normally distributed patterns would exceed at ``false_alarm_rate``, once the model is warm.
+    ``odd_window`` is the window that the others explain least. ``distance_limit`` is what the
+    symbol's usual patterns exceed at about ``false_alarm_rate``, and never less than for normally
+    distributed ones. ``is_anomaly`` flags greater distances, once the model is warm.
     A symbol that has no such instant for ``max_idle`` is forgotten, and starts afresh.
     """
 
@@ -50,8 +60,8 @@ def pattern_anomalies(
     vectors = messages.select(
         "symbol", F.unix_micros("event_time").alias("due"), *map(coordinate, ladder.names), "received_at"
     )
-    is_far = F.col("distance") > _chi_quantile(len(ladder.names), 1 - false_alarm_rate)
-    return _PatternModel(ladder, half_life_instants, max_idle).apply(vectors).withColumns(
+    is_far = F.col("distance") > F.col("distance_limit")
+    return _PatternModel(ladder, false_alarm_rate, half_life_instants, max_idle).apply(vectors).withColumns(
         {
             "event_time": F.timestamp_micros("event_time"),
             "is_anomaly": is_far & (F.col("instants_learned") >= warm_up_instants),
@@ -66,9 +76,19 @@ def _chi_quantile(dimensions: int, probability: float) -> float:
 
 
 class _PatternModel(Fold):
-    output = {"event_time": "bigint", "instants_learned": "bigint", "distance": "double", "odd_window": "string"}
-
-    def __init__(self, ladder: Ladder, half_life_instants: int, max_idle: Micros) -> None:
+    output = {
+        "event_time": "bigint",
+        "instants_learned": "bigint",
+        "distance": "double",
+        "distance_limit": "double",
+        "odd_window": "string",
+    }
+
+    def __init__(self, ladder: Ladder, false_alarm_rate: float, half_life_instants: int, max_idle: Micros) -> None:
+        self._false_alarm_rate = false_alarm_rate
+        self._tail_start = _chi_quantile(len(ladder.names), 1 - _TAIL_SHARE)
+        self._normal_limit = _chi_quantile(len(ladder.names), 1 - false_alarm_rate)
+        self._normal_excess = _chi_quantile(len(ladder.names), 1 - _TAIL_SHARE / np.e) - self._tail_start
         self._max_idle = max_idle
         self._windows = np.array(ladder.names)
         self._coordinates = [f"z_{name}" for name in ladder.names]
@@ -76,7 +96,9 @@ class _PatternModel(Fold):
         self.record = np.dtype([("due", "<i8"), *((name, "<f8") for name in self._coordinates)])
         # ``products`` sums the outer products of (1, scores): weight, sums and second moments in one.
         size = len(ladder.names) + 1
-        self.memory = np.dtype([("expires", "<i8"), ("learned", "<i8"), ("products", "<f8", (size, size))])
+        # ``tail`` sums the instants, those of them in the tail, and their excesses.
+        sums = [("products", "<f8", (size, size)), ("tail", "<f8", (3,))]
+        self.memory = np.dtype([("expires", "<i8"), ("learned", "<i8"), *sums])
 
     def condense(self, rows: pa.Table) -> pa.Table:
         return aggregate(rows, ["symbol", "due"], **{name: (name, "max") for name in self._coordinates})
@@ -100,9 +122,7 @@ class _PatternModel(Fold):
 
     def _judge_and_learn(self, model: np.void, vectors: np.ndarray) -> dict[str, np.ndarray]:
         extended = np.column_stack([np.ones(len(vectors)), vectors])
-        terms = np.concatenate([[model["products"]], np.einsum("ni,nj->nij", extended, extended)])
-        fade = self._fading ** np.arange(len(terms))[:, None, None]
-        products = np.cumsum(terms / fade, axis=0) * fade
+        products = self._fading_sums(model["products"], np.einsum("ni,nj->nij", extended, extended))
         learned = model["learned"] + np.arange(len(vectors))
         model["learned"], model["products"] = learned[-1] + 1, products[-1]
 
@@ -111,8 +131,25 @@ class _PatternModel(Fold):
         mean = before[:, 0, 1:]
         precision = np.linalg.inv(before[:, 1:, 1:] - np.einsum("ni,nj->nij", mean, mean))
         pull = np.einsum("nij,nj->ni", precision, vectors - mean)
+        distances = np.sqrt(np.einsum("ni,ni->n", pull, vectors - mean))
         return {
             "instants_learned": learned,
-            "distance": np.sqrt(np.einsum("ni,ni->n", pull, vectors - mean)),
+            "distance": distances,
+            "distance_limit": self._limit_and_learn(model, distances),
             "odd_window": self._windows[np.argmax(pull**2 / np.einsum("nii->ni", precision), axis=1)],
         }
+
+    def _limit_and_learn(self, model: np.void, distances: np.ndarray) -> np.ndarray:
+        """The limit for each distance, from those strictly before it."""
+        excesses = np.clip(distances - self._tail_start, 0, _GREATEST_EXCESS)
+        sums = self._fading_sums(model["tail"], np.column_stack([np.ones(len(excesses)), excesses > 0, excesses]))
+        model["tail"] = sums[-1]
+        prior = _PRIOR_EXCESSES * np.array([1 / _TAIL_SHARE, 1, self._normal_excess])
+        instants, in_tail, excess = (sums[:-1] + prior).T
+        learned_limit = self._tail_start + excess / in_tail * np.log(in_tail / instants / self._false_alarm_rate)
+        return np.maximum(learned_limit, self._normal_limit)
+
+    def _fading_sums(self, start: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """``start``, and then the sum after each term, in which every earlier one has faded once more."""
+        fade = (self._fading ** np.arange(len(terms) + 1)).reshape(-1, *[1] * start.ndim)
+        return np.cumsum(np.concatenate([[start], terms]) / fade, axis=0) * fade
