@@ -50,8 +50,10 @@ def first_crossings(
             return slices.measure()
         blocks_ahead = horizon // block + 1
 
-    search = _BlockSearch(ticks.where(F.lit(quotes)), barriers, series, block)
-    found = search.complete(first_crossings(ticks, block, barriers, **roles), blocks_ahead)
+    near = materialize(first_crossings(ticks, block, barriers, **roles))
+    # If every row asks, the stored first pass has all quotes, and the input need not be read again.
+    search = _BlockSearch((near if asks is True else ticks).where(F.lit(quotes)), barriers, series, block)
+    found = search.complete(near, blocks_ahead)
     if horizon is None:
         return found
     return found.withColumns({wait: F.when(F.col(wait) <= horizon, F.col(wait)) for wait in _WAITS})
@@ -74,8 +76,8 @@ class _BlockSearch:
         self._block_no = f"_block_of_{block}"
 
     def complete(self, near: DataFrame, blocks_ahead: int) -> DataFrame:
-        """Fill in the waits that a search over one block length left open."""
-        answers = materialize(near).withColumn(self._block_no, period_number("event_time", self._block))
+        """Fill in the waits that a stored search over one block length left open."""
+        answers = near.withColumn(self._block_no, period_number("event_time", self._block))
         is_open = F.isnull("higher_wait") | F.isnull("lower_wait")
         question = [*self._series, self._block_no, "price"]
 

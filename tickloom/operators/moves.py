@@ -17,6 +17,9 @@ from tickloom.sources.storage import materialize
 
 FIVE_BASIS_POINTS = Barriers(upper=1.0005, lower=0.9995, touching_counts=True)
 
+# The quotes of one symbol and block meet the batches that search them in this many places.
+_SALTS = 8
+
 
 def _in_seconds(crossings: DataFrame, horizon: Micros) -> DataFrame:
     windows = {f"{side}_window": wait_seconds(f"{side}_wait", horizon) for side in SIDES}
@@ -150,8 +153,8 @@ def _buffered_quotes(batched: DataFrame, horizon: Micros) -> DataFrame:
     quotes = extremes.withColumn("is_known", F.col("price").between(low, high)).where("is_known IS NOT TRUE")
     time = F.col("event_time")
     return (
-        quotes.withColumn("block", block)
-        .join(searched, ["symbol", "block"])
+        quotes.withColumns({"block": block, "salt": F.pmod(F.hash("event_time", "price"), F.lit(_SALTS))})
+        .join(searched.withColumn("salt", F.explode(F.lit(list(range(_SALTS))))), ["symbol", "block", "salt"])
         .where(F.col("first_seen") < F.col("batch"))
         .where((time >= F.col("buffer_start")) & (time > F.col("search_start")))
         .select("symbol", "event_time", "price", "batch")
