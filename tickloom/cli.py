@@ -53,6 +53,7 @@ LIVE_JOBS = [
     live.publish_moving_stats,
     live.publish_scores,
     live.load_scores,
+    live.hand_over_scoring,
     live.polls_to_store,
     live.polls_to_all_outputs,
     live.publish_next_moves,

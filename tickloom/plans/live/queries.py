@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ from tickloom.sources import messages
 from tickloom.sources.score_store import FolderStore
 from tickloom.sources.storage import scratch_folder
 from tickloom.sources.tables import Tables
-from tickloom.sources.topics import FolderFeed, FolderTopic
+from tickloom.sources.topics import FolderFeed, FolderTopic, Topic
 from tickloom.streaming import jobs
 from tickloom.streaming.replay import replay
-from tickloom.streaming.running import Stage
+from tickloom.streaming.running import Run, Stage
 
 # Each short line of the poll log leads to dozens of statistics messages, which are longer.
 _CHAIN_GROWTH = 64
+_HANDOVER = datetime(2024, 5, 15, tzinfo=UTC)
 
 
 def _replay_into_table(spark: SparkSession, job: Callable[..., list[Stage]], *recordings: FolderFeed) -> DataFrame:
@@ -62,6 +64,18 @@ def stream_zscore_load(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(spark)
 
 
+def stream_warm_start(spark: SparkSession, folder: str, handover: datetime = _HANDOVER) -> DataFrame:
+    """What the six collections hold after scoring has passed from the archive to the tick topic."""
+    tables, store = Tables(spark, folder), FolderStore(f"{scratch_folder(spark)}/store")
+
+    def job(run: Run, source: Topic) -> list[Stage]:
+        return jobs.hand_over_scoring(run, tables.archive, source, handover, store)
+
+    replay(spark, job, tables.tick_topic)
+    stored = store.read(spark, with_sources=True)
+    return stored.select("source_id", "symbol", "event_time", "window_name", "zscore_price")
+
+
 def stream_polls_to_store(spark: SparkSession, folder: str) -> DataFrame:
     """What the six collections hold after the whole chain has run on the poll log."""
     scratch = scratch_folder(spark)

@@ -17,7 +17,10 @@ RECORD_SCHEMA = "timestamp timestamp_ltz, symbol string, window string, zscore_p
 class ScoreStore(ABC):
     @abstractmethod
     def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
-        """Add the flattened score entries of a micro-batch. Storing them again under its name changes nothing."""
+        """Add the flattened score entries of a micro-batch. Storing them again under its name changes nothing.
+
+        Entries have either a ``message_id`` and an ``entry_no``, or the ``source_id`` of their tick, which is stored.
+        """
 
 
 def open_store(address: str, credentials: str | None = None) -> ScoreStore:
@@ -32,12 +35,13 @@ def open_store(address: str, credentials: str | None = None) -> ScoreStore:
     return FolderStore(address, *prefix)
 
 
-def _record_columns() -> list[Column]:
+def _record_columns(entries: DataFrame) -> list[Column]:
     return [
         F.col("event_time").alias("timestamp"),
         F.col("symbol"),
         F.col("window_name").alias("window"),
         F.col("zscore_price"),
+        *([F.col("source_id")] if "source_id" in entries.columns else []),
     ]
 
 
@@ -54,21 +58,22 @@ class FolderStore(ScoreStore):
     def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
         for window in ladder.names:
             make_folder(entries.sparkSession, self.collection(window))
-        collection = F.concat(F.lit(self._prefix), "window_name")
-        records = entries.select(*_record_columns(), collection.alias("collection"), F.lit(batch_name).alias("batch"))
+        collection = F.concat(F.lit(self._prefix), "window_name").alias("collection")
+        records = entries.select(*_record_columns(entries), collection, F.lit(batch_name).alias("batch"))
         write_table(records, self._path, ["collection", "batch"], keep_other_partitions=True)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All collections as score rows."""
-        records = spark.read.schema(RECORD_SCHEMA).parquet(self._path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, *, with_sources: bool = False) -> DataFrame:
+        """All collections as score rows. ``with_sources`` adds ``source_id``, null where none was stored."""
+        schema = f"source_id bigint, {RECORD_SCHEMA}" if with_sources else RECORD_SCHEMA
+        records = spark.read.schema(schema).parquet(self._path, recursiveFileLookup=True)
         return records.withColumnsRenamed({"timestamp": "event_time", "window": "window_name"})
 
 
 class DocumentStore(ScoreStore):
     """Collections ``<prefix><window>`` in a MongoDB database. Needs MongoDB's Spark connector.
 
-    A document's id is its entry's place in the topic, so a repeated batch replaces its own
-    documents.
+    A document's id is its entry's place in the topic, or its batch and tick, so a repeated
+    batch replaces its own documents.
     """
 
     def __init__(self, address: str, credentials: str | None = None, prefix: str = "zscore-") -> None:
@@ -82,7 +87,11 @@ class DocumentStore(ScoreStore):
         self._options = {"connection.uri": parts.geturl(), "database": parts.path.strip("/")}
 
     def append_batch(self, entries: DataFrame, batch_name: str, ladder: Ladder) -> None:
-        documents = entries.select(F.concat_ws("-", "message_id", "entry_no").alias("_id"), *_record_columns())
+        if "source_id" in entries.columns:
+            document_id = F.concat_ws("-", F.lit(batch_name), "source_id", F.unix_micros("event_time"))
+        else:
+            document_id = F.concat_ws("-", "message_id", "entry_no")
+        documents = entries.select(document_id.alias("_id"), *_record_columns(entries))
         with cached(documents):
             for window in ladder.names:
                 documents.where(F.col("window") == window).write.save(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,18 @@ from tickloom.durations import (
     Micros,
 )
 from tickloom.functions.prices import is_late
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import floor_time, shift, utc_date
 from tickloom.operators.moving import Ends
+from tickloom.operators.scores import score_rows
 from tickloom.session import ROCKSDB_STATE
 from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
 from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table, write_table
+from tickloom.sources.tables import read_ticks
 from tickloom.sources.topics import PollLog, Start, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
+from tickloom.streaming.handover import HISTORY_SCHEMA, hold_with_windows, score_released
 from tickloom.streaming.moves import answer_at_once, answer_released, hold_until_answerable, hold_until_batch_ends
 from tickloom.streaming.moving import live_plateaus
 from tickloom.streaming.polls import first_copies
@@ -124,6 +128,38 @@ def load_scores(run: Run, source: Topic, store: ScoreStore, ladder: Ladder = LAD
     return [Stage(run, entries.where(F.col("window_name").isin(*ladder.names)).writeStream.foreachBatch(append))]
 
 
+def hand_over_scoring(
+    run: Run,
+    archive: str,
+    source: Topic,
+    handover: datetime,
+    store: ScoreStore,
+    ladder: Ladder = LADDER,
+    grid: Micros = GRID,
+    allowance: Micros = TICK_ALLOWANCE,
+) -> list[Stage]:
+    """Store the archive's scores up to a handover time, and go on with the topic's, whose windows begin full.
+
+    The archive is read once per checkpoint. Each record has the ``source_id`` of its tick or message.
+    """
+    history, is_archived = f"{run.checkpoint}/history", F.col("event_time") < handover
+
+    def backfill() -> None:
+        archived = read_ticks(run.spark, archive).where(is_archived).withColumnRenamed("tick_id", "source_id")
+        in_reach = F.col("event_time") >= shift(floor_time(F.lit(handover), grid), -ladder.longest)
+        write_table(archived.where(in_reach).select("symbol", "event_time", "price"), history)
+        with short_lived_scratch(run.spark):
+            store.append_batch(score_rows(archived, ladder, grid), f"{run.identity()}-archive", ladder)
+
+    def append(released: DataFrame, number: int) -> None:
+        store.append_batch(score_released(released, ladder), run.batch_name(number), ladder)
+
+    run.prepare_once(f"handover at {handover.timestamp()} with windows {ladder} on a grid of {grid}", backfill)
+    ticks = _timely_ticks(run, source, allowance).where(~is_archived).withColumnRenamed("message_id", "source_id")
+    earlier = run.spark.readStream.schema(HISTORY_SCHEMA).parquet(history)
+    return [Stage(run, _batch_sink(hold_with_windows(ticks, earlier, ladder, grid), append), ROCKSDB_STATE)]
+
+
 def polls_to_store(
     run: Run,
     source: PollLog,

@@ -12,7 +12,7 @@ further margin. A timely message that misses even that can't be counted any more
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from enum import StrEnum
@@ -90,12 +90,25 @@ class Run:
         clocked = messages.withWatermark(CLOCK, f"{allowance + self.disorder + MILLISECOND} microseconds")
         return move_watermark(clocked, CLOCK, "received_at")
 
-    def batch_name(self, number: int) -> str:
-        """A name that a batch has again when it is retried, and that no batch of another checkpoint has."""
+    def identity(self) -> str:
+        """A name that all runs from this checkpoint share, and no others."""
         note = f"{self.checkpoint}/id"
         if not read_note(self.spark, note):
             write_note(self.spark, note, uuid.uuid4().hex)
-        return f"{read_note(self.spark, note)}-{number:010d}"
+        return read_note(self.spark, note)
+
+    def batch_name(self, number: int) -> str:
+        """A name that a batch has again when it is retried, and that no batch of another checkpoint has."""
+        return f"{self.identity()}-{number:010d}"
+
+    def prepare_once(self, terms: str, prepare: Callable[[], None]) -> None:
+        """Call ``prepare`` unless a run from this checkpoint has finished it, which must be on the same ``terms``."""
+        note = f"{self.checkpoint}/prepared"
+        if not (earlier_terms := read_note(self.spark, note)):
+            prepare()
+            write_note(self.spark, note, terms)
+        elif earlier_terms != terms:
+            raise ValueError(f"{self.checkpoint} was prepared for a {earlier_terms}, not for a {terms}")
 
     @property
     def signals(self) -> str:
