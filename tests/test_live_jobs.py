@@ -1,6 +1,7 @@
 """Live jobs over time: when they emit, what they forget, and how they get through stops and failures."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from threading import Timer
 
 import pytest
@@ -28,7 +29,7 @@ from tickloom.sources.storage import stored_bytes
 from tickloom.sources.tables import Tables
 from tickloom.sources.topics import FolderTopic, PollLog, Start
 from tickloom.streaming import jobs, replay
-from tickloom.streaming.running import ClockOverrun, Run, Until, execute
+from tickloom.streaming.running import Clock, ClockOverrun, Run, Until, execute
 
 LIVE_STATEMENTS = {name: statement for name, statement in sql_statements().items() if name.startswith("stream_")}
 
@@ -238,6 +239,27 @@ def test_a_partition_may_lag_a_minute_by_default_and_a_longer_lag_fails_the_job(
     assert list((tmp_path / "checkpoint" / "overruns").iterdir())
 
 
+def test_on_the_wall_clock_a_quiet_feed_holds_up_no_wait(spark, run, sender, tmp_path):
+    higher, lower = (FolderTopic(str(tmp_path / name)) for name in ("higher", "lower"))
+    batch_start = (datetime.now(UTC) - at(0)).total_seconds() // 5 * 5 - 10
+    sender.send(tick_message("A", batch_start, 1.0), tick_message("A", batch_start + 2, 2.0))
+    execute(jobs.publish_moves_at_once(replace(run, clock=Clock.WALL), sender.topic, higher, lower))
+    assert rows_of(messages.read_back(higher.read(spark), messages.HIGHER_WAIT), "higher_window") == [(2.0,), (20.0,)]
+    with pytest.raises(ValueError, match="backlog"):
+        replace(run, clock=Clock.WALL, batch_limit=1)
+
+
+def test_the_wall_clock_goes_on_after_a_restart_without_any_message(spark, run, sender, tmp_path):
+    run, table = replace(run, clock=Clock.WALL), str(tmp_path / "bars")
+
+    def watermark():
+        query = jobs.record_bars(run, sender.topic, table)[0].start()
+        query.awaitTermination()
+        return query.lastProgress.eventTime["watermark"]
+
+    assert "2000" < watermark() < watermark()
+
+
 def test_no_poll_is_late_and_one_dated_tomorrow_holds_up_no_other(spark, run, tmp_path):
     run, ticks, table = Run(spark, run.checkpoint), FolderTopic(str(tmp_path / "ticks")), str(tmp_path / "bars")
     batches = [{1: 0, 2: 50}, {3: 86_400}, {4: 9, 1: 0}, {5: 51, 3: 86_400}]

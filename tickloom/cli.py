@@ -28,7 +28,7 @@ from tickloom.sources.score_store import ScoreStore, open_store
 from tickloom.sources.storage import write_table
 from tickloom.sources.topics import PollLog, Start, Topic, open_topic
 from tickloom.streaming import jobs as live
-from tickloom.streaming.running import Run, Until, execute
+from tickloom.streaming.running import Clock, Run, Until, execute
 
 # Holds ``user:password`` for the score store, which an option would show in the process list.
 CREDENTIALS_VARIABLE = "TICKLOOM_STORE_CREDENTIALS"
@@ -122,6 +122,7 @@ _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     Start: (Start, "|".join(Start)),
     Ends: (_one_of(_PUBLISHED_ENDS), "|".join(_PUBLISHED_ENDS)),
     Until: (Until, "|".join(Until)),
+    Clock: (Clock, "|".join(Clock)),
     Forecast: (_one_of(FORECASTS), "|".join(FORECASTS)),
     Query: (_one_of(QUERIES), "QUERY"),
 }

@@ -30,7 +30,7 @@ from tickloom.sources import messages
 from tickloom.sources.score_store import ScoreStore
 from tickloom.sources.storage import cached, short_lived_scratch, table_sink, update_table, write_table
 from tickloom.sources.tables import read_ticks
-from tickloom.sources.topics import PollLog, Start, Topic
+from tickloom.sources.topics import PollLog, Topic
 from tickloom.streaming.alerts import paced_alerts
 from tickloom.streaming.anomalies import pattern_anomalies
 from tickloom.streaming.handover import HISTORY_SCHEMA, hold_with_windows, score_released
@@ -142,9 +142,9 @@ def hand_over_scoring(
 
     The archive is read once per checkpoint. Each record has the ``source_id`` of its tick or message.
     """
-    history, is_archived = f"{run.checkpoint}/history", F.col("event_time") < handover
+    is_archived = F.col("event_time") < handover
 
-    def backfill() -> None:
+    def backfill(history: str) -> None:
         archived = read_ticks(run.spark, archive).where(is_archived).withColumnRenamed("tick_id", "source_id")
         in_reach = F.col("event_time") >= shift(floor_time(F.lit(handover), grid), -ladder.longest)
         write_table(archived.where(in_reach).select("symbol", "event_time", "price"), history)
@@ -154,9 +154,9 @@ def hand_over_scoring(
     def append(released: DataFrame, number: int) -> None:
         store.append_batch(score_released(released, ladder), run.batch_name(number), ladder)
 
-    run.prepare_once(f"handover at {handover.timestamp()} with windows {ladder} on a grid of {grid}", backfill)
+    terms = f"handover at {handover.timestamp()} with windows {ladder} on a grid of {grid}"
+    earlier = run.spark.readStream.schema(HISTORY_SCHEMA).parquet(run.prepare_once(terms, backfill))
     ticks = _timely_ticks(run, source, allowance).where(~is_archived).withColumnRenamed("message_id", "source_id")
-    earlier = run.spark.readStream.schema(HISTORY_SCHEMA).parquet(history)
     return [Stage(run, _batch_sink(hold_with_windows(ticks, earlier, ladder, grid), append), ROCKSDB_STATE)]
 
 
@@ -173,9 +173,9 @@ def polls_to_store(
 ) -> Iterator[Stage]:
     """Run the whole chain: polls to ticks, to moving statistics, to scores, to the store."""
     yield from publish_ticks(run.part("ticks"), source, ticks, grid)
-    yield from publish_moving_stats(run.part("stats", start=Start.EARLIEST), ticks, stats, ladder, grid, ends)
-    yield from publish_scores(run.part("scores", start=Start.EARLIEST), ticks, stats, scores)
-    yield from load_scores(run.part("load", start=Start.EARLIEST), scores, store, ladder)
+    yield from publish_moving_stats(run.downstream("stats"), ticks, stats, ladder, grid, ends)
+    yield from publish_scores(run.downstream("scores"), ticks, stats, scores)
+    yield from load_scores(run.downstream("load"), scores, store, ladder)
 
 
 def polls_to_all_outputs(
@@ -183,7 +183,7 @@ def polls_to_all_outputs(
 ) -> Iterator[Stage]:
     """Run the chain from polls to the score store, and publish the waits of its ticks as well."""
     yield from polls_to_store(run, source, ticks, stats, scores, store)
-    yield from publish_next_moves(run.part("waits", start=Start.EARLIEST), ticks, higher, lower)
+    yield from publish_next_moves(run.downstream("waits"), ticks, higher, lower)
 
 
 def publish_next_moves(

@@ -52,6 +52,15 @@ class Until(StrEnum):
     """The feeds have ended for good: it works through them and then settles everything."""
 
 
+class Clock(StrEnum):
+    """What moves a job's clock. A checkpoint keeps the choice that it began with."""
+
+    ARRIVALS = "arrivals"
+    """Messages alone, so the last results before a silence wait for the next one. Old feeds can be run."""
+    WALL = "wall"
+    """Also the time of day, so a silence holds up no result. Only for feeds whose messages arrive as they are due."""
+
+
 @dataclass(frozen=True)
 class Run:
     """The settings that all live jobs share.
@@ -67,11 +76,20 @@ class Run:
     start: Start = Start.EARLIEST
     batch_limit: int | None = None
     disorder: Micros = MINUTE
+    clock: Clock = Clock.ARRIVALS
+
+    def __post_init__(self) -> None:
+        if self.clock is Clock.WALL and self.batch_limit:
+            raise ValueError("the wall clock would pass the backlog that a batch limit leaves; choose one of them")
 
     def part(self, name: str, **changes: object) -> Run:
         """The settings of one stage of a larger job, with a checkpoint of its own."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}", **changes)
 
+    def downstream(self, name: str) -> Run:
+        """The settings of a stage that reads all that another stage of the job publishes, whenever it does."""
+        return self.part(name, start=Start.EARLIEST, clock=Clock.ARRIVALS)
+
     def read(self, feed: Feed) -> DataFrame:
         return feed.stream(self.spark, self.checkpoint, self.start, self.batch_limit)
 
@@ -81,11 +99,10 @@ class Run:
         Draining is signalled in a folder beside the checkpoint, which moves the clock to the end.
         ``clock_shift`` is for operators that add as much to all their times.
         """
-        make_folder(self.spark, self.signals)
-        ending = self.spark.readStream.text(self.signals).select(instant(_END_OF_TIME).alias(CLOCK))
         follows = self.until is Until.STOPPED
         arrivals = topic.stream_with_clock(self.spark, self.checkpoint, self.start, self.batch_limit, follows)
-        messages = arrivals.unionByName(ending, allowMissingColumns=True).withColumn(CLOCK, shift(CLOCK, clock_shift))
+        messages = arrivals.unionByName(self._clock_signals(), allowMissingColumns=True)
+        messages = messages.withColumn(CLOCK, shift(CLOCK, clock_shift))
         # Spark drops rows that lie exactly on the watermark, so it stays 1 ms further back.
         clocked = messages.withWatermark(CLOCK, f"{allowance + self.disorder + MILLISECOND} microseconds")
         return move_watermark(clocked, CLOCK, "received_at")
@@ -101,14 +118,30 @@ class Run:
         """A name that a batch has again when it is retried, and that no batch of another checkpoint has."""
         return f"{self.identity()}-{number:010d}"
 
-    def prepare_once(self, terms: str, prepare: Callable[[], None]) -> None:
-        """Call ``prepare`` unless a run from this checkpoint has finished it, which must be on the same ``terms``."""
+    def prepare_once(self, terms: str, prepare: Callable[[str], None]) -> str:
+        """The folder that ``prepare`` has filled for this checkpoint, whose runs must all state the same ``terms``.
+
+        Until one attempt has finished, every run makes its own in a new folder.
+        """
         note = f"{self.checkpoint}/prepared"
-        if not (earlier_terms := read_note(self.spark, note)):
-            prepare()
-            write_note(self.spark, note, terms)
-        elif earlier_terms != terms:
-            raise ValueError(f"{self.checkpoint} was prepared for a {earlier_terms}, not for a {terms}")
+        if not read_note(self.spark, note):
+            attempt = uuid.uuid4().hex
+            prepare(f"{note}-{attempt}")
+            write_note(self.spark, note, f"{attempt} {terms}")
+        attempt, first_terms = read_note(self.spark, note).split(" ", 1)
+        if first_terms != terms:
+            raise ValueError(f"{self.checkpoint} was prepared for a {first_terms}, not for a {terms}")
+        return f"{note}-{attempt}"
+
+    def _clock_signals(self) -> DataFrame:
+        """Rows that only move the clock: to the end when the job is drained, and on the wall clock in every batch."""
+        make_folder(self.spark, self.signals)
+        ending = self.spark.readStream.text(self.signals).select(instant(_END_OF_TIME).alias(CLOCK))
+        if self.clock is Clock.ARRIVALS:
+            return ending
+        beats = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        # In a stream this is the batch's time, which the checkpoint keeps for a retry.
+        return ending.union(beats.select(F.current_timestamp().alias(CLOCK)))
 
     @property
     def signals(self) -> str:
