@@ -23,7 +23,7 @@ from tickloom.plans.moves import jobs as moves
 from tickloom.plans.moving import jobs as moving
 from tickloom.plans.scoring import jobs as scoring
 from tickloom.plans.store import jobs as store
-from tickloom.session import open_session
+from tickloom.session import JOB_DEFAULTS, open_session
 from tickloom.sources.score_store import ScoreStore, open_store
 from tickloom.sources.storage import write_table
 from tickloom.sources.topics import PollLog, Start, Topic, open_topic
@@ -108,6 +108,8 @@ def _one_of(choices: Mapping[str, Any]) -> Callable[[str], Any]:
 # For each type of parameter: how an option's text is read, and its placeholder in the help.
 _OPTION_TYPES: dict[Any, tuple[Callable[[str], Any], str]] = {
     str: (str, "PATH"),
+    str | None: (str, "PATH"),
+    Sequence[str]: (lambda text: text.split(","), "NAME,..."),
     int: (int, "N"),
     int | None: (int, "N"),
     float: (float, "X"),
@@ -156,10 +158,11 @@ def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter, ki
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description="Event-time analytics on price ticks.")
+def build_parser(program: str, description: str, jobs: Sequence[Callable]) -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in LIVE_JOBS + BATCH_JOBS:
+    for job in jobs:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(job.__name__.replace("_", "-"), help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -167,12 +170,11 @@ def build_parser() -> argparse.ArgumentParser:
             kinds = get_type_hints(target, include_extras=True)
             for setting in _settings_of(target):
                 _add_option(command, setting, kinds[setting.name])
-    commands.add_parser("list-queries", help=inspect.getdoc(list_queries)).set_defaults(job=list_queries)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def run_command(options: argparse.Namespace, session_defaults: Mapping[str, str]) -> None:
+    """Run the job that a parser of :func:`build_parser` has chosen."""
     if options.job is list_queries:
         list_queries()
         return
@@ -180,8 +182,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     def call(target: Callable, first: object) -> Any:
         return target(first, **{setting.name: getattr(options, setting.name) for setting in _settings_of(target)})
 
-    spark = open_session(f"tickloom {options.job.__name__}")
+    spark = open_session(f"tickloom {options.job.__name__}", session_defaults)
     if options.job in LIVE_JOBS:
         execute(call(options.job, call(Run, spark)))
     else:
         call(options.job, spark)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = build_parser("tickloom", "Event-time analytics on price ticks.", [*LIVE_JOBS, *BATCH_JOBS, list_queries])
+    run_command(parser.parse_args(arguments), JOB_DEFAULTS)

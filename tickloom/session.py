@@ -22,10 +22,10 @@ JOB_DEFAULTS = {
 }
 
 
-def open_session(app_name: str) -> SparkSession:
+def open_session(app_name: str, defaults: Mapping[str, str] = JOB_DEFAULTS) -> SparkSession:
     """Return the session for a command-line job. Master and sizing come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    prefer(spark, JOB_DEFAULTS)
+    prefer(spark, defaults)
     if is_local(spark):
         # Spark's 200 partitions would have one machine commit up to 1,000 state stores in every batch.
         prefer(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
