@@ -12,7 +12,8 @@ from tickloom.llm.piece_encoding import encode_pieces
 from tickloom.llm.substring_dedup import remove_repeats
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.toxicity import ClassifierChain, Link, score_toxicity
-from tickloom.llm.url_filter import Rule, UrlModel, judge_urls
+from tickloom.llm.url_filter import UrlModel, judge_urls
+from tickloom.llm.url_rules import Rule
 
 CHAIN = ClassifierChain(np.array([1]), [Link("toxic", -1.0, np.ones(1), np.ones(1), np.ones(0))])
 URL_MODEL = UrlModel({"domain": {"a.test": (1.0, 0.5)}}, [("length", 3.0, -1.0, 1.0)])

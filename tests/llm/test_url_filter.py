@@ -5,7 +5,8 @@ import random
 import re
 from collections import Counter
 
-from tickloom.llm.url_filter import Rule, UrlModel, fit_url_model, judge_urls
+from tickloom.llm.url_filter import UrlModel, fit_url_model, judge_urls
+from tickloom.llm.url_rules import Rule
 
 RULES = [
     Rule("allow", "test"),

@@ -58,6 +58,16 @@ def with_group_totals(
     return salted.join(groups.withColumn(salt, each_salt(F.col(salt))), [*keys, salt], how).drop(salt)
 
 
+def with_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, spreading the rows of a key by a hash of ``spread_by``."""
+    salt = unused_name(rows, "salt")
+    salted = rows.withColumn(salt, salt_of(*spread_by))
+    wanted = table.join(salted.groupBy(*keys).agg(salts_used(F.col(salt)).alias(salt)), list(keys))
+    return salted.join(wanted.withColumn(salt, each_salt(F.col(salt))), [*keys, salt], how).drop(salt)
+
+
 class Sieve:
     """A bitmap of fixed size that tells, without a shuffle, which rows may have one of a table's keys.
 

@@ -1,7 +1,7 @@
 """Allowing or blocking URLs by explicit rules, and else by gradient-boosted trees on how a URL is spelled.
 
 MLlib fits the trees, which are then turned into ``CASE`` expressions. Judging is thus one projection of SQL
-functions, without a shuffle or a join.
+functions, without a shuffle or a join, unless the rules come as a table.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.joins import unused_name
+from tickloom.llm.url_rules import Rule, with_listed_rules, with_rule_table
 from tickloom.llm.urls import host_of, path_of, query_of
 from tickloom.sources.storage import materialize
 
@@ -31,19 +32,6 @@ SuffixStatistics = Mapping[str, Mapping[str, tuple[float, float]]]
 Tree = float | tuple[str, float, "Tree", "Tree"]
 
 
-@dataclass(frozen=True)
-class Rule:
-    """Gives the verdict ``allow`` or ``block`` to the paths that start with ``path`` on a host and its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-    def __post_init__(self) -> None:
-        if self.verdict not in ("allow", "block"):
-            raise ValueError(f"a verdict is 'allow' or 'block', not {self.verdict!r}")
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """The sum of the trees' values is the log-odds of blocking."""
@@ -72,32 +60,27 @@ def fit_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, trees:
     return UrlModel(suffixes, [_read_tree(lines, list(features), 2 * weight) for lines, weight in weighted])
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, model: UrlModel, threshold: float = 0.5
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_probability`` and ``verdict`` to every row, by its ``url``.
 
-    The longest rule that fits decides, and of equally long ones the first. Without a rule, a URL is blocked if its
-    probability is above ``threshold``. The rules become one expression, which suits up to some hundreds of them.
+    The longest rule that fits decides; see :mod:`tickloom.llm.url_rules`. Without a rule, a URL is blocked if its
+    probability is above ``threshold``.
 
     A null URL is judged as an empty one, whose host and path are empty. Every row is judged on its own. The
     results replace columns of their names, and an empty table gives an empty one.
     """
     features = unused_name(pages, "features")
     values = F.struct(*(value.alias(name) for name, value in _features(model.suffixes).items()))
-    parsed = pages.withColumns({"host": host_of("url"), "path": path_of("url"), features: values})
+    with_rules = with_rule_table if isinstance(rules, DataFrame) else with_listed_rules
+    ruled = with_rules(pages.withColumns({"host": host_of("url"), "path": path_of("url")}), rules)
 
     margin = sum((_tree_value(tree, F.col(features)) for tree in model.trees), F.lit(0.0))
     probability = 1 / (1 + F.exp(-margin)) if model.trees else F.lit(0.0)
-    fitting = F.when(F.lit(False), F.lit(None).cast("string"))
-    verdicts: dict[str, str] = {}
-    for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
-        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        fitting = fitting.when(on_host & F.col("path").startswith(rule.path), rule.host + rule.path)
-        verdicts.setdefault(rule.host + rule.path, rule.verdict)
-    judged = parsed.withColumns({"rule": fitting, "block_probability": probability}).drop(features)
-
-    by_rule = F.col("rule").isin([name for name, verdict in verdicts.items() if verdict == "block"])
-    blocked = F.when(F.col("rule").isNull(), F.col("block_probability") > threshold).otherwise(by_rule)
-    return judged.withColumn("verdict", F.when(blocked, "block").otherwise("allow"))
+    judged = ruled.withColumn(features, values).withColumn("block_probability", probability).drop(features)
+    by_model = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
+    return judged.withColumn("verdict", F.coalesce("verdict", by_model))
 
 
 def _features(suffixes: SuffixStatistics) -> dict[str, Column]:
