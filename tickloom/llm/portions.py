@@ -15,6 +15,8 @@ from tickloom.llm.ragged import offsets_of, run_openers
 
 # Array code holds some 30 bytes for each byte of text, and is fastest while they fit the processor's cache.
 PORTION_BYTES = 2**20
+# Spark would send texts to Python 64 MB at a time, and both sides hold several copies of a batch outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> list[slice]:
