@@ -2,29 +2,30 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. The four filters
 return whole rows with their columns unchanged, whatever other columns there are, and an empty table for an empty one.
-Stages that run Python lower the session's limit on Arrow batches, unless the caller has chosen one.
+Stages that run Python lower the session's limit on Arrow batches, unless the caller has chosen one;
+:func:`run` puts it back when it ends.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.exact_dedup import drop_exact_duplicates
 from tickloom.llm.near_dedup import drop_near_duplicates
 from tickloom.llm.piece_encoding import encode_pieces
+from tickloom.llm.portions import SMALL_BATCHES
 from tickloom.llm.queries import TOXIC_CATEGORIES, fit_toxicity_chain, read_table, standard_piece_model
 from tickloom.llm.toxicity import drop_toxic
-from tickloom.session import prefer
+from tickloom.session import prefer, settings
 from tickloom.sources.storage import materialize_alone
 
-# Spark would send texts to Python 64 MB at a time, and both sides hold several copies of a batch outside the heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a chain fitted on the folder's labels rejects. Each row is judged by its text, a null one as empty."""
-    prefer(spark, _SMALL_BATCHES)
+    prefer(spark, SMALL_BATCHES)
     return drop_toxic(docs, fit_toxicity_chain(spark, sf_dir), TOXIC_CATEGORIES)
 
 
@@ -35,19 +36,19 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their shingles, and all rows without words or an id."""
-    prefer(spark, _SMALL_BATCHES)
+    prefer(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that has ten consecutive words of a benchmark item, or a whole shorter one. Null texts stay."""
-    prefer(spark, _SMALL_BATCHES)
+    prefer(spark, SMALL_BATCHES)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its best segmentations, checked by decoding. A null text has no ids."""
-    prefer(spark, _SMALL_BATCHES)
+    prefer(spark, SMALL_BATCHES)
     return encode_pieces(docs, standard_piece_model()).drop("text")
 
 
@@ -63,6 +64,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored, so a lost executor costs one stage at most."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_alone(spark, lambda: stage(spark, docs, sf_dir))
+    with settings(spark, {key: spark.conf.get(key, value) for key, value in SMALL_BATCHES.items()}):
+        for _, stage in STAGES:
+            docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
