@@ -47,3 +47,4 @@ def test_the_whole_run_keeps_most_of_the_sample(spark, data_dir):
     result = corpus_pipeline.run(spark, str(data_dir / "sf0.001")).select("doc_id", "lossless").collect()
     assert 120 < len(result) == len(dict(result)) < 200
     assert all(row.lossless for row in result)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
