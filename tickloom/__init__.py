@@ -5,5 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # The few array helpers that run inside tasks travel with the task, so executors need numpy,
-# pandas and pyarrow but no copy of this package.
+# pandas, pyarrow and protobuf but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
