@@ -28,6 +28,7 @@ CORE_QUERIES = [
 PARTITIONED_QUERIES = [
     "stream_latest_price",
     "stream_tick_dedup",
+    "stream_warm_start",
     "zscore_daily_increment",
     "zscore_store_retention",
     "zscore_store_upsert",
