@@ -65,6 +65,23 @@ def test_a_large_group_of_near_copies_takes_small_tiles_and_linear_work(spark, m
     assert sum(tile_sizes) < 2_200
 
 
+def test_a_row_that_is_repeated_thousands_of_times_is_compared_once(spark, monkeypatch):
+    rng = random.Random(13)
+    source, compare, tile_sizes = words(rng, 200), near_dedup._compare, []
+
+    def watched(*arguments):
+        classes = compare(*arguments)
+        tile_sizes.extend(size for _, size in classes.groupBy("tile").count().collect())
+        return classes
+
+    monkeypatch.setattr(near_dedup, "_compare", watched)
+    rows = [(5, " ".join(source)), (6, " ".join(edited(rng, source, 1))), (7, " ".join(words(rng, 200)))]
+    found = near_duplicates(frame(spark, rows + rows[:1] * 4_999 + [(6, None)] * 99))
+    counts = found.groupBy("doc_id", "component_id").count()
+    assert in_any_order(counts.collect()) == [(5, 5, 5_000), (6, 5, 100), (7, 7, 1)]
+    assert max(tile_sizes) < 10
+
+
 def test_long_texts_are_compared_as_a_whole(spark):
     half = LONG_TEXT[: len(LONG_TEXT) // 2]
     rows = [(3, LONG_TEXT), (4, f"{LONG_TEXT} more"), (5, half), (None, LONG_TEXT), (6, None)]

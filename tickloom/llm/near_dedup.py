@@ -47,23 +47,26 @@ def near_duplicates(
     ``small_node`` members branch further, and a task compares two blocks of ``block_seats`` documents at most.
 
     A null text, or one without words, has an empty set and no links. Rows that share an id are one document,
-    linked by any of its texts. A row without an id is kept, with a null component. Other columns are ignored,
-    and an empty table gives an empty one.
+    linked by any of its texts. Its distinct texts are compared in one task, each once however often its row is
+    repeated. A row without an id is kept, with a null component. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = text_function(lambda batch: sketch(shingle_words, batch), SKETCH_SCHEMA)("text")
     sketches = materialize(texts.select("doc_id", sketched.alias("sketch")).select("doc_id", "sketch.*"))
 
     def components() -> DataFrame:
-        filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+        repeated = materialize(sketches.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1"))
+        filled = _once_each(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"), repeated)
+        compared = _once_each(texts, repeated)
         totals = {"class_id": F.min("doc_id"), "copies": F.count("*")}
         copies = with_group_totals(filled.select("doc_id", "digest"), ["digest"], totals, having=F.col("copies") > 1)
         copies = materialize(copies.where("doc_id > class_id"))
         doubtful, spared = split_by_id(filled, copies)
         distinct = spared.unionByName(materialize(doubtful.join(copies, ["doc_id", "digest"], "left_anti")))
         nodes = materialize(_with_pivots(final_nodes(distinct, threshold, recall, small_node)))
-        first = _compare(_tiles_around_pivots(nodes, block_seats), texts, shingle_words, threshold)
-        second = _compare(_tiles_of_open_nodes(nodes, first, block_seats), texts, shingle_words, threshold)
+        first = _compare(_tiles_around_pivots(nodes, block_seats), compared, shingle_words, threshold)
+        second = _compare(_tiles_of_open_nodes(nodes, first, block_seats), compared, shingle_words, threshold)
         links = first.union(second).select("doc_id", "class_id")
         return connected_components(links.union(copies.select(links.columns)))
 
@@ -80,6 +83,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataF
     return spared.unionByName(doubtful.join(dropped, "doc_id", "left_anti"))
 
 
+def _once_each(rows: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """The distinct rows, of which only those that may have one of the ids are shuffled."""
+    if repeated_ids.isEmpty():
+        return rows
+    doubtful, spared = split_by_id(rows, repeated_ids)
+    return spared.unionByName(materialize(doubtful.distinct()))
+
+
 def _with_pivots(nodes: DataFrame) -> DataFrame:
     # A document is in a few hundred nodes at most, so the window is small.
     weighed = nodes.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id")))
