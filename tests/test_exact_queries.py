@@ -48,6 +48,8 @@ SPLITTING_QUERIES = [
     "published_stats_drift",
     "rising_chains",
     "sigma_clipped_stats",
+    "stream_next_move",
+    "stream_next_move_eager",
     "unscored_tick_reasons",
     "zscore_asof_published",
     "zscore_forward_returns",

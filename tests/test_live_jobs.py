@@ -85,6 +85,13 @@ def test_batch_cuts_and_restarts_do_not_change_the_rows(spark, awkward_dir, monk
     assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(LIVE_STATEMENTS[name], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_next_move", "stream_next_move_eager"])
+def test_an_ordinary_batch_of_waits_needs_no_scratch_table_or_count_of_groups(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.delattr("tickloom.operators.skew.Crowds.find")
+    monkeypatch.delattr("tickloom.sources.storage.scratch_folder")
+    assert_same_rows(QUERIES[name](spark, awkward_dir), run_sql(LIVE_STATEMENTS[name], awkward_dir))
+
+
 def test_a_large_recording_is_cut_into_waves_of_equal_size(spark, sender):
     sender.send(*(tick_message("A", second**2, 1.0, delay=0) for second in range(300)))
     size = stored_bytes(spark, sender.topic.path)

@@ -30,6 +30,7 @@ def first_crossings(
     asks: Column | bool = True,
     quotes: Column | bool = True,
     series: Sequence[str] = ("symbol",),
+    fits_a_task: bool = False,
 ) -> DataFrame:
     """Add ``higher_wait`` and ``lower_wait`` to the rows for which ``asks`` holds.
 
@@ -39,12 +40,13 @@ def first_crossings(
 
     As a rule this takes one shuffle. Where a horizon holds more instants than fit a task, the
     search covers a shorter block first and continues block by block for the rows left open.
+    If every series ``fits_a_task``, there is no need to look for such horizons.
     """
     roles = {"asks": asks, "quotes": quotes, "series": series}
     if horizon is None:
         block, blocks_ahead = HOUR, _ALL_HOURS
     else:
-        slices = Slices(ticks, [Crossing([Span.after("wait", horizon)], barriers)], **roles)
+        slices = Slices(ticks, [Crossing([Span.after("wait", horizon)], barriers)], **roles, fits_a_task=fits_a_task)
         block = horizon // _BLOCKS_PER_HORIZON
         if not block or not slices.is_dense():
             return slices.measure()

@@ -42,12 +42,15 @@ def mean_waits(horizon: Micros) -> list[Column]:
     return [(F.avg(F.coalesce(f"{side}_wait", F.lit(horizon))) / SECOND).alias(f"avg_{side}_window") for side in SIDES]
 
 
-def next_moves(ticks: DataFrame, horizon: Micros = HORIZON, *, asks: Column | bool = True) -> DataFrame:
+def next_moves(
+    ticks: DataFrame, horizon: Micros = HORIZON, *, asks: Column | bool = True, fits_a_task: bool = False
+) -> DataFrame:
     """Seconds until the symbol's next strictly higher and strictly lower price, at most ``horizon``.
 
     A tick without a symbol has no series to look in, and waits the full horizon.
     """
-    return _in_seconds(first_crossings(ticks, horizon, asks=asks, quotes=F.isnotnull("symbol")), horizon)
+    crossings = first_crossings(ticks, horizon, asks=asks, quotes=F.isnotnull("symbol"), fits_a_task=fits_a_task)
+    return _in_seconds(crossings, horizon)
 
 
 def unbounded_moves(ticks: DataFrame) -> DataFrame:
@@ -113,23 +116,28 @@ def forward_profile(ticks: DataFrame, horizon: Micros = HORIZON) -> DataFrame:
 
 
 def eager_moves(
-    ticks: DataFrame, horizon: Micros = HORIZON, interval: Micros = BATCH_INTERVAL, *, asks: Column | bool = True
+    ticks: DataFrame,
+    horizon: Micros = HORIZON,
+    interval: Micros = BATCH_INTERVAL,
+    *,
+    asks: Column | bool = True,
+    fits_a_task: bool = False,
 ) -> DataFrame:
     """The waits as a consumer sees them that answers each batch of arrivals at once.
 
     ``ticks`` have ``message_id`` and ``received_at``, which puts them in batches of ``interval``. A
     tick sees its own batch and a buffer: the ticks of earlier batches that are at most ``horizon``
     older than the newest of those. All batches are answered in one pass, each as a series of its own.
-    Ticks for which ``asks`` is false are seen but not answered.
+    Ticks for which ``asks`` is false are seen but not answered. If every symbol ``fits_a_task``, the
+    buffers are neither stored nor searched for crowds.
     """
     asking_id = F.when(F.lit(asks), F.col("message_id")).alias("message_id")
     batch = floor_time("received_at", interval).alias("batch")
     batched = ticks.select(asking_id, "symbol", "event_time", "price", batch)
-    seen = batched.unionByName(materialize(_buffered_quotes(batched, horizon)), allowMissingColumns=True)
-    crossings = first_crossings(
-        seen, horizon, asks=F.isnotnull("message_id"), quotes=F.isnotnull("symbol"), series=["symbol", "batch"]
-    )
-    return _in_seconds(crossings, horizon).drop("batch")
+    buffered = _buffered_quotes(batched, horizon)
+    seen = batched.unionByName(buffered if fits_a_task else materialize(buffered), allowMissingColumns=True)
+    roles = {"asks": F.isnotnull("message_id"), "quotes": F.isnotnull("symbol"), "series": ["symbol", "batch"]}
+    return _in_seconds(first_crossings(seen, horizon, **roles, fits_a_task=fits_a_task), horizon).drop("batch")
 
 
 def _buffered_quotes(batched: DataFrame, horizon: Micros) -> DataFrame:

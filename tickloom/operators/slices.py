@@ -49,7 +49,8 @@ class Slices:
     """Ticks cut into slices for a set of measures. Creating it counts the slices' rows.
 
     ``series`` names the columns that tell one series from another, and ``at`` is a row's place on
-    the axis that the spans are measured on, by default its event time in microseconds.
+    the axis that the spans are measured on, by default its event time in microseconds. A caller who
+    knows that every series ``fits_a_task`` saves the count.
     """
 
     def __init__(
@@ -62,6 +63,7 @@ class Slices:
         series: Sequence[str] = ("symbol",),
         at: Column | None = None,
         min_width: int = 1,
+        fits_a_task: bool = False,
     ) -> None:
         spans = [span for measure in measures for span in measure.spans]
         behind = max(0, *(-span.start for span in spans))
@@ -85,7 +87,7 @@ class Slices:
             )
             .where(F.col(_IS_ASK) | F.col(_IS_QUOTE))
         )
-        self._crowds = Crowds.find(self._rows, self._keys)
+        self._crowds = None if fits_a_task else Crowds.find(self._rows, self._keys)
         if self._crowds:
             # Splitting looks at the crowded rows several times, and shouldn't scan all others for that.
             self._crowded = materialize(self._crowds.inside(self._rows))

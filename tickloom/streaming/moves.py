@@ -7,14 +7,14 @@ archive. State is spread by tick, so a busy symbol burdens no single partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.durations import Micros
 from tickloom.functions.times import floor_time, instant, period_number, shift
-from tickloom.operators.archive import most_recent
 from tickloom.operators.crossings import extreme_prices
 from tickloom.operators.moves import eager_moves, next_moves
+from tickloom.operators.skew import max_group_rows
 from tickloom.sources.storage import make_folder, write_table
 from tickloom.streaming.running import SETTLES_AT, settled_by
 
@@ -44,12 +44,13 @@ def hold_until_answerable(ticks: DataFrame, horizon: Micros) -> DataFrame:
 def answer_released(released: DataFrame, horizon: Micros) -> DataFrame | None:
     """The waits of the ticks in one batch of :func:`hold_until_answerable`, or ``None`` if it has none."""
     is_tick = F.isnotnull("message_id")
-    last_release = released.where(is_tick).agg(F.unix_micros(F.max("release_at"))).first()[0]
+    last_release, fits_a_task = _latest_and_fit(released, F.when(is_tick, F.col("release_at")))
     if last_release is None:
         return None
     # Up to the end of the last group, the released ticks themselves show every price.
     follows_all_groups = F.col("event_time") >= instant(last_release - horizon)
-    return next_moves(released.where(is_tick | follows_all_groups).drop("release_at"), horizon, asks=is_tick)
+    searched = released.where(is_tick | follows_all_groups).drop("release_at")
+    return next_moves(searched, horizon, asks=is_tick, fits_a_task=fits_a_task)
 
 
 def hold_until_batch_ends(ticks: DataFrame, interval: Micros) -> DataFrame:
@@ -69,6 +70,13 @@ def answer_at_once(released: DataFrame, batch_id: int, buffers: str, horizon: Mi
     found, left = (f"{buffers}/{number % 2}" for number in (batch_id - 1, batch_id))
     make_folder(spark, found)
     buffer = spark.read.schema(released.schema).parquet(found)
-    write_table(most_recent(buffer.unionByName(released), horizon), left)
     seen = buffer.withColumn("is_new", F.lit(False)).unionByName(released.withColumn("is_new", F.lit(True)))
-    return eager_moves(seen, horizon, interval, asks=F.col("is_new"))
+    newest, fits_a_task = _latest_and_fit(seen, F.col("event_time"))
+    write_table(seen.where(F.col("event_time") >= instant((newest or 0) - horizon)).drop("is_new"), left)
+    return eager_moves(seen, horizon, interval, asks=F.col("is_new"), fits_a_task=fits_a_task)
+
+
+def _latest_and_fit(batch: DataFrame, time: Column) -> tuple[Micros | None, bool]:
+    """A batch's latest ``time``, and from the same pass whether it has too few rows to crowd any task."""
+    latest, rows = batch.agg(F.unix_micros(F.max(time)), F.count("*")).first()
+    return latest, rows <= max_group_rows(batch.sparkSession)
