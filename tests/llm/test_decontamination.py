@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import LONG_TEXT, ODD_DOCS, frame, in_any_order, numbered, words
+from tickloom.llm import decontamination
 from tickloom.llm.decontamination import drop_contaminated, find_contamination
 from tickloom.llm.suffix_array import SEPARATOR, SuffixArray
 
@@ -42,8 +43,27 @@ def test_suffixes_are_sorted(tokens):
     assert order.tolist() == sorted(range(len(tokens)), key=lambda start: tokens[start:])
 
 
-@pytest.mark.parametrize("block_bytes", [300, 2**20])
-def test_matches_are_the_longest_shared_runs(spark, block_bytes):
+@given(st.lists(st.integers(SEPARATOR, 2), max_size=40), st.lists(st.integers(SEPARATOR, 3), max_size=20))
+def test_a_search_finds_every_occurrence_of_every_run(tokens, query):
+    shard = SuffixArray(np.array([*tokens, SEPARATOR]))
+    found = [
+        (length, start, place)
+        for length, *bounds in shard.narrow(np.array([*query, SEPARATOR]), np.arange(len(query)))
+        for start, low, high in zip(*bounds)
+        for place in shard.order[low:high]
+    ]
+    assert sorted(found) == [
+        (length, start, place)
+        for length in range(1, len(query) + 1)
+        for start in range(len(query) - length + 1)
+        for place in range(len(tokens))
+        if SEPARATOR not in (run := query[start : start + length]) and tokens[place : place + length] == run
+    ]
+
+
+@pytest.mark.parametrize("block_bytes, blocks_per_pass", [(100, 2), (100, 16), (2**20, 16)])
+def test_matches_are_the_longest_shared_runs(spark, monkeypatch, block_bytes, blocks_per_pass):
+    monkeypatch.setattr(decontamination, "_BLOCKS_PER_PASS", blocks_per_pass)
     rng = random.Random(3)
     items = [(f"item{number}", " ".join(words(rng, rng.randrange(3, 14), 3))) for number in range(12)]
     items += [items[0], ("same", "w0 " * 9), ("short", "Comes, TWICE!")]
@@ -69,6 +89,15 @@ def test_ten_words_at_the_end_of_a_long_text_remove_it_and_nine_do_not(spark):
     assert sorted(row.doc_id for row in kept.select("doc_id").collect()) == [2, 3, 4]
 
 
+def test_a_benchmark_of_several_blocks_is_searched_in_one_pass(spark, tmp_path):
+    frame(spark, ODD_DOCS).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    items = benchmark_of(spark, [(f"item{number}", f"comes twice {number}") for number in range(5)])
+    found = find_contamination(docs, items, window=2, block_bytes=1)
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+    assert found.where("size(matches) = 5").count() == 3
+
+
 def test_an_empty_benchmark_removes_nothing(spark):
     kept = drop_contaminated(frame(spark, ODD_DOCS), benchmark_of(spark, []))
     assert in_any_order(kept.collect()) == in_any_order(ODD_DOCS)

@@ -8,7 +8,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -28,7 +28,9 @@ from tickloom.sources.storage import materialize
 WINDOW_WORDS = 10
 
 _SHARD_BYTES = 4 * 2**20
-_BLOCK_BYTES = 8 * 2**20
+# A task searches one block of benchmark text at a time, and holds the word numbers of all blocks of its pass.
+_BLOCK_BYTES = 4 * 2**20
+_BLOCKS_PER_PASS = 16
 _BENCHMARK_BUCKETS = 2**16
 
 
@@ -44,17 +46,20 @@ def find_contamination(
 
     Every row is judged by its own whole text, whatever its id, and a null text has no words. Repeated items
     count once, an item without an id matches under a null one, and one without words matches nothing. An empty
-    table gives an empty one. The corpus is read once for every ``block_bytes`` of benchmark text.
+    table gives an empty one.
+
+    One pass over the corpus serves 16 blocks of ``block_bytes`` of benchmark text, or 64 MB. A larger benchmark
+    takes more passes, between which the rows are stored.
     """
     found = unused_name(docs, "found")
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     matches_type = f"array<struct<start: long, length: long, item_id: {id_type}, item_start: long>>"
     docs = docs.drop("n_words", "matches", "n_hit")
     docs = docs.withColumns({"n_words": F.lit(0), "matches": F.array().cast(matches_type)})
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+    for number, blocks in enumerate(_passes(benchmark, block_bytes)):
         if number:
             docs = materialize(docs)
-        search_shard = partial(_search_shard, _TestSuffixes(items, window))
+        search_shard = partial(_search_shard, blocks, window)
         search = text_function(search_shard, f"n_words long, matches {matches_type}", _SHARD_BYTES)
         results = {"n_words": F.col(found).n_words, "matches": F.sort_array(F.concat("matches", F.col(found).matches))}
         docs = docs.withColumn(found, search("text")).withColumns(results).drop(found)
@@ -72,6 +77,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return judged.where(F.size("matches") == 0).select("row.*")
 
 
+def _passes(benchmark: DataFrame, block_bytes: int) -> Iterator[list[_Block]]:
+    """The blocks for each pass over the corpus. Only those of one pass are held at a time."""
+    blocks = map(_Block, _blocks(benchmark, block_bytes))
+    while together := list(islice(blocks, _BLOCKS_PER_PASS)):
+        yield together
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The items in at least one block. Hash buckets are weighed first, and a block overshoots by one at most."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
@@ -89,33 +101,50 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.ascii_lower(texts), ASCII_NON_ALPHANUMERIC)
 
 
-class _TestSuffixes:
-    """A block of items as one sequence of word numbers, with the match length that each place needs."""
+class _Block:
+    """Some items as one sequence of numbers in their own vocabulary."""
 
-    def __init__(self, items: pa.Table, window: int) -> None:
+    def __init__(self, items: pa.Table) -> None:
         words = _words(items["text"].combine_chunks())
-        numbered = words.strings().dictionary_encode()
-        self.window = window
         self.item_ids = items["item_id"].combine_chunks()
-        self.vocabulary = numbered.dictionary
-        self.tokens, self.offsets = separated(numbered.indices.to_numpy(), words.offsets)
+        self.words = words.strings().dictionary_encode()
+        self.offsets = words.offsets
+
+    def numbers_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """The place of each of its distinct words in another vocabulary, or a separator."""
+        return pc.index_in(self.words.dictionary, value_set=vocabulary).fill_null(SEPARATOR).to_numpy()
+
+
+class _TestSuffixes:
+    """A block in the word numbers of one shard, with the match length that each place needs."""
+
+    def __init__(self, block: _Block, numbers: np.ndarray, window: int) -> None:
+        self.window = window
+        self.tokens, self.offsets = separated(numbers[block.words.indices.to_numpy()], block.offsets)
         self.item = owners_of(self.offsets)
-        self.needed = np.minimum(words.counts, window).astype(np.int32)[self.item]
+        self.needed = np.minimum(np.diff(block.offsets), window).astype(np.int32)[self.item]
 
 
-def _search_shard(tests: _TestSuffixes, texts: pa.Array) -> pa.Array:
+def _search_shard(blocks: Sequence[_Block], window: int, texts: pa.Array) -> pa.Array:
     words = _words(texts)
-    numbered = pc.index_in(words.strings(), value_set=tests.vocabulary).fill_null(SEPARATOR)
-    tokens, offsets = separated(numbered.to_numpy(), words.offsets)
-    place, length, origin = _maximal(tests, *_longest_matches(tests, SuffixArray(tokens)))
-    item = tests.item[origin]
-    matches = struct_array(
-        start=place - offsets[np.searchsorted(offsets, place, "right") - 1],
-        length=length,
-        item_id=tests.item_ids.take(item),
-        item_start=origin - tests.offsets[item],
-    )
-    return struct_array(n_words=words.counts, matches=list_array(matches, np.searchsorted(place, offsets)))
+    numbered = words.strings().dictionary_encode()
+    numberings = [block.numbers_in(numbered.dictionary) for block in blocks]
+    tokens = numbered.indices.to_numpy()
+    tokens, offsets = separated(np.where(np.isin(tokens, np.concatenate(numberings)), tokens, SEPARATOR), words.offsets)
+    shard, places, matches = SuffixArray(tokens), [], []
+    for block, numbers in zip(blocks, numberings):
+        tests = _TestSuffixes(block, numbers, window)
+        place, length, origin = _maximal(tests, *_longest_matches(tests, shard))
+        item = tests.item[origin]
+        start, item_start = place - offsets[np.searchsorted(offsets, place, "right") - 1], origin - tests.offsets[item]
+        places.append(place)
+        matches.append(
+            struct_array(start=start, length=length, item_id=block.item_ids.take(item), item_start=item_start)
+        )
+    places = np.concatenate(places)
+    order = np.argsort(places, kind="stable")
+    by_text = list_array(pa.concat_arrays(matches).take(order), np.searchsorted(places[order], offsets))
+    return struct_array(n_words=words.counts, matches=by_text)
 
 
 def _longest_matches(tests: _TestSuffixes, shard: SuffixArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,9 +174,8 @@ def _longest_matches(tests: _TestSuffixes, shard: SuffixArray) -> tuple[np.ndarr
 
 
 def _maximal(tests: _TestSuffixes, place: np.ndarray, length: np.ndarray, origin: np.ndarray) -> tuple:
-    """Leave out each match that is only the tail of a longer one with the same item, and sort by place."""
+    """Leave out each match that is only the tail of a longer one with the same item."""
     item = tests.item[origin]
     by_item = np.lexsort((place, item))
     kept = by_item[run_openers(item[by_item], (place + length)[by_item])]
-    kept = kept[np.argsort(place[kept], kind="stable")]
     return place[kept], length[kept], origin[kept]

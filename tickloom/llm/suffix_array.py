@@ -23,22 +23,26 @@ class SuffixArray:
     def __init__(self, tokens: np.ndarray) -> None:
         self.tokens = tokens
         self.order = _sort_suffixes(tokens)
+        self._first_words = tokens[self.order]
 
     def narrow(self, query: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Search for the suffixes ``query[start:]`` side by side, one more word at a time.
 
         Yields ``(length, starts, low, high)`` for the suffixes whose first ``length`` words still occur.
-        They occur at ``order[low:high]``.
+        They occur at ``order[low:high]``. Suffixes that begin with the same word share the search for it.
         """
-        low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        length = 0
+        bounds = np.searchsorted(self._first_words, np.arange(SEPARATOR, query.max(initial=0) + 2))
+        low, high = bounds[query[starts] + 1], bounds[query[starts] + 2]
+        length, occurs = 1, low < high
+        starts, low, high = starts[occurs], low[occurs], high[occurs]
         while len(starts):
-            wanted = query[starts + length]
-            low = self._first_from(wanted, length, low, high)
-            high = self._first_from(wanted + 1, length, low, high)
-            occurs = (low < high) & (wanted != SEPARATOR)
-            length, starts, low, high = length + 1, starts[occurs], low[occurs], high[occurs]
             yield length, starts, low, high
+            wanted = query[starts + length]
+            low = self._first_from(wanted, length, low, high - 1)
+            occurs = (self.tokens[self.order[low] + length] == wanted) & (wanted != SEPARATOR)
+            starts, low = starts[occurs], low[occurs]
+            high = self._first_from(wanted[occurs] + 1, length, low + 1, high[occurs])
+            length += 1
 
     def _first_from(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Binary search of each range for its first suffix whose word at ``depth`` is at least ``wanted``."""
