@@ -28,8 +28,8 @@ def reconcile_outputs(
 
     amounts = {
         "tick_count": (written_to(ticks, "event_time"), F.lit(1)),
-        "stats_count": (written_to(stats), F.lit(1)),
-        "scored_instants": (written_to(scores), F.lit(1)),
+        "stats_count": (messages.read_back_instants(stats.read(spark), "windows"), F.lit(1)),
+        "scored_instants": (messages.read_back_instants(scores.read(spark), "zscores"), F.lit(1)),
         "stored_rows": (FolderStore(store).read(spark), F.lit(1)),
         "higher_seconds": (written_to(higher, "timestamp", "higher_window"), F.col("higher_window")),
         "lower_seconds": (written_to(lower, "timestamp", "lower_window"), F.col("lower_window")),

@@ -21,8 +21,8 @@ from tickloom.streaming import jobs
 from tickloom.streaming.replay import replay
 from tickloom.streaming.running import Run, Stage
 
-# Each short line of the poll log leads to dozens of statistics messages, which are longer.
-_CHAIN_GROWTH = 64
+# Each short line of the poll log leads to dozens of statistics messages, which wait in compressed packs.
+_CHAIN_GROWTH = 4
 _HANDOVER = datetime(2024, 5, 15, tzinfo=UTC)
 
 

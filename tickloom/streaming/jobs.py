@@ -59,8 +59,10 @@ def _timely_ticks(run: Run, topic: Topic, allowance: Micros, clock_shift: Micros
     return _timely(messages.decode_ticks(run.read_clocked(topic, allowance, clock_shift)), "ticks", allowance)
 
 
-def _timely_stats(run: Run, topic: Topic, allowance: Micros) -> DataFrame:
-    stats = messages.decode_stats(run.read_clocked(topic, allowance))
+def _timely_stats(
+    run: Run, topic: Topic, allowance: Micros, decode: Callable[[DataFrame], DataFrame] = messages.decode_stats
+) -> DataFrame:
+    stats = decode(run.read_clocked(topic, allowance))
     return _timely(stats.where(F.isnotnull("symbol")), "stats", allowance)
 
 
@@ -114,7 +116,8 @@ def publish_scores(
     stats_allowance: Micros = STATS_ALLOWANCE,
 ) -> list[Stage]:
     """Score each tick against the published statistics of its instant, and publish the scores."""
-    scores = live_scores(_timely_ticks(run, ticks, tick_allowance), _timely_stats(run, stats, stats_allowance))
+    published = _timely_stats(run, stats, stats_allowance, messages.skim_stats)
+    scores = live_scores(_timely_ticks(run, ticks, tick_allowance), published)
     return [Stage(run, sink.sink(messages.encode_scores(scores)))]
 
 

@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.durations import GRID, Micros
+from tickloom.durations import BATCH_INTERVAL, GRID, Micros
 from tickloom.functions.prices import zscore
-from tickloom.functions.times import is_on_grid
+from tickloom.functions.times import is_on_grid, period_number
+from tickloom.sources.messages import windows_of
+from tickloom.streaming.packs import PACKED_SCHEMA, UNPACKED_SCHEMA, pack_periods, unpack_at_ticks
 from tickloom.streaming.running import SETTLES_AT, settled_by
 
 _INSTANT = [SETTLES_AT, "symbol", "event_time"]
 # The ticks of one instant wait for their statistics in this many places.
 _SALTS = 8
+# A longer period makes fewer and tighter packs, but its first instant waits that much longer for its scores.
+_PERIOD = BATCH_INTERVAL
 
 
 def _by_instant(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,9 +27,12 @@ def _by_instant(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def live_scores(ticks: DataFrame, stats: DataFrame) -> DataFrame:
-    """One ``zscores`` list per instant: each of its ticks against each entry of its statistics.
+    """One ``zscores`` list per instant: each of its ticks against each entry of its skimmed statistics.
 
-    Equal ticks and equal statistics are counted before any shuffle, and each distinct pair is scored
+    Statistics far outnumber ticks. They wait in compressed packs, by symbol and period, and only those that
+    a tick calls for are parsed. The instants of a period are scored once its last one is settled.
+
+    Equal ticks are counted and statistics packed before any shuffle, and each distinct pair is scored
     once. Only the finished list has every copy.
     """
 
@@ -40,21 +47,41 @@ def live_scores(ticks: DataFrame, stats: DataFrame) -> DataFrame:
 
         return F.transform("stats", pair)
 
-    def distinct(column: str) -> Column:
-        return F.collect_list(F.when(F.isnotnull(column), F.struct(column, "count")))
+    def parse(message: Column) -> Column:
+        return F.struct(windows_of(message["payload"]).alias("windows"), message["count"].alias("count"))
 
-    published = _by_instant(stats.where(F.size("windows") > 0), "windows")
-    both = _by_instant(ticks, "price").unionByName(published, allowMissingColumns=True)
+    parsed = F.filter(F.transform("payloads", parse), lambda message: F.size(message["windows"]) > 0)
     # Sorting makes a message the same whichever way the batches were cut.
     pairs = F.sort_array(F.flatten(F.transform("ticks", against_all_stats)))
     lists = F.flatten(F.transform(pairs, lambda pair: F.array_repeat(pair["scores"], pair["copies"])))
+    return (
+        _settled_periods(ticks, stats)
+        .mapInArrow(unpack_at_ticks, UNPACKED_SCHEMA)
+        # Behind a generator, the payloads are parsed once and not for every tick.
+        .select("symbol", "at", "ticks", F.explode(F.array(parsed)).alias("stats"))
+        .where(F.size("stats") > 0)
+        .select("symbol", F.timestamp_micros("at").alias("event_time"), F.flatten(lists).alias("zscores"))
+    )
+
+
+def _settled_periods(ticks: DataFrame, stats: DataFrame) -> DataFrame:
+    """The counted ``ticks`` and ``packs`` of each symbol and period that has both."""
+
+    def distinct(*columns: str) -> Column:
+        return F.collect_list(F.when(F.isnotnull(columns[0]), F.struct(*columns, "count")))
+
+    at, period = F.unix_micros("event_time").alias("at"), period_number("event_time", _PERIOD).alias("period")
+    period_end = F.timestamp_micros((F.col("period") + 1) * _PERIOD - 1)
+    packs = stats.where("has_entries").select("symbol", period, at, "payload").mapInArrow(pack_periods, PACKED_SCHEMA)
+    prices = settled_by(ticks.select("symbol", period, at, "price", "received_at"), period_end)
+    both = prices.unionByName(settled_by(packs, period_end, made_from=stats), allowMissingColumns=True)
     return (
         both.groupBy(both.columns)
         .count()
-        .groupBy(_INSTANT)
-        .agg(distinct("price").alias("ticks"), distinct("windows").alias("stats"))
-        .where((F.size("ticks") > 0) & (F.size("stats") > 0))
-        .select("symbol", "event_time", F.flatten(lists).alias("zscores"))
+        .groupBy(SETTLES_AT, "symbol", "period")
+        .agg(distinct("at", "price").alias("ticks"), distinct("pack").alias("packs"))
+        .where((F.size("ticks") > 0) & (F.size("packs") > 0))
+        .select("symbol", "ticks", "packs")
     )
 
 
