@@ -60,7 +60,10 @@ class FolderStore(ScoreStore):
             make_folder(entries.sparkSession, self.collection(window))
         collection = F.concat(F.lit(self._prefix), "window_name").alias("collection")
         records = entries.select(*_record_columns(entries), collection, F.lit(batch_name).alias("batch"))
-        write_table(records, self._path, ["collection", "batch"], keep_other_partitions=True)
+        # With a file open for each collection, a task needn't hold its records to sort them.
+        write_table(
+            records, self._path, ["collection", "batch"], keep_other_partitions=True, open_files=len(ladder.names)
+        )
 
     def read(self, spark: SparkSession, *, with_sources: bool = False) -> DataFrame:
         """All collections as score rows. ``with_sources`` adds ``source_id``, null where none was stored."""
